@@ -119,9 +119,9 @@ def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False) -> DataFra
         m["customer_id"].alias("customer_id"), m["status"].alias("status"),
         parse_iso_utc(m["next_billing_date"]).alias("next_billing_date"),
         m["billing_interval"]["interval"].alias("interval"),
-        m["billing_interval"]["interval_count"].alias("interval_count"),
+        m["billing_interval"]["interval_count"].try_cast("int").alias("interval_count"),
         m["product_id"].alias("product_id"), m["variant_id"].alias("variant_id"),
-        m["quantity"].alias("quantity"), money_amount(m["price"]["amount"]).alias("price"),
+        m["quantity"].try_cast("int").alias("quantity"), money_amount(m["price"]["amount"]).alias("price"),
         m["price"]["currency"].alias("currency"),
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),

@@ -60,42 +60,36 @@ OPERATIONAL_SCHEMAS: dict[str, StructType] = {
     "user_accounts": _struct(("id", LongType()), ("name", StringType()), ("email", StringType())),
 }
 
-# A money object inside a message: amount text, currency, optional number.
-MONEY_JSON = _struct(("amount", StringType()), ("currency", StringType()), ("number", DoubleType()))
-CUSTOMER_JSON = _struct(("id", StringType()), ("first_name", StringType()),
-                        ("last_name", StringType()), ("email", StringType()))
+# Message payloads: every scalar leaf is read as text and typed later with
+# try_cast, so one field of an unexpected JSON type never voids the message.
+_T = StringType()
+MONEY_JSON = _struct(("amount", _T), ("currency", _T), ("number", _T))
+CUSTOMER_JSON = _struct(("id", _T), ("first_name", _T), ("last_name", _T), ("email", _T))
 
 # One schema covering every message type; absent fields read as null.
 PAYLOAD_SCHEMA = _struct(
-    ("type", StringType()), ("id", StringType()), ("shop_id", StringType()),
-    ("created_at", StringType()), ("updated_at", StringType()),
+    ("type", _T), ("id", _T), ("shop_id", _T), ("created_at", _T), ("updated_at", _T),
     # products
-    ("title", StringType()), ("vendor", StringType()), ("product_type", StringType()),
-    ("status", StringType()), ("tags", ArrayType(StringType())),
+    ("title", _T), ("vendor", _T), ("product_type", _T), ("status", _T), ("tags", ArrayType(_T)),
     ("variants", ArrayType(_struct(
-        ("id", StringType()), ("product_id", StringType()), ("title", StringType()),
-        ("price", MONEY_JSON), ("sku", StringType()), ("inventory_quantity", IntegerType()),
-        ("weight", DoubleType()), ("weight_unit", StringType())))),
-    ("options", ArrayType(_struct(("name", StringType()), ("values", ArrayType(StringType()))))),
-    ("images", ArrayType(_struct(("id", StringType()), ("src", StringType())))),
+        ("id", _T), ("product_id", _T), ("title", _T), ("price", MONEY_JSON), ("sku", _T),
+        ("inventory_quantity", _T), ("weight", _T), ("weight_unit", _T)))),
+    ("options", ArrayType(_struct(("name", _T), ("values", ArrayType(_T))))),
+    ("images", ArrayType(_struct(("id", _T), ("src", _T)))),
     # orders
-    ("order_number", StringType()), ("customer", CUSTOMER_JSON), ("email", StringType()),
-    ("currency", StringType()), ("financial_status", StringType()),
-    ("fulfillment_status", StringType()), ("subtotal_price", MONEY_JSON),
+    ("order_number", _T), ("customer", CUSTOMER_JSON), ("email", _T), ("currency", _T),
+    ("financial_status", _T), ("fulfillment_status", _T), ("subtotal_price", MONEY_JSON),
     ("total_tax", MONEY_JSON), ("total_discounts", MONEY_JSON), ("total_price", MONEY_JSON),
     ("line_items", ArrayType(_struct(
-        ("id", StringType()), ("product_id", StringType()), ("variant_id", StringType()),
-        ("title", StringType()), ("quantity", IntegerType()), ("price", MONEY_JSON),
-        ("total_price", MONEY_JSON)))),
-    ("shipping_lines", ArrayType(_struct(("title", StringType()), ("price", MONEY_JSON)))),
-    ("tax_lines", ArrayType(_struct(("title", StringType()), ("rate", DoubleType()),
-                                    ("price", MONEY_JSON)))),
-    ("discount_codes", ArrayType(_struct(("code", StringType()), ("amount", MONEY_JSON)))),
+        ("id", _T), ("product_id", _T), ("variant_id", _T), ("title", _T), ("quantity", _T),
+        ("price", MONEY_JSON), ("total_price", MONEY_JSON)))),
+    ("shipping_lines", ArrayType(_struct(("title", _T), ("price", MONEY_JSON)))),
+    ("tax_lines", ArrayType(_struct(("title", _T), ("rate", _T), ("price", MONEY_JSON)))),
+    ("discount_codes", ArrayType(_struct(("code", _T), ("amount", MONEY_JSON)))),
     # subscriptions
-    ("customer_id", StringType()), ("next_billing_date", StringType()),
-    ("billing_interval", _struct(("interval", StringType()), ("interval_count", IntegerType()))),
-    ("product_id", StringType()), ("variant_id", StringType()), ("quantity", IntegerType()),
-    ("price", MONEY_JSON),
+    ("customer_id", _T), ("next_billing_date", _T),
+    ("billing_interval", _struct(("interval", _T), ("interval_count", _T))),
+    ("product_id", _T), ("variant_id", _T), ("quantity", _T), ("price", MONEY_JSON),
 )
 
 # The lifecycle event row, in table order.

@@ -244,9 +244,10 @@ def subscription_happenings(t: StoreTables, branches=SUBSCRIPTION_BRANCHES,
                             dunning_entered_by_update: bool = False) -> DataFrame:
     """Narrow rows (subscription, time, type, status) of the subscription and dunning branches.
 
-    With ``dunning_entered_by_update`` the entered rows also carry the
-    counter's ``updated_at`` in ``h_found_at`` (used by incremental loads,
-    which find those late rows by the counter's update time).
+    ``h_found_at`` is when a row became derivable. With
+    ``dunning_entered_by_update`` (incremental loads) it is the counter's
+    ``updated_at`` for entered rows, and the later of the two transitions'
+    times for resumed and reactivated rows; otherwise it is the event time.
     """
     parts = []
     subs, tr, dc = t.subscriptions, t.transitions, t.counters
@@ -267,8 +268,13 @@ def subscription_happenings(t: StoreTables, branches=SUBSCRIPTION_BRANCHES,
         pairs = pairs.where((F.col("to_state") == "active") & (F.col("sort_key") != 10)
                             & F.col("previous_state").isin("paused", "cancelled"))
         et = F.when(F.col("previous_state") == "paused", F.lit("sub_resumed")).otherwise(F.lit("sub_reactivated"))
-        parts.append(_happening(pairs, "subscription_id", "created_at", et, "active", None, False)
-                     .withColumn("h_found_at", F.col("h_time")))
+        found = (F.greatest(F.col("created_at"), F.col("previous_created_at")) if dunning_entered_by_update
+                 else F.col("created_at"))
+        parts.append(pairs.select(
+            F.col("subscription_id").alias("h_subscription_id"), F.col("created_at").alias("h_time"),
+            et.alias("h_type"), F.lit("active").alias("h_status"),
+            _lit(None, StringType()).alias("h_reason_default"), F.lit(False).alias("h_from_order"),
+            found.cast(TimestampType()).alias("h_found_at")))
     closed = dc.where((F.col("type") == FAILED_BILLING_COUNTER) & (F.col("state") == "closed"))
     if "dunning_entered" in branches:
         found = F.col("updated_at") if dunning_entered_by_update else F.col("created_at")

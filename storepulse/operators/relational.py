@@ -133,7 +133,7 @@ def previous_transition(transitions: DataFrame, step: int = 10) -> DataFrame:
         F.col("a.subscription_id").alias("subscription_id"), F.col("a.id").alias("transition_id"),
         F.col("a.sort_key").alias("sort_key"), F.col("a.to_state").alias("to_state"),
         F.col("b.id").alias("previous_transition_id"), F.col("b.to_state").alias("previous_state"),
-        F.col("a.created_at").alias("created_at"))
+        F.col("a.created_at").alias("created_at"), F.col("b.created_at").alias("previous_created_at"))
 
 
 def customers_all_in_state(subscriptions: DataFrame, state: str = "cancelled",

@@ -198,4 +198,4 @@ def subscription_context(spark, data_dir):
 
 
 def previous_transition(spark, data_dir, step: int = 10):
-    return R.previous_transition(store(spark, data_dir).transitions, step)
+    return R.previous_transition(store(spark, data_dir).transitions, step).drop("previous_created_at")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 from collections import Counter
 
@@ -34,7 +35,7 @@ def norm(v):
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else "nan"
     if isinstance(v, float):
-        return round(v, 6)
+        return FloatCell(v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -44,6 +45,18 @@ def norm(v):
     return v
 
 
+class FloatCell(float):
+    """A float that compares equal within a relative tolerance (hash by 3 significant digits)."""
+
+    def __eq__(self, other):
+        if not isinstance(other, float):
+            return False
+        return math.isclose(self, other, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return hash(float(f"{float(self):.3g}"))
+
+
 def spark_rows(df) -> Counter:
     return Counter(tuple(norm(x) for x in r) for r in df.collect())
 

@@ -25,7 +25,6 @@ from storepulse.functions.money import money_amount
 from storepulse.sources.schemas import PAYLOAD_SCHEMA
 
 CORRUPT_FIELD = "_corrupt_payload"
-_PARSE_SCHEMA = StructType(list(PAYLOAD_SCHEMA.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
 
 PRODUCT_TYPES = ("product_created", "product_updated")
 ORDER_TYPES = ("order_created", "order_updated")
@@ -33,13 +32,15 @@ SUBSCRIPTION_TYPES = ("subscription_created", "subscription_updated")
 UNROUTED = "unrouted_events"
 
 
-def parse_messages(messages: DataFrame) -> DataFrame:
+def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Adds ``msg`` (the parsed payload), ``parse_ok`` and ``payload_digest``.
 
     ``parse_ok`` is true when the payload is a JSON object; otherwise every
-    field of ``msg`` is NULL.
+    field of ``msg`` is NULL. ``schema`` may be a subset of the payload
+    fields (see ``payload_subset``) when only some are needed.
     """
-    parsed = F.from_json(F.col("payload"), _PARSE_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    full = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
+    parsed = F.from_json(F.col("payload"), full, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
     df = messages.withColumn("_parsed", parsed)
     ok = F.col("payload").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
     return (df.withColumn("parse_ok", ok)
@@ -48,9 +49,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
             .drop("_parsed"))
 
 
-def parse_envelope(messages: DataFrame) -> DataFrame:
+def parse_envelope(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Each message's envelope: type, shop and entity id, and whether it parsed."""
-    p = parse_messages(messages)
+    p = parse_messages(messages, schema)
     return p.select("routing_key", "parse_ok", F.col("msg.type").alias("event_type"),
                     F.col("msg.shop_id").alias("shop_id"), F.col("msg.id").alias("entity_id"),
                     "published_at")

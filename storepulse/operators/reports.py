@@ -39,7 +39,8 @@ def _revenue(col: str = "total_price") -> Column:
 
 
 def _mean(col: str) -> Column:
-    return F.avg(col).cast(DoubleType())
+    """Mean as a double; averaging decimals would round the mean to six places."""
+    return F.avg(F.col(col).cast(DoubleType()))
 
 
 def daily_revenue(orders: DataFrame, shop: str, n: int = 30) -> DataFrame:

@@ -6,10 +6,11 @@ from storepulse.operators import analytics as A
 from storepulse.operators.messages import current_orders, flatten_orders
 from storepulse.queries import DEFAULT_AS_OF
 from storepulse.queries.common import parsed_messages, store
+from storepulse.sources.schemas import ORDER_PAYLOAD
 
 
 def _series(spark, data_dir):
-    return A.daily_series(current_orders(flatten_orders(parsed_messages(spark, data_dir))))
+    return A.daily_series(current_orders(flatten_orders(parsed_messages(spark, data_dir, ORDER_PAYLOAD))))
 
 
 def revenue_forecast(spark, data_dir, horizon_days: int = 28):

@@ -14,9 +14,28 @@ def store(spark: SparkSession, data_dir: str) -> StoreTables:
     return StoreTables(spark, data_dir)
 
 
-def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spreads an input held in fewer files than the cluster has cores.
+
+    A single large row group is read by one task; parsing its JSON then runs
+    on one core. Inputs in many files already arrive in many splits and are
+    left as they are, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < cores:
+        return df.repartition(cores)
+    return df
+
+
+def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return parse_messages(read_parquet_table(spark, data_dir, "shop_messages"))
+    return spread_small_input(read_parquet_table(spark, data_dir, "shop_messages"))
+
+
+def parsed_messages(spark: SparkSession, data_dir: str, schema=None) -> DataFrame:
+    """Parsed messages; ``schema`` narrows the payload fields read."""
+    raw = raw_messages(spark, data_dir)
+    return parse_messages(raw) if schema is None else parse_messages(raw, schema)
 
 
 def users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +50,9 @@ def busiest_message_shop(parsed: DataFrame) -> str | None:
     from storepulse.operators.reports import busiest_shop
 
     return busiest_shop(parsed.where(F.col("parse_ok")).select(F.col("msg.shop_id").alias("shop_id")))
+
+
+def busiest_shop_of(spark: SparkSession, data_dir: str) -> str | None:
+    from storepulse.sources.schemas import ENVELOPE_PAYLOAD
+
+    return busiest_message_shop(parsed_messages(spark, data_dir, ENVELOPE_PAYLOAD))

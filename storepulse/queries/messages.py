@@ -15,31 +15,31 @@ from storepulse.plans.reconcile import reconcile
 from storepulse.plans.rollups import refresh_rollup
 from storepulse.plans.views import create_tenant_views
 from storepulse.queries import DEFAULT_AS_OF
-from storepulse.queries.common import busiest_message_shop, parsed_messages
+from storepulse.queries.common import busiest_shop_of, parsed_messages, raw_messages
+from storepulse.sources.schemas import ORDER_PAYLOAD, PRODUCT_PAYLOAD, SUBSCRIPTION_PAYLOAD
 from storepulse.session import prepare, run_database, run_dir
 
 
 def _orders(spark, data_dir):
-    return M.flatten_orders(parsed_messages(spark, data_dir))
+    return M.flatten_orders(parsed_messages(spark, data_dir, ORDER_PAYLOAD))
 
 
 def _products(spark, data_dir):
-    return M.flatten_products(parsed_messages(spark, data_dir))
+    return M.flatten_products(parsed_messages(spark, data_dir, PRODUCT_PAYLOAD))
 
 
 def _subscriptions(spark, data_dir):
-    return M.flatten_subscriptions(parsed_messages(spark, data_dir))
+    return M.flatten_subscriptions(parsed_messages(spark, data_dir, SUBSCRIPTION_PAYLOAD))
 
 
 def _shop(spark, data_dir, shop):
-    return shop if shop is not None else busiest_message_shop(parsed_messages(spark, data_dir))
+    return shop if shop is not None else busiest_shop_of(spark, data_dir)
 
 
 def parse_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepare(spark)
-    from storepulse.sources.tables import read_parquet_table
+    from storepulse.sources.schemas import ENVELOPE_PAYLOAD
 
-    return M.parse_envelope(read_parquet_table(spark, data_dir, "shop_messages"))
+    return M.parse_envelope(raw_messages(spark, data_dir), ENVELOPE_PAYLOAD)
 
 
 def flatten_products(spark, data_dir):
@@ -55,16 +55,22 @@ def flatten_subscriptions(spark, data_dir):
 
 
 def route_messages(spark, data_dir):
-    return M.route_counts(parsed_messages(spark, data_dir))
+    from storepulse.sources.schemas import ENVELOPE_PAYLOAD
+
+    return M.route_counts(parsed_messages(spark, data_dir, ENVELOPE_PAYLOAD))
 
 
 def unrouted_events(spark, data_dir):
-    return M.route_messages(parsed_messages(spark, data_dir))[M.UNROUTED]
+    from storepulse.sources.schemas import ENVELOPE_PAYLOAD
+
+    return M.unrouted_events(parsed_messages(spark, data_dir, ENVELOPE_PAYLOAD))
 
 
 def explode_batches(spark, data_dir):
     """Order lines as rows: each distinct order message's line items, one row per line."""
-    p = parsed_messages(spark, data_dir)
+    from storepulse.sources.schemas import payload_subset
+
+    p = parsed_messages(spark, data_dir, payload_subset("type", "id", "shop_id", "line_items"))
     orders = (p.where(F.col("parse_ok") & F.col("msg.type").isin(*M.ORDER_TYPES))
               .dropDuplicates(["routing_key", "published_at", "payload_digest"])
               .select(F.col("msg.shop_id").alias("shop_id"), F.col("msg.id").alias("order_id"),
@@ -193,10 +199,9 @@ def subscription_daily_stats(spark, data_dir):
 
 
 def tenant_views(spark, data_dir, shop_id: str | None = None):
-    p = parsed_messages(spark, data_dir)
-    shop = shop_id if shop_id is not None else busiest_message_shop(p)
-    return create_tenant_views(spark, shop, M.flatten_products(p), M.flatten_orders(p),
-                               M.flatten_subscriptions(p))
+    shop = shop_id if shop_id is not None else busiest_shop_of(spark, data_dir)
+    return create_tenant_views(spark, shop, _products(spark, data_dir), _orders(spark, data_dir),
+                               _subscriptions(spark, data_dir))
 
 
 # ------------------------------------------------------------------------ streams
@@ -226,7 +231,8 @@ def delivery_reconcile(spark, data_dir):
     from storepulse.streaming.ingestion import ingested_keys
 
     db = run_ingestion(spark, data_dir)
-    expected = parsed_messages(spark, data_dir).select(*["routing_key", "published_at", "payload_digest"]).distinct()
+    expected = (raw_messages(spark, data_dir).select("routing_key", "published_at",
+                                                     F.sha2("payload", 256).alias("payload_digest")).distinct())
     return reconcile(expected, ingested_keys(spark, db))
 
 

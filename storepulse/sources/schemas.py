@@ -92,6 +92,35 @@ PAYLOAD_SCHEMA = _struct(
     ("product_id", _T), ("variant_id", _T), ("quantity", _T), ("price", MONEY_JSON),
 )
 
+
+
+def payload_subset(*names: str, overrides: dict | None = None) -> StructType:
+    """The payload schema restricted to some top-level fields.
+
+    Parsing only what a query reads lets the JSON parser skip the rest of
+    each document; malformed documents are still detected.
+    """
+    by_name = {f.name: f for f in PAYLOAD_SCHEMA.fields}
+    overrides = overrides or {}
+    return StructType([StructField(n, overrides.get(n, by_name[n].dataType), True) for n in names])
+
+
+_ENVELOPE = ("type", "id", "shop_id", "created_at", "updated_at")
+ENVELOPE_PAYLOAD = payload_subset("type", "id", "shop_id")
+ORDER_PAYLOAD = payload_subset(
+    *_ENVELOPE, "order_number", "customer", "email", "currency", "financial_status", "fulfillment_status",
+    "total_price", "total_discounts", "total_tax", "line_items",
+    overrides={"customer": _struct(("id", _T)), "total_price": _struct(("amount", _T)),
+               "total_discounts": _struct(("amount", _T)), "total_tax": _struct(("amount", _T)),
+               "line_items": ArrayType(_struct(("id", _T)))})
+PRODUCT_PAYLOAD = payload_subset(
+    *_ENVELOPE, "title", "vendor", "product_type", "status", "tags", "variants",
+    overrides={"variants": ArrayType(_struct(("price", _struct(("amount", _T), ("currency", _T)))))})
+SUBSCRIPTION_PAYLOAD = payload_subset(
+    *_ENVELOPE, "customer_id", "status", "next_billing_date", "billing_interval", "product_id", "variant_id",
+    "quantity", "price", overrides={"price": _struct(("amount", _T), ("currency", _T))})
+
+
 # The lifecycle event row, in table order.
 EVENT_FIELDS: list[tuple[str, object]] = [
     ("tenant_id", StringType()), ("event_id", StringType()), ("event_time", TimestampType()),

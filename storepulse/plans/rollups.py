@@ -43,8 +43,9 @@ def refresh_rollup(spark: SparkSession, table: str, rows: DataFrame,
             return spark.table(table) if spark.catalog.tableExists(table) else compute(rows.limit(0))
         src = rows.where(_month(time_col).isin(months))
     out = compute(src).withColumn("month", F.date_format(F.col("date").cast(DateType()), "yyyyMM").cast("int"))
-    if not spark.catalog.tableExists(table):
-        (out.limit(0).write.format("parquet").partitionBy("month").saveAsTable(table))
+    from storepulse.streaming.common import ensure_table
+
+    ensure_table(out, table, ["month"])
     path = run_dir(spark, "rollup")
     out.write.parquet(path)
     overwrite_partitions(spark.read.parquet(path), table)

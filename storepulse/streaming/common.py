@@ -40,9 +40,14 @@ def drop_redeliveries(parsed: DataFrame, ttl: str = "300 seconds",
 
 
 def ensure_table(df: DataFrame, table: str, partition_cols: list[str]) -> None:
+    """Creates a Parquet table with ``df``'s schema if absent (DDL only, no job)."""
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        df.limit(0).write.format("parquet").partitionBy(*partition_cols).saveAsTable(table)
+        fields = [f for f in df.schema.fields if f.name not in partition_cols]
+        fields += [df.schema[c] for c in partition_cols]
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        parts = ", ".join(f"`{c}`" for c in partition_cols)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY ({parts})")
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:

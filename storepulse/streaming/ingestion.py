@@ -8,7 +8,7 @@ own partitions, so a restart after a failure neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, parse_messages, route_messages
@@ -38,11 +38,9 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
             table = f"{database}.{name}"
             ensure_table(out, table, ENTITY_PARTITIONS)
-            out = out.persist()
-            counts[name] = out.count()
-            if counts[name]:
-                overwrite_partitions(out, table)
-            out.unpersist()
+            obs = Observation(f"{name}_{batch_id}")
+            overwrite_partitions(out.observe(obs, F.count(F.lit(1)).alias("rows")), table)
+            counts[name] = obs.get.get("rows", 0)
     finally:
         parsed.unpersist()
     return counts

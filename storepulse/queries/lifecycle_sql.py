@@ -269,3 +269,108 @@ SELECT a.subscription_id, a.id AS transition_id, a.sort_key, a.to_state, b.id AS
 FROM subscription_transitions a JOIN subscription_transitions b
   ON b.subscription_id = a.subscription_id AND b.sort_key = a.sort_key - 10
 """
+
+
+def _union_sql(branches: list[str]) -> str:
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({b}) AS branch_{i}" for i, b in enumerate(branches))
+
+
+EVENT_LOG_UNION_SQL = _union_sql([
+    ORDER_CREATED_EVENTS_SQL, SUB_CREATED_EVENTS_SQL, SUB_PAUSED_EVENTS_SQL, SUB_CANCELLED_EVENTS_SQL,
+    SUB_RESUMED_REACTIVATED_EVENTS_SQL, DUNNING_ENTERED_EVENTS_SQL, DUNNING_EXITED_EVENTS_SQL,
+    DUNNING_RECOVERED_EVENTS_SQL, ADDON_LINE_ITEM_EVENTS_SQL, CUSTOMER_CREATED_EVENTS_SQL,
+    CUSTOMER_CANCELLED_EVENTS_SQL, CUSTOMER_PAUSED_EVENTS_SQL,
+])
+
+EVENT_LOG_PERIOD_SQL = f"""
+SELECT * FROM ({EVENT_LOG_UNION_SQL}) AS u
+WHERE event_time >= TIMESTAMPTZ '2025-09-01 00:00:00+00' AND event_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'
+"""
+
+_OTHER_COLUMNS = ["tenant_id", "event_time", "event_type", "status_after", "subscription_id", "customer_id",
+                  "revenue_type", "shipping_cents", "tax_cents", "interval_days", "plan_id", "region", "channel",
+                  "currency", "cancellation_reason", "pause_reason"]
+
+EVENT_LOG_DEDUPE_SQL = f"""
+SELECT DISTINCT ON (event_id) * FROM ({EVENT_LOG_PERIOD_SQL}) AS p
+WHERE event_id IS NOT NULL
+ORDER BY event_id, price_cents DESC NULLS LAST, {", ".join(c + " ASC NULLS LAST" for c in _OTHER_COLUMNS)}
+"""
+
+_EVENT_TYPES = ("'order_created', 'sub_created', 'sub_cancelled', 'sub_paused', 'sub_resumed', 'dunning_entered', "
+                "'dunning_recovered', 'sub_reactivated', 'paused_exited', 'dunning_exited', 'sub_addition', "
+                "'sub_removal', 'customer_created', 'customer_cancelled', 'customer_paused'")
+
+
+def _conform_sql(source: str) -> str:
+    return f"""
+WITH r AS (
+  SELECT *, CASE
+    WHEN tenant_id IS NULL THEN 'missing tenant_id'
+    WHEN event_id IS NULL THEN 'missing event_id'
+    WHEN event_time IS NULL THEN 'missing event_time'
+    WHEN event_type IS NULL THEN 'missing event_type'
+    WHEN event_type NOT IN ({_EVENT_TYPES}) THEN 'unknown event_type'
+    WHEN price_cents < 0 THEN 'negative price_cents'
+    WHEN shipping_cents < 0 THEN 'negative shipping_cents'
+    WHEN tax_cents < 0 THEN 'negative tax_cents'
+    WHEN interval_days < 0 OR interval_days > 65535 THEN 'interval_days out of range'
+    WHEN status_after IS NOT NULL AND status_after NOT IN ('active', 'paused', 'dunning', 'cancelled')
+      THEN 'unknown status_after'
+    WHEN revenue_type IS NOT NULL AND revenue_type NOT IN ('first', 'recurring', 'addon', 'onetime')
+      THEN 'unknown revenue_type'
+  END AS rejected_reason FROM ({source}) AS s)
+SELECT tenant_id, event_id,
+  CASE WHEN rejected_reason IS NULL THEN date_trunc('second', event_time) ELSE event_time END AS event_time,
+  event_type,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(status_after, 'active') ELSE status_after END AS status_after,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(subscription_id, '') ELSE subscription_id END AS subscription_id,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(customer_id, '') ELSE customer_id END AS customer_id,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(revenue_type, 'recurring') ELSE revenue_type END AS revenue_type,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(price_cents, 0) ELSE price_cents END AS price_cents,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(shipping_cents, 0) ELSE shipping_cents END AS shipping_cents,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(tax_cents, 0) ELSE tax_cents END AS tax_cents,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(interval_days, 30) ELSE interval_days END AS interval_days,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(plan_id, '') ELSE plan_id END AS plan_id,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(region, '') ELSE region END AS region,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(channel, '') ELSE channel END AS channel,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(currency, '') ELSE currency END AS currency,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(cancellation_reason, '') ELSE cancellation_reason END
+    AS cancellation_reason,
+  CASE WHEN rejected_reason IS NULL THEN COALESCE(pause_reason, '') ELSE pause_reason END AS pause_reason,
+  CASE WHEN rejected_reason IS NULL
+    THEN CAST(year(timezone('UTC', event_time)) * 100 + month(timezone('UTC', event_time)) AS INTEGER) END
+    AS event_month,
+  rejected_reason
+FROM r
+"""
+
+
+CONFORM_EVENTS_SQL = _conform_sql(EVENT_LOG_UNION_SQL)
+
+EVENT_LOG_BACKFILL_SQL = f"""
+SELECT * EXCLUDE (rejected_reason) FROM ({_conform_sql(EVENT_LOG_DEDUPE_SQL)}) AS c WHERE rejected_reason IS NULL
+"""
+
+HIGH_WATER_MARKS_SQL = f"""
+SELECT tenant_id, CASE WHEN revenue_type = 'addon' THEN 'addon'
+                       WHEN event_type IN ('sub_resumed', 'sub_reactivated') THEN 'resumed_reactivated'
+                       ELSE event_type END AS branch,
+  MAX(event_time) AS event_time
+FROM ({EVENT_LOG_BACKFILL_SQL}) AS b GROUP BY 1, 2
+"""
+
+EVENT_TIMELINE_SQL = f"""
+SELECT *, ROW_NUMBER() OVER (ORDER BY event_time DESC, event_id ASC) AS position
+FROM ({EVENT_LOG_BACKFILL_SQL}) AS b
+"""
+
+EVENT_LOG_PAGE_SQL = f"SELECT * FROM ({EVENT_TIMELINE_SQL}) AS t WHERE position BETWEEN 1 AND 2500"
+
+LOAD_COUNTS_SQL = f"""
+SELECT (SELECT COUNT(*) FROM ({EVENT_LOG_PERIOD_SQL}) AS a) AS derived,
+  (SELECT COUNT(*) FROM ({EVENT_LOG_PERIOD_SQL}) AS a) - (SELECT COUNT(*) FROM ({EVENT_LOG_DEDUPE_SQL}) AS b)
+    AS duplicates,
+  (SELECT COUNT(*) FROM ({_conform_sql(EVENT_LOG_DEDUPE_SQL)}) AS c WHERE rejected_reason IS NOT NULL) AS rejected,
+  (SELECT COUNT(*) FROM ({EVENT_LOG_BACKFILL_SQL}) AS d) AS written
+"""

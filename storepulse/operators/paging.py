@@ -63,11 +63,33 @@ def offset_page(positioned: DataFrame, page: int = 0, size: int = 2500, name: st
     return positioned.where((F.col(name) >= lo) & (F.col(name) <= hi))
 
 
+def _smallest_distinct_per_partition(key: str, size: int):
+    import numpy as np
+
+    def run(batches):
+        best = None
+        for b in batches:
+            vals = b[key].dropna().to_numpy()
+            best = np.unique(vals if best is None else np.concatenate([best, vals]))[:size]
+        if best is not None and len(best):
+            import pandas as pd
+
+            yield pd.DataFrame({key: best})
+
+    return run
+
+
 def page_keys(df: DataFrame, key: str = "id", after=0, size: int = 25) -> list:
-    """The ``size`` smallest distinct keys above ``after`` (a top-k of at most
-    ``size`` values, the only thing that reaches the driver)."""
-    rows = (df.where(F.col(key) > F.lit(after)).select(key).distinct()
-            .orderBy(key).limit(size).collect())
+    """The ``size`` smallest distinct keys above ``after``.
+
+    Each partition first keeps only its own ``size`` smallest distinct keys
+    (the global ones are among them), so at most ``size`` keys per partition
+    are shuffled, whatever the table's size; the filter reaches the scan.
+    Only the final ``size`` keys reach the driver.
+    """
+    keys = df.where(F.col(key) > F.lit(after)).select(key)
+    local = keys.mapInPandas(_smallest_distinct_per_partition(key, size), keys.schema)
+    rows = local.distinct().orderBy(key).limit(size).collect()
     return [r[0] for r in rows]
 
 

@@ -30,8 +30,17 @@ def order_days(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("created_at").isNotNull()).withColumn("date", F.to_date("created_at"))
 
 
+def _month_floor(df: DataFrame, first_day: Column) -> DataFrame:
+    """On stored entity tables (partitioned by ``month`` of ``created_at``), also
+    filter the partition column so that older months are never listed or read."""
+    if "month" in df.columns:
+        return df.where(F.col("month") >= F.date_format(first_day, "yyyyMM").cast("int"))
+    return df
+
+
 def _recent(df: DataFrame, as_of, days: int) -> DataFrame:
-    return df.where(F.col("date") >= F.date_sub(_date(as_of), days))
+    since = F.date_sub(_date(as_of), days)
+    return _month_floor(df, since).where(F.col("date") >= since)
 
 
 def _revenue(col: str = "total_price") -> Column:
@@ -79,7 +88,8 @@ def monthly_growth(orders: DataFrame, as_of="2025-12-31") -> DataFrame:
     this_month = F.trunc(_date(as_of), "month")
     prev_month = F.add_months(this_month, -1)
     month = F.trunc(F.col("date"), "month")
-    df = order_days(orders).where((F.col("date") >= prev_month) & (F.col("date") < F.add_months(this_month, 1)))
+    df = (_month_floor(order_days(orders), prev_month)
+          .where((F.col("date") >= prev_month) & (F.col("date") < F.add_months(this_month, 1))))
     agg = df.groupBy("shop_id").agg(
         F.sum(F.when(month == this_month, F.col("total_price"))).cast(DecimalType(28, 2)).alias("current_revenue"),
         F.sum(F.when(month == prev_month, F.col("total_price"))).cast(DecimalType(28, 2)).alias("previous_revenue"),

@@ -19,7 +19,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.functions.dates import event_month
 from storepulse.operators import lifecycle as L
 from storepulse.session import run_dir
 from storepulse.sources.schemas import LOG_COLUMNS
@@ -60,9 +59,14 @@ def _stage_and_write(spark: SparkSession, events: DataFrame, tenant: str, log_ta
         stored = stored.where(F.col("event_month") >= _month_of(min_time))
     if max_time is not None:
         stored = stored.where(F.col("event_month") <= _month_of(max_time))
-    stored = stored.select(F.col("event_id").alias("_stored_id"), F.lit(True).alias("_stored"))
-    flagged = (conformed.join(stored, F.col("event_id") == F.col("_stored_id"), "left")
-               .withColumn("is_new", F.col("_stored").isNull()).drop("_stored_id", "_stored"))
+    # Join on (tenant, month, id): an id fixes its time and so its month, and
+    # the partition columns in the key let Spark prune the log's partitions.
+    stored = stored.select(F.col("tenant_id").alias("_s_tenant"), F.col("event_month").alias("_s_month"),
+                           F.col("event_id").alias("_s_id"), F.lit(True).alias("_stored"))
+    cond = ((F.col("event_id") == F.col("_s_id")) & (F.col("event_month") == F.col("_s_month"))
+            & (F.col("tenant_id") == F.col("_s_tenant")))
+    flagged = (conformed.join(stored, cond, "left")
+               .withColumn("is_new", F.col("_stored").isNull()).drop("_s_tenant", "_s_month", "_s_id", "_stored"))
     path = run_dir(spark, label)
     flagged.write.parquet(path)
     staged = spark.read.parquet(path)

@@ -68,3 +68,15 @@ def test_quantiles_rank_within_one_percent(spark, sf001):
             target = max(1, int(-(-p * n // 1)))
             lo, hi = vals.index(q[shop][col]) + 1, n - vals[::-1].index(q[shop][col])
             assert lo - max(1, 0.01 * n) - 1 <= target <= hi + max(1, 0.01 * n) + 1
+
+
+def test_page_keys_match_brute_force_over_many_partitions(spark):
+    from storepulse.operators.paging import page_keys
+
+    rng = random.Random(3)
+    ids = [rng.randint(0, 300) for _ in range(3000)] + [None] * 5
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(11)
+    distinct = sorted({i for i in ids if i is not None})
+    for after, size in [(0, 25), (150, 7), (299, 25), (400, 3)]:
+        want = [i for i in distinct if i > after][:size]
+        assert page_keys(df, "id", after, size) == want

@@ -35,3 +35,19 @@ def test_order_events_do_not_multiply_rows_before_the_final_join(spark, sf001):
     plan = _plan(L.order_created_events(t, "t"))
     assert "Window" not in plan
     assert "HashAggregate" in plan
+
+
+def test_reports_on_stored_entity_tables_prune_months(spark, sf001, scratch):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    orders = M.flatten_orders(M.parse_messages(read_parquet_table(spark, sf001, "shop_messages")))
+    path = f"{scratch}/orders-{uuid.uuid4().hex[:6]}"
+    (orders.withColumn("month", F.date_format("created_at", "yyyyMM").cast("int"))
+     .write.partitionBy("month").parquet(path))
+    stored = spark.read.parquet(path)
+    df = R.revenue_by_shop(stored, "2025-12-31", 30)
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, R.revenue_by_shop(orders, "2025-12-31", 30).collect()))

@@ -111,7 +111,7 @@ def publish_users_by_cursor(users: DataFrame, targets: dict[str, str], cursor_ta
         body = reshape_users(page.drop("next_after")).select(
             F.to_json(F.struct("user_id", "full_name", "contact", "fetched_at")).alias("json"))
         body = body.checkpoint(eager=True)
-        publish_json(body, targets)
+        publish_json(body, targets, batch=f"after-{cursor}")
         store_cursor(spark, cursor_table, job, bound)
         pages += 1
     return pages
@@ -126,5 +126,15 @@ def read_published_users(spark: SparkSession, path: str) -> DataFrame:
             .select(F.from_json("value", PUBLISHED_USER_SCHEMA).alias("u")).select("u.*"))
 
 
+def republish_page(users: DataFrame, targets: dict[str, str], page_after: int, page_size: int) -> None:
+    """Sends the page of ids above ``page_after`` again, replacing its earlier
+    delivery (for a subscriber that lost it, or after a failure before the
+    cursor was stored)."""
+    page = keyset_page(users, "id", page_after, page_size)
+    body = reshape_users(page.drop("next_after")).select(
+        F.to_json(F.struct("user_id", "full_name", "contact", "fetched_at")).alias("json"))
+    publish_json(body, targets, batch=f"after-{page_after}")
+
+
 __all__ = ["copy_users_dedup", "copy_users_by_cursor", "publish_users_by_cursor", "users_json",
            "read_published_users"]

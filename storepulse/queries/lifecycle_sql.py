@@ -374,3 +374,8 @@ SELECT (SELECT COUNT(*) FROM ({EVENT_LOG_PERIOD_SQL}) AS a) AS derived,
   (SELECT COUNT(*) FROM ({_conform_sql(EVENT_LOG_DEDUPE_SQL)}) AS c WHERE rejected_reason IS NOT NULL) AS rejected,
   (SELECT COUNT(*) FROM ({EVENT_LOG_BACKFILL_SQL}) AS d) AS written
 """
+
+EVENT_LOG_UNION_SUBTOTAL_SQL = _union_sql(
+    [_order_subtotal_sql("subtotal")] + [_subscription_sql(b, "subtotal") for b in _HAPPENINGS])
+EVENT_LOG_UNION_BASIC_SQL = _union_sql(
+    [_order_subtotal_sql("basic")] + [_subscription_sql(b, "basic") for b in _HAPPENINGS])

@@ -104,11 +104,19 @@ def write_table(df: DataFrame, columns: list[str], target: str, mode: str = "app
         out.write.mode(mode).saveAsTable(target) if mode != "append" else out.write.insertInto(target)
 
 
-def publish_json(df: DataFrame, targets: dict[str, str], json_col: str = "json") -> None:
+def publish_json(df: DataFrame, targets: dict[str, str], json_col: str = "json", batch: str | None = None) -> None:
     """Delivers each row's JSON text to every subscriber's folder.
 
-    The rows are written to each target in turn; give a persisted or staged
-    DataFrame so the source is read once.
+    With ``batch`` given, the rows land in the partition ``batch=<batch>`` of
+    each folder and replace it, so delivering the same batch again after a
+    failure leaves one copy. Give a persisted or staged DataFrame so the
+    source is read once.
     """
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for _, path in targets.items():
-        df.select(F.col(json_col).alias("value")).write.mode("append").text(path)
+        out = df.select(F.col(json_col).alias("value"))
+        if batch is None:
+            out.write.mode("append").text(path)
+        else:
+            out.withColumn("batch", F.lit(str(batch))).write.partitionBy("batch").mode("overwrite").text(path)

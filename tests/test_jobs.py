@@ -154,3 +154,15 @@ def test_keyset_publish_delivers_every_row_to_every_target(spark, sf001, scratch
         got = P.read_published_users(spark, path)
         assert got.count() == u.count()
         assert sorted(r[0] for r in got.select("user_id").collect()) == sorted(r[0] for r in u.select("id").collect())
+
+
+def test_redelivering_a_published_page_keeps_one_copy(spark, sf001, scratch):
+    from storepulse.queries.common import users
+
+    db = _db(spark)
+    u = users(spark, sf001)
+    base = f"{scratch}/republish-{uuid.uuid4().hex[:6]}"
+    targets = {"a": f"{base}/a"}
+    P.publish_users_by_cursor(u, targets, f"{db}.cur", page_size=3)
+    P.republish_page(u, targets, 0, 3)
+    assert P.read_published_users(spark, targets["a"]).count() == u.count()

@@ -41,14 +41,20 @@ def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     """
     full = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
     parsed = F.from_json(F.col("payload"), full, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    df = messages.withColumn("_parsed", parsed)
+    df = with_digest(messages).withColumn("_parsed", parsed)
     ok = F.col("payload").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
     return (df.withColumn("parse_ok", ok)
             .withColumn("msg", F.when(ok, F.col("_parsed").dropFields(CORRUPT_FIELD)))
-            .withColumn("payload_digest", F.sha2(F.col("payload"), 256))
             .drop("_parsed"))
 
 
+def with_digest(messages: DataFrame) -> DataFrame:
+    """Adds ``payload_digest`` (SHA-256 of the payload) unless already present."""
+    if "payload_digest" in messages.columns:
+        return messages
+    return messages.withColumn("payload_digest", F.sha2(F.col("payload"), 256))
+
+
 def parse_envelope(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Each message's envelope: type, shop and entity id, and whether it parsed."""
     p = parse_messages(messages, schema)
@@ -68,12 +74,13 @@ def destination(msg_type: Column) -> Column:
 _DEDUP_KEYS = ["routing_key", "published_at", "payload_digest"]
 
 
-def _distinct(df: DataFrame, keep_keys: bool) -> DataFrame:
-    df = df.dropDuplicates(_DEDUP_KEYS)
+def _distinct(df: DataFrame, keep_keys: bool, dedupe: bool = True) -> DataFrame:
+    if dedupe:
+        df = df.dropDuplicates(_DEDUP_KEYS)
     return df if keep_keys else df.drop("routing_key", "payload_digest")
 
 
-def flatten_products(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
+def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
     """Product rows: variant count, price bounds, first variant's currency, joined tags."""
     m = F.col("msg")
     variants = m["variants"]
@@ -89,10 +96,10 @@ def flatten_products(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys)
+    return _distinct(df, keep_keys, dedupe)
 
 
-def flatten_orders(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
+def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
     """Order rows: numeric totals, customer id and the number of lines."""
     m = F.col("msg")
     lines = m["line_items"]
@@ -109,10 +116,10 @@ def flatten_orders(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys)
+    return _distinct(df, keep_keys, dedupe)
 
 
-def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
+def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
     """Subscription rows: interval, price and currency lifted from nested fields."""
     m = F.col("msg")
     df = parsed.where(F.col("parse_ok") & m["type"].isin(*SUBSCRIPTION_TYPES)).select(
@@ -127,7 +134,7 @@ def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False) -> DataFra
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys)
+    return _distinct(df, keep_keys, dedupe)
 
 
 def unrouted_events(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
@@ -165,7 +172,7 @@ class Route:
 
     name: str
     types: tuple[str, ...]
-    flatten: Callable[[DataFrame], DataFrame]
+    flatten: Callable[..., DataFrame]
 
 
 DEFAULT_ROUTES = (
@@ -175,13 +182,15 @@ DEFAULT_ROUTES = (
 )
 
 
-def route_messages(parsed: DataFrame, routes=DEFAULT_ROUTES, keep_keys: bool = False) -> dict[str, DataFrame]:
+def route_messages(parsed: DataFrame, routes=DEFAULT_ROUTES, keep_keys: bool = False,
+                   dedupe: bool = True) -> dict[str, DataFrame]:
     """Splits parsed messages into one flattened DataFrame per route plus the catch-all.
 
     The catch-all takes what no route takes, with a NULL-safe complement of
-    the routes' types.
+    the routes' types. ``dedupe=False`` skips duplicate removal for input
+    that is already distinct (a deduplicated stream).
     """
-    out = {r.name: r.flatten(parsed, keep_keys) for r in routes}
+    out = {r.name: r.flatten(parsed, keep_keys, dedupe) for r in routes}
     taken = [t for r in routes for t in r.types]
     t = F.col("msg.type")
     rest = parsed.where(~F.coalesce(F.col("parse_ok") & t.isin(*taken), F.lit(False)))
@@ -189,7 +198,10 @@ def route_messages(parsed: DataFrame, routes=DEFAULT_ROUTES, keep_keys: bool = F
         F.col("msg.shop_id").alias("shop_id"), F.col("payload").alias("event_data"),
         t.alias("event_type"), F.col("published_at").alias("event_timestamp"),
         F.col("msg.id").alias("entity_id"),
-        "routing_key", "payload_digest", "published_at").dropDuplicates(_DEDUP_KEYS).drop("published_at")
+        "routing_key", "payload_digest", "published_at")
+    if dedupe:
+        rest_df = rest_df.dropDuplicates(_DEDUP_KEYS)
+    rest_df = rest_df.drop("published_at")
     out[UNROUTED] = rest_df if keep_keys else rest_df.drop("routing_key", "payload_digest", "entity_id")
     return out
 

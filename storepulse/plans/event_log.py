@@ -14,6 +14,7 @@ its time, so it always lands in the same month).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -51,7 +52,7 @@ def _stage_and_write(spark: SparkSession, events: DataFrame, tenant: str, log_ta
                      rejected_table: str | None, min_time: dt.datetime | None,
                      max_time: dt.datetime | None, label: str) -> LoadResult:
     create_event_log(spark, log_table)
-    obs = Observation(f"{label}_derived")
+    obs = Observation(f"{label}_derived_{uuid.uuid4().hex[:8]}")
     derived = events.observe(obs, F.count(F.lit(1)).alias("derived"))
     conformed = L.conform_events(L.event_log_dedupe(derived))
     stored = spark.table(log_table).where(F.col("tenant_id") == tenant)

@@ -8,10 +8,13 @@ own partitions, so a restart after a failure neither loses nor repeats rows.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, parse_messages, route_messages
+from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, parse_messages, route_messages, with_digest
 from storepulse.sources.sinks import overwrite_partitions
 from storepulse.streaming.common import drop_redeliveries, ensure_table, message_stream, run_available
 
@@ -26,21 +29,32 @@ def _month_col(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn("month", F.date_format(src, "yyyyMM").cast("int"))
 
 
-def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=DEFAULT_ROUTES) -> dict:
-    """Writes one batch of parsed messages to the route tables; returns row counts."""
+def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=DEFAULT_ROUTES,
+                       dedupe: bool = True) -> dict:
+    """Writes one batch of parsed messages to the route tables; returns row counts.
+
+    ``dedupe=False`` when the batch is already free of redeliveries.
+    """
     spark = parsed.sparkSession
     parsed = parsed.persist()
     counts = {}
     try:
-        tables = route_messages(parsed, routes, keep_keys=True)
-        for name, rows in tables.items():
+        if parsed.isEmpty():
+            return {name: 0 for name in [r.name for r in routes] + [UNROUTED]}
+        tables = route_messages(parsed, routes, keep_keys=True, dedupe=dedupe)
+
+        def write(name: str, rows: DataFrame) -> tuple[str, int]:
             out = (_month_col(rows, name).withColumn("ingested_at", F.current_timestamp())
                    .withColumn("batch_id", F.lit(batch_id).cast("long")))
             table = f"{database}.{name}"
             ensure_table(out, table, ENTITY_PARTITIONS)
-            obs = Observation(f"{name}_{batch_id}")
+            obs = Observation(f"{name}_{batch_id}_{uuid.uuid4().hex[:8]}")
             overwrite_partitions(out.observe(obs, F.count(F.lit(1)).alias("rows")), table)
-            counts[name] = obs.get.get("rows", 0)
+            return name, obs.get.get("rows", 0)
+
+        # The route tables are independent: their jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            counts = dict(pool.map(lambda item: write(*item), tables.items()))
     finally:
         parsed.unpersist()
     return counts
@@ -57,11 +71,15 @@ def ingest_messages(spark: SparkSession, folder: str, database: str, checkpoint:
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     stream = message_stream(spark, folder, file_glob, max_files_per_trigger)
-    parsed = drop_redeliveries(parse_messages(stream), ttl)
+    # Redeliveries are dropped on (routing key, publish time, payload digest)
+    # before parsing, so the JSON is parsed after the dedupe's shuffle, spread
+    # over all of its partitions, and only once per distinct message.
+    parsed = parse_messages(drop_redeliveries(with_digest(stream), ttl))
     batch_counts: list[dict] = []
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        batch_counts.append({"batch_id": batch_id, **write_routed_batch(df, batch_id, database, routes)})
+        counts = write_routed_batch(df, batch_id, database, routes, dedupe=False)
+        batch_counts.append({"batch_id": batch_id, **counts})
 
     writer = parsed.writeStream.foreachBatch(on_batch)
     if available_now:

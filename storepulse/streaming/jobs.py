@@ -3,6 +3,8 @@ and current-state tables maintained by merging each new version."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -104,10 +106,17 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            merge_latest(flatten_orders(df), f"{database}.current_orders", "order_id", ORDER_STATE, buckets)
-            merge_latest(flatten_products(df), f"{database}.current_products", "product_id", PRODUCT_STATE, buckets)
-            merge_latest(flatten_subscriptions(df), f"{database}.current_subscriptions", "subscription_id",
-                         SUBSCRIPTION_STATE, buckets)
+            if df.isEmpty():
+                return
+            merges = [
+                (flatten_orders(df), f"{database}.current_orders", "order_id", ORDER_STATE),
+                (flatten_products(df), f"{database}.current_products", "product_id", PRODUCT_STATE),
+                (flatten_subscriptions(df), f"{database}.current_subscriptions", "subscription_id",
+                 SUBSCRIPTION_STATE),
+            ]
+            # The three tables are independent: their merges run side by side.
+            with ThreadPoolExecutor(max_workers=len(merges)) as pool:
+                list(pool.map(lambda m: merge_latest(*m, buckets), merges))
         finally:
             df.unpersist()
 

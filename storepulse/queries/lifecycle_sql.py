@@ -379,3 +379,36 @@ EVENT_LOG_UNION_SUBTOTAL_SQL = _union_sql(
     [_order_subtotal_sql("subtotal")] + [_subscription_sql(b, "subtotal") for b in _HAPPENINGS])
 EVENT_LOG_UNION_BASIC_SQL = _union_sql(
     [_order_subtotal_sql("basic")] + [_subscription_sql(b, "basic") for b in _HAPPENINGS])
+
+
+def _dedupe_sql(source: str) -> str:
+    return f"""
+SELECT DISTINCT ON (event_id) * FROM ({source}) AS p
+WHERE event_id IS NOT NULL
+ORDER BY event_id, price_cents DESC NULLS LAST, {", ".join(c + " ASC NULLS LAST" for c in _OTHER_COLUMNS)}
+"""
+
+
+def _accepted_sql(source: str) -> str:
+    return f"SELECT * EXCLUDE (rejected_reason) FROM ({_conform_sql(_dedupe_sql(source))}) AS c " \
+           f"WHERE rejected_reason IS NULL"
+
+
+_SEPTEMBER = ("WHERE event_time >= TIMESTAMPTZ '2025-09-01 00:00:00+00' "
+              "AND event_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'")
+
+ORDER_EVENTS_BACKFILL_SQL = _accepted_sql(f"SELECT * FROM ({_order_subtotal_sql('basic')}) AS b {_SEPTEMBER}")
+ORDER_EVENTS_SYNC_SQL = _accepted_sql(_order_subtotal_sql("basic"))
+EVENT_LOG_SYNC_SQL = _accepted_sql(EVENT_LOG_UNION_SUBTOTAL_SQL)
+EVENT_LOG_RETENTION_SQL = f"""
+SELECT * FROM ({_accepted_sql(EVENT_LOG_UNION_SQL)}) AS a
+WHERE event_time + INTERVAL 365 DAY > TIMESTAMPTZ '2025-12-31 00:00:00+00'
+"""
+
+CUSTOMER_SUBSCRIPTIONS_SQL = """
+WITH top AS (SELECT customer_id FROM subscriptions WHERE customer_id IS NOT NULL
+             GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)
+SELECT s.customer_id, s.id AS subscription_id, s.cancellation_date, s.created_at, s.state
+FROM subscriptions s JOIN top ON s.customer_id = top.customer_id
+WHERE EXISTS (SELECT 1 FROM shop_customers c WHERE c.id = s.customer_id)
+"""

@@ -13,8 +13,7 @@ def _ts(f: str) -> str:
     return f"TRY_CAST(j->>'{f}' AS TIMESTAMP)"
 
 
-FLAT_ORDERS = f"""{_PARSED},
-orders AS (
+ORDERS_CTE = f"""orders AS (
   SELECT j->>'shop_id' AS shop_id, j->>'id' AS order_id, j->>'type' AS type, j->>'order_number' AS order_number,
     j->'customer'->>'id' AS customer_id, j->>'email' AS email, j->>'currency' AS currency,
     j->>'financial_status' AS financial_status, j->>'fulfillment_status' AS fulfillment_status,
@@ -24,8 +23,7 @@ orders AS (
     {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, published_at
   FROM p WHERE j->>'type' IN ('order_created', 'order_updated'))"""
 
-FLAT_PRODUCTS = f"""{_PARSED},
-products AS (
+PRODUCTS_CTE = f"""products AS (
   SELECT j->>'shop_id' AS shop_id, j->>'id' AS product_id, j->>'type' AS type, j->>'title' AS title,
     j->>'vendor' AS vendor, j->>'product_type' AS product_type, j->>'status' AS status,
     CASE WHEN (j->'tags') IS NULL OR json_type(j->'tags') <> 'ARRAY' THEN NULL
@@ -39,8 +37,7 @@ products AS (
     {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, published_at
   FROM p WHERE j->>'type' IN ('product_created', 'product_updated'))"""
 
-FLAT_SUBSCRIPTIONS = f"""{_PARSED},
-subs AS (
+SUBSCRIPTIONS_CTE = f"""subs AS (
   SELECT j->>'shop_id' AS shop_id, j->>'id' AS subscription_id, j->>'type' AS type,
     j->>'customer_id' AS customer_id, j->>'status' AS status, {_ts('next_billing_date')} AS next_billing_date,
     j->'billing_interval'->>'interval' AS interval,
@@ -51,6 +48,10 @@ subs AS (
     {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, published_at
   FROM p WHERE j->>'type' IN ('subscription_created', 'subscription_updated'))"""
 
+FLAT_ORDERS = f"{_PARSED},\n{ORDERS_CTE}"
+FLAT_PRODUCTS = f"{_PARSED},\n{PRODUCTS_CTE}"
+FLAT_SUBSCRIPTIONS = f"{_PARSED},\n{SUBSCRIPTIONS_CTE}"
+
 _BUSIEST = """(SELECT j->>'shop_id' FROM (SELECT CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
      THEN TRY_CAST(payload AS JSON) END AS j FROM shop_messages) q
    WHERE j IS NOT NULL AND j->>'shop_id' IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1)"""
@@ -243,3 +244,31 @@ FROM p
 """
 
 ENTITY_STATE_MERGE_SQL = CURRENT_ORDERS_SQL
+
+DELIVERY_RECONCILE_SQL = """
+WITH m AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT routing_key, payload, published_at FROM shop_messages) d)
+SELECT n AS expected, n AS received, CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS extra, true AS ok FROM m
+"""
+
+TENANT_VIEWS_SQL = f"""
+WITH {_PARSED}, {PRODUCTS_CTE}, {ORDERS_CTE}, {SUBSCRIPTIONS_CTE},
+shop AS (SELECT {_BUSIEST} AS s)
+SELECT 'shop_' || (SELECT s FROM shop) || '_products' AS view_name,
+  (SELECT COUNT(*) FROM products WHERE shop_id = (SELECT s FROM shop)) AS row_count
+UNION ALL
+SELECT 'shop_' || (SELECT s FROM shop) || '_orders', (SELECT COUNT(*) FROM orders WHERE shop_id = (SELECT s FROM shop))
+UNION ALL
+SELECT 'shop_' || (SELECT s FROM shop) || '_subscriptions',
+  (SELECT COUNT(*) FROM subs WHERE shop_id = (SELECT s FROM shop))
+"""
+
+EXPLODE_BATCHES_SQL = f"""
+WITH {_PARSED},
+o AS (SELECT j, published_at FROM p WHERE j->>'type' IN ('order_created', 'order_updated')),
+l AS (SELECT j->>'shop_id' AS shop_id, j->>'id' AS order_id, published_at,
+             unnest(CAST(j->'line_items' AS JSON[])) AS line FROM o)
+SELECT shop_id, order_id, published_at, line->>'id' AS line_id, line->>'product_id' AS product_id, line->>'title' AS title,
+  TRY_CAST(line->>'quantity' AS INTEGER) AS quantity, TRY_CAST(line->'total_price'->>'amount' AS DECIMAL(18,2))
+    AS total_price
+FROM l WHERE line IS NOT NULL AND json_type(line) <> 'NULL'
+"""

@@ -2,13 +2,16 @@
 
 import pytest
 
-from storepulse.queries import lifecycle, lifecycle_sql, messages, messages_sql, users, users_sql
+from storepulse.queries import (
+    analytics, analytics_sql, lifecycle, lifecycle_sql, messages, messages_sql, users, users_sql,
+)
 from tests.oracle import diff, duck, duck_rows, spark_rows
 
 
 def _pairs():
     out = []
-    for module, sql_module in ((lifecycle, lifecycle_sql), (messages, messages_sql), (users, users_sql)):
+    for module, sql_module in ((lifecycle, lifecycle_sql), (messages, messages_sql), (users, users_sql),
+                               (analytics, analytics_sql)):
         for name in dir(sql_module):
             if name.endswith("_SQL") and name.isupper():
                 fn_name = name[:-4].lower()

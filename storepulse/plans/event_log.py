@@ -228,3 +228,18 @@ def apply_retention(spark: SparkSession, log_table: str, as_of, days: int = 365)
 def read_event_log(spark: SparkSession, log_table: str) -> DataFrame:
     """The stored log in its published column order."""
     return spark.table(log_table).select(*LOG_COLUMNS)
+
+
+def read_log_period(spark: SparkSession, log_table: str, tenant: str | None, start, end) -> DataFrame:
+    """Stored log rows of ``[start, end)``, optionally of one tenant.
+
+    Besides the time filter, predicates on the partition columns (tenant and
+    the months the period spans) let Spark skip every other partition.
+    """
+    start, end = _as_ts(start), _as_ts(end)
+    last = end - dt.timedelta(microseconds=1)
+    df = spark.table(log_table)
+    if tenant is not None:
+        df = df.where(F.col("tenant_id") == tenant)
+    df = df.where((F.col("event_month") >= _month_of(start)) & (F.col("event_month") <= _month_of(last)))
+    return df.where((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end))).select(*LOG_COLUMNS)

@@ -166,3 +166,13 @@ def test_redelivering_a_published_page_keeps_one_copy(spark, sf001, scratch):
     P.publish_users_by_cursor(u, targets, f"{db}.cur", page_size=3)
     P.republish_page(u, targets, 0, 3)
     assert P.read_published_users(spark, targets["a"]).count() == u.count()
+
+
+def test_reading_a_period_prunes_partitions(spark, store):
+    db = _db(spark)
+    J.backfill_event_log(store, "t", f"{db}.log", None, None, "net")
+    df = J.read_log_period(spark, f"{db}.log", "t", "2025-09-01", "2025-10-01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_month" in plan and "tenant_id" in plan
+    full = spark.table(f"{db}.log").where("event_time >= '2025-09-01' AND event_time < '2025-10-01'")
+    assert _ids(df) == _ids(full)

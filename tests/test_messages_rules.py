@@ -87,3 +87,29 @@ def test_explode_batches_flattens_one_level_and_drops_nulls(spark):
     df = spark.createDataFrame([(1, [[{"a": 1}, None], None, [{"a": 2}]])], "k int, b array<array<struct<a:int>>>")
     got = sorted(r["record"]["a"] for r in M.explode_batches(df, "b").collect())
     assert got == [1, 2]
+
+
+def test_a_new_route_takes_its_types_out_of_the_catch_all(spark):
+    from pyspark.sql import functions as F
+
+    def flatten_refunds(parsed, keep_keys=False, dedupe=True):
+        df = parsed.where(F.col("parse_ok") & (F.col("msg.type") == "refund_created")).select(
+            F.col("msg.shop_id").alias("shop_id"), F.col("msg.id").alias("refund_id"), "published_at",
+            "routing_key", "payload_digest")
+        df = df.dropDuplicates(["routing_key", "published_at", "payload_digest"]) if dedupe else df
+        return df if keep_keys else df.drop("routing_key", "payload_digest")
+
+    routes = M.DEFAULT_ROUTES + (M.Route("refunds", ("refund_created",), flatten_refunds),)
+    p = [json.dumps({"type": "refund_created", "id": "r1", "shop_id": "s"}), _order(1, "1.00")]
+    out = M.route_messages(M.parse_messages(_msgs(spark, p)), routes)
+    assert out["refunds"].count() == 1 and out[M.UNROUTED].count() == 0 and out["orders"].count() == 1
+
+
+def test_first_per_key_keeps_the_first_row_in_order(spark):
+    from pyspark.sql import functions as F
+
+    from storepulse.operators.relational import first_per_key
+
+    df = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 3, "c"), (2, 9, "d")], "k int, v int, s string")
+    got = {r["k"]: r["s"] for r in first_per_key(df, ["k"], [F.col("v").asc_nulls_last()]).collect()}
+    assert got == {1: "c", 2: "d"}

@@ -229,7 +229,7 @@ FROM orders WHERE created_at IS NOT NULL GROUP BY 1, 2
 
 SHOP_MESSAGE_RATES_SQL = f"""
 WITH {_PARSED}
-SELECT date_trunc('hour', published_at) AS hour, j->>'shop_id' AS shop_id, {_DESTINATION} AS destination,
+SELECT date_trunc('hour', timezone('UTC', published_at)) AS hour, j->>'shop_id' AS shop_id, {_DESTINATION} AS destination,
   COUNT(*) AS message_count
 FROM p GROUP BY 1, 2, 3
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,36 @@ from storepulse.sources.sinks import overwrite_partitions
 MESSAGE_KEY = ["routing_key", "published_at", "payload_digest"]
 
 
+def binding_regex(binding: str) -> str:
+    """A topic binding as a regular expression over ``"." + routing_key``.
+
+    Keys are words separated by dots; ``*`` stands for exactly one word and
+    ``#`` for zero or more words, as in topic exchanges.
+    """
+    tokens = {"*": r"\.[^.]+", "#": r"(?:\.[^.]+)*"}
+    return "^" + "".join(tokens.get(w, r"\." + re.escape(w)) for w in binding.split(".")) + "$"
+
+
+def with_binding(messages: DataFrame, binding: str = "#") -> DataFrame:
+    """Keeps the messages whose routing key matches a topic binding."""
+    if binding == "#":
+        return messages
+    return messages.where(F.concat(F.lit("."), F.col("routing_key")).rlike(binding_regex(binding)))
+
+
 def message_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, binding: str = "#") -> DataFrame:
     """Messages landing as Parquet files in ``folder``, as a stream.
 
-    ``file_glob`` restricts which files of the folder are read.
+    ``file_glob`` restricts which files of the folder are read; ``binding``
+    which routing keys are taken (``#``: all).
     """
     reader = spark.readStream.schema(OPERATIONAL_SCHEMAS["shop_messages"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return with_binding(reader.parquet(folder), binding)
 
 
 def drop_redeliveries(parsed: DataFrame, ttl: str = "300 seconds",

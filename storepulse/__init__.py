@@ -5,5 +5,3 @@ ingests the JSON message stream of many shops into entity tables, and answers
 revenue, catalogue and subscription questions per shop and across shops.
 Everything is expressed with DataFrames, Spark SQL and Structured Streaming.
 """
-
-__all__ = ["session"]

@@ -7,7 +7,7 @@ columns at the scan, and documents the data model in one place.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DecimalType, DoubleType, IntegerType, LongType,
+    ArrayType, BooleanType, DecimalType, IntegerType, LongType,
     StringType, StructField, StructType, TimestampType,
 )
 

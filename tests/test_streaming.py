@@ -5,8 +5,6 @@ import shutil
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
-
 from storepulse.operators import messages as M
 from storepulse.operators import reports as R
 from storepulse.sources.tables import read_parquet_table

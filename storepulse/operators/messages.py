@@ -41,7 +41,9 @@ def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     """
     full = StructType(list(schema.fields) + [StructField(CORRUPT_FIELD, StringType(), True)])
     parsed = F.from_json(F.col("payload"), full, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
-    df = with_digest(messages).withColumn("_parsed", parsed)
+    # The parse sits in a one-element generator: filters on its fields then stay
+    # above it instead of being pushed down with a second copy of the parse.
+    df = with_digest(messages).select("*", F.explode(F.array(parsed)).alias("_parsed"))
     ok = F.col("payload").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
     return (df.withColumn("parse_ok", ok)
             .withColumn("msg", F.when(ok, F.col("_parsed").dropFields(CORRUPT_FIELD)))
@@ -75,8 +77,11 @@ _DEDUP_KEYS = ["routing_key", "published_at", "payload_digest"]
 
 
 def _distinct(df: DataFrame, keep_keys: bool, dedupe: bool = True) -> DataFrame:
+    # Redeliveries are identical rows, so their flattened rows (which carry the
+    # routing key, publish time and payload digest) are identical too: a plain
+    # distinct removes them, as an aggregate on keys alone with no buffers.
     if dedupe:
-        df = df.dropDuplicates(_DEDUP_KEYS)
+        df = df.distinct()
     return df if keep_keys else df.drop("routing_key", "payload_digest")
 
 

@@ -206,8 +206,17 @@ def tenant_views(spark, data_dir, shop_id: str | None = None):
 
 # ------------------------------------------------------------------------ streams
 
-def _messages_folder(data_dir: str) -> tuple[str, str]:
-    return data_dir, "shop_messages.parquet"
+def _messages_folder(spark: SparkSession, data_dir: str) -> tuple[str, str | None]:
+    """Where the message table's files land, as (folder, file filter).
+
+    The table is either one Parquet file in ``data_dir`` (streamed from
+    ``data_dir`` with a file filter) or a folder of files (streamed whole).
+    """
+    path = f"{data_dir.rstrip('/')}/shop_messages.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/shop_messages.parquet"):
+        return data_dir, "shop_messages.parquet"
+    return path, None
 
 
 def run_ingestion(spark, data_dir) -> str:
@@ -216,7 +225,7 @@ def run_ingestion(spark, data_dir) -> str:
 
     prepare(spark)
     db = run_database(spark, "ingest")
-    folder, glob = _messages_folder(data_dir)
+    folder, glob = _messages_folder(spark, data_dir)
     ingest_messages(spark, folder, db, run_dir(spark, "ingest-checkpoint"), file_glob=glob)
     return db
 
@@ -241,7 +250,7 @@ def message_dedupe_stream(spark, data_dir, ttl: str = "300 seconds"):
 
     prepare(spark)
     out = run_dir(spark, "dedupe-out")
-    folder, glob = _messages_folder(data_dir)
+    folder, glob = _messages_folder(spark, data_dir)
     dedupe_message_stream(spark, folder, out, run_dir(spark, "dedupe-checkpoint"), glob, ttl)
     return spark.read.schema("routing_key string, payload string, published_at timestamp").parquet(out)
 
@@ -251,7 +260,7 @@ def streaming_shop_revenue(spark, data_dir):
 
     prepare(spark)
     db = run_database(spark, "shop_revenue")
-    folder, glob = _messages_folder(data_dir)
+    folder, glob = _messages_folder(spark, data_dir)
     shop_revenue_stream(spark, folder, f"{db}.shop_revenue", run_dir(spark, "revenue-checkpoint"), glob)
     return spark.table(f"{db}.shop_revenue").select("shop_id", "date", "order_count", "total_revenue")
 
@@ -261,7 +270,7 @@ def shop_message_rates(spark, data_dir):
 
     prepare(spark)
     db = run_database(spark, "rates")
-    folder, glob = _messages_folder(data_dir)
+    folder, glob = _messages_folder(spark, data_dir)
     message_rate_stream(spark, folder, f"{db}.message_rates", run_dir(spark, "rates-checkpoint"), glob)
     return spark.table(f"{db}.message_rates").select("hour", "shop_id", "destination", "message_count")
 
@@ -272,6 +281,6 @@ def entity_state_merge(spark, data_dir):
 
     prepare(spark)
     db = run_database(spark, "current")
-    folder, glob = _messages_folder(data_dir)
+    folder, glob = _messages_folder(spark, data_dir)
     entity_state_stream(spark, folder, db, run_dir(spark, "current-checkpoint"), glob)
     return spark.table(f"{db}.current_orders").select(*CURRENT_ORDER_COLUMNS)

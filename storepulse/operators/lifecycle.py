@@ -67,6 +67,10 @@ def to_event_row(df: DataFrame, **cols: Column) -> DataFrame:
     return df.select(*[cols[c].cast(_TYPES[c]).alias(c) for c in EVENT_COLUMNS])
 
 
+def _policies(t: StoreTables) -> DataFrame:
+    return t.memo("policies_with_plans", lambda: policies_with_plans(t.policies, t.plans))
+
+
 def _check_profile(profile: str) -> None:
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}, not {profile!r}")
@@ -138,7 +142,7 @@ def order_created_subtotal_events(t: StoreTables, tenant: str, profile: str = "s
         F.col("order_id").alias("link_order_id"), F.col("subscription_id").alias("link_subscription_id"))
     link_side = links.join(subs, F.col("link_subscription_id") == F.col("s_id"), "left")
     if profile == "subtotal":
-        pp = policies_with_plans(t.policies, t.plans)
+        pp = _policies(t)
         link_side = link_side.join(pp, F.col("s_id") == F.col("policy_subscription_id"), "left")
         interval = F.col("interval_days")
         plan = F.col("plan_name")
@@ -173,7 +177,7 @@ def addon_line_item_events(t: StoreTables, tenant: str) -> DataFrame:
     orders = t.orders.select(F.col("id").alias("o_id"), F.col("customer_id").alias("o_customer_id"),
                              F.col("source").alias("o_source"), F.col("currency").alias("o_currency"))
     subs = t.subscriptions.select(F.col("id").alias("s_id"))
-    pp = policies_with_plans(t.policies, t.plans)
+    pp = _policies(t)
     link_side = (t.links.where(F.col("order_id").isNotNull())
                  .select(F.col("order_id").alias("link_order_id"),
                          F.col("subscription_id").alias("link_subscription_id"))
@@ -206,7 +210,7 @@ def addon_subscription_line_events(t: StoreTables, tenant: str) -> DataFrame:
     subs = t.subscriptions.select(F.col("id").alias("s_id"), F.col("customer_id").alias("s_customer_id"),
                                   F.col("source").alias("s_source"),
                                   F.col("currency_code").alias("s_currency"))
-    pp = policies_with_plans(t.policies, t.plans)
+    pp = _policies(t)
     j = (sl.join(subs, F.col("sl.subscription_id") == F.col("s_id"), "inner")
          .join(pp, F.col("s_id") == F.col("policy_subscription_id"), "left"))
     interval = F.when(F.col("policy_subscription_id").isNull(), F.lit(30)).otherwise(F.col("interval_days"))
@@ -449,8 +453,12 @@ def branch_frames(t: StoreTables, tenant: str, profile: str = "net") -> dict[str
 
 
 def event_log_union(t: StoreTables, tenant: str, profile: str = "net") -> DataFrame:
-    """All derived events of a profile, concatenated with duplicates kept."""
-    return reduce(DataFrame.unionByName, branch_frames(t, tenant, profile).values())
+    """All derived events of a profile, concatenated with duplicates kept.
+
+    Every branch selects the event columns in the same order and types, so
+    the union is positional.
+    """
+    return reduce(DataFrame.union, branch_frames(t, tenant, profile).values())
 
 
 def event_log_period(events: DataFrame, start, end) -> DataFrame:

@@ -50,8 +50,9 @@ def append_sorted(df: DataFrame, table: str, sort_cols: list[str], range_cols: l
                   num_partitions: int | None = None) -> None:
     """Appends rows to a partitioned table, range-partitioned and sorted.
 
-    Range partitioning on (partition columns, time) splits one hot tenant-month
-    over many tasks and files instead of one.
+    Range partitioning on (partition columns, time, id) splits one hot
+    tenant-month over many tasks and files instead of one, even when many
+    rows share a timestamp.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,7 +63,7 @@ def append_sorted(df: DataFrame, table: str, sort_cols: list[str], range_cols: l
 
 def append_event_log(df: DataFrame, table: str, num_partitions: int | None = None) -> None:
     """Appends conformed rows to the event log in its sort order."""
-    append_sorted(df, table, LOG_SORT, ["tenant_id", "event_month", "event_time"], num_partitions)
+    append_sorted(df, table, LOG_SORT, ["tenant_id", "event_month", "event_time", "event_id"], num_partitions)
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:

@@ -59,6 +59,13 @@ class StoreTables:
     spark: SparkSession
     base: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    derived: dict[str, DataFrame] = field(default_factory=dict)
+
+    def memo(self, name: str, build) -> DataFrame:
+        """A DataFrame derived from these tables, built once and reused."""
+        if name not in self.derived:
+            self.derived[name] = build()
+        return self.derived[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:

@@ -48,6 +48,30 @@ def read_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataF
     return spark.sql(sql, args=args or {})
 
 
+def store_from_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
+                    partitioning: dict[str, tuple[str, int, int, int]] | None = None,
+                    table_names: dict[str, str] | None = None) -> "StoreTables":
+    """Operational tables read from a relational database.
+
+    ``partitioning`` maps a table to (column, lower, upper, partitions) for a
+    parallel range scan; ``table_names`` maps our names to the database's.
+    Only the declared columns are selected, so filters and projections of
+    later steps reach the generated SQL.
+    """
+    frames = {}
+    for name, schema in OPERATIONAL_SCHEMAS.items():
+        if name in ("shop_messages", "user_accounts"):
+            continue
+        part = (partitioning or {}).get(name)
+        kwargs = {}
+        if part:
+            kwargs = dict(partition_column=part[0], lower_bound=part[1], upper_bound=part[2],
+                          num_partitions=part[3])
+        df = read_jdbc_table(spark, url, (table_names or {}).get(name, name), properties=properties, **kwargs)
+        frames[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return StoreTables(spark, None, frames)
+
+
 @dataclass
 class StoreTables:
     """Lazily loaded operational tables of one store.

@@ -47,6 +47,25 @@ def message_stream(spark: SparkSession, folder: str, file_glob: str | None = Non
     return with_binding(reader.parquet(folder), binding)
 
 
+def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str, binding: str = "#",
+                         options: dict | None = None) -> DataFrame:
+    """Messages from a Kafka topic as a stream, in the landing table's shape.
+
+    The record key is the routing key, the value the JSON payload and the
+    record timestamp the publish time. Needs the Kafka connector on the
+    classpath.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load()
+    messages = raw.select(F.col("key").cast("string").alias("routing_key"),
+                          F.col("value").cast("string").alias("payload"),
+                          F.col("timestamp").alias("published_at"))
+    return with_binding(messages, binding)
+
+
 def drop_redeliveries(parsed: DataFrame, ttl: str = "300 seconds",
                       keys: list[str] | None = None) -> DataFrame:
     """Drops repeats of a message key seen within ``ttl`` of publishing time.

@@ -20,18 +20,18 @@ def with_position(df: DataFrame, order: list[Column], num_partitions: int | None
                   name: str = "position") -> DataFrame:
     """Adds a 1-based position in ``order`` (which must be a total order).
 
-    The sorted rows are checkpointed so that both passes see the same
-    partitioning; the checkpoint goes to the cluster's checkpoint folder.
+    The sorted rows are staged in the shared folder together with their
+    partition id and index, in one pass, so both later steps see the same
+    assignment.
     """
-    from storepulse.session import ensure_checkpoint_dir
+    from storepulse.sources.sinks import stage
 
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = stage(ordered, "positions")
     counts = {r["_pid"]: r["count"] for r in ordered.groupBy("_pid").count().collect()}
     pids = sorted(counts)
     offsets = dict(zip(pids, [0] + list(accumulate(counts[p] for p in pids))[:-1]))

@@ -12,6 +12,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import IntegerType, StringType
+
+from storepulse.session import run_dir
 from storepulse.sources.schemas import EVENT_FIELDS
 
 # Sort order inside the log's files: rows of one tenant and time range sit
@@ -19,14 +22,23 @@ from storepulse.sources.schemas import EVENT_FIELDS
 LOG_SORT = ["tenant_id", "event_month", "event_time", "event_type", "subscription_id", "event_id"]
 
 
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Writes rows to a new folder under the shared folder and reads them back.
+
+    The write runs the plan once; the result no longer depends on its inputs
+    (lineage is cut), so later steps and retries read exactly these rows.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _ddl(fields) -> str:
     return ", ".join(f"`{name}` {dtype.simpleString()}" for name, dtype in fields)
 
 
 def create_event_log(spark: SparkSession, table: str) -> str:
     """Creates the event log if absent: Parquet, partitioned by tenant and month."""
-    from pyspark.sql.types import IntegerType
-
     fields = list(EVENT_FIELDS) + [("event_month", IntegerType())]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(fields)}) USING parquet "
               f"PARTITIONED BY (tenant_id, event_month)")
@@ -35,8 +47,6 @@ def create_event_log(spark: SparkSession, table: str) -> str:
 
 def create_rejected_log(spark: SparkSession, table: str) -> str:
     """Creates the quarantine table for rejected event rows, partitioned by tenant."""
-    from pyspark.sql.types import IntegerType, StringType
-
     fields = list(EVENT_FIELDS) + [("event_month", IntegerType()), ("rejected_reason", StringType())]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(fields)}) USING parquet PARTITIONED BY (tenant_id)")
     return table
@@ -69,7 +79,8 @@ def append_event_log(df: DataFrame, table: str, num_partitions: int | None = Non
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replaces exactly the partitions present in ``df`` (dynamic overwrite)."""
     spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    if spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) != "dynamic":
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     df.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
 
 

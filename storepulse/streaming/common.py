@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storepulse.session import run_dir
 from storepulse.sources.schemas import OPERATIONAL_SCHEMAS
-from storepulse.sources.sinks import overwrite_partitions
+from storepulse.sources.sinks import overwrite_partitions, stage
 
 MESSAGE_KEY = ["routing_key", "published_at", "payload_digest"]
 
@@ -88,14 +88,6 @@ def ensure_table(df: DataFrame, table: str, partition_cols: list[str]) -> None:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY ({parts})")
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Writes rows to a new staging folder and reads them back (cuts lineage)."""
-    spark = df.sparkSession
-    path = f"{run_dir(spark, label)}-{uuid.uuid4().hex[:6]}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col: str) -> None:
     """Replaces stored rows whose key appears in ``batch`` with the batch's rows.
 

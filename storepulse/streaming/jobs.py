@@ -13,9 +13,9 @@ from storepulse.operators.messages import (
     CURRENT_ORDER_COLUMNS, CURRENT_PRODUCT_COLUMNS, CURRENT_SUBSCRIPTION_COLUMNS, destination,
     flatten_orders, flatten_products, flatten_subscriptions, latest_version, parse_messages,
 )
-from storepulse.sources.sinks import overwrite_partitions
+from storepulse.sources.sinks import overwrite_partitions, stage
 from storepulse.streaming.common import (
-    drop_redeliveries, ensure_table, message_stream, run_available, stage, upsert_by_key,
+    drop_redeliveries, ensure_table, message_stream, run_available, upsert_by_key,
 )
 
 
@@ -114,6 +114,7 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
                 (flatten_subscriptions(df), f"{database}.current_subscriptions", "subscription_id",
                  SUBSCRIPTION_STATE),
             ]
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             # The three tables are independent: their merges run side by side.
             with ThreadPoolExecutor(max_workers=len(merges)) as pool:
                 list(pool.map(lambda m: merge_latest(*m, buckets), merges))

@@ -34,9 +34,10 @@ def test_query_matches_sql(spark, sf001, name, fn, sql):
     assert a == b, diff(a, b)
 
 
-ODD_CHECKS = ["order_created_events", "addon_line_item_events", "sub_resumed_reactivated_events",
-              "customer_cancelled_events", "flatten_orders", "flatten_products", "route_messages",
-              "current_orders", "subscription_metrics", "keyset_page"]
+# Streams are slow to start; they are compared with their batch forms in test_streaming.
+STREAMS = {"message_ingestion", "delivery_reconcile", "streaming_shop_revenue", "shop_message_rates",
+           "entity_state_merge", "message_dedupe_stream"}
+ODD_CHECKS = [p[0] for p in PAIRS if p[0] not in STREAMS]
 
 
 @pytest.mark.parametrize("name,fn,sql", [p for p in PAIRS if p[0] in ODD_CHECKS],

@@ -113,3 +113,18 @@ def test_revenue_and_dedupe_streams_equal_batch(spark, landing, scratch):
     deduped = spark.read.parquet(out)
     assert deduped.count() == msgs.distinct().count()
     assert spark_rows(deduped) == spark_rows(msgs.distinct())
+
+
+def test_ingestion_of_odd_rows_equals_batch(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd table set")
+    db = f"odd_{uuid.uuid4().hex[:6]}"
+    I.ingest_messages(spark, odd, db, _ckpt(scratch, "odd"), file_glob="shop_messages.parquet")
+    parsed = M.parse_messages(read_parquet_table(spark, odd, "shop_messages"))
+    for name, flat in (("orders", M.flatten_orders), ("products", M.flatten_products),
+                       ("subscriptions", M.flatten_subscriptions)):
+        want = flat(parsed)
+        assert spark_rows(spark.table(f"{db}.{name}").select(*want.columns)) == spark_rows(want)
+    want = M.route_messages(parsed)[M.UNROUTED]
+    assert spark_rows(spark.table(f"{db}.unrouted_events").select(*want.columns)) == spark_rows(want)

@@ -18,7 +18,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, StringType
+from pyspark.sql.types import ArrayType, StructField, StructType, StringType
 
 from storepulse.functions.dates import parse_iso_utc
 from storepulse.functions.money import money_amount
@@ -253,25 +253,24 @@ def current_subscriptions(subscriptions: DataFrame) -> DataFrame:
             .select(*CURRENT_SUBSCRIPTION_COLUMNS))
 
 
-def explode_batches(df: DataFrame, column: str, element_schema: StructType | None = None) -> DataFrame:
+def explode_batches(df: DataFrame, column: str, element_schema: StructType | None = None,
+                    nested: bool = True) -> DataFrame:
     """Turns arrays of records (or arrays of such arrays) into one row per record.
 
-    One level of nesting is flattened and NULL records and NULL inner arrays are
-    dropped. ``column`` may hold JSON text, parsed with ``element_schema``
-    as an array of arrays or an array of records.
+    One level of nesting is flattened and NULL records and NULL inner arrays
+    are dropped. ``column`` is an array column, or JSON text parsed with
+    ``element_schema`` as an array of arrays of records (``nested``) or an
+    array of records.
     """
     col = F.col(column)
     if element_schema is not None:
-        from pyspark.sql.types import ArrayType
-
-        nested = F.from_json(col, ArrayType(ArrayType(element_schema)))
-        flat = F.from_json(col, ArrayType(element_schema))
-        col = F.when(F.ltrim(F.col(column)).startswith("[["), F.flatten(F.array_compact(nested))).otherwise(flat)
+        inner = ArrayType(element_schema)
+        col = F.from_json(col, ArrayType(inner) if nested else inner)
+        is_nested = nested
     else:
         dtype = df.schema[column].dataType
-        from pyspark.sql.types import ArrayType
-
-        if isinstance(dtype, ArrayType) and isinstance(dtype.elementType, ArrayType):
-            col = F.flatten(F.array_compact(col))
+        is_nested = isinstance(dtype, ArrayType) and isinstance(dtype.elementType, ArrayType)
+    if is_nested:
+        col = F.flatten(F.array_compact(col))
     rest = [c for c in df.columns if c != column]
     return df.select(*rest, F.explode(F.array_compact(col)).alias("record"))

@@ -113,3 +113,14 @@ def test_first_per_key_keeps_the_first_row_in_order(spark):
     df = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (1, 3, "c"), (2, 9, "d")], "k int, v int, s string")
     got = {r["k"]: r["s"] for r in first_per_key(df, ["k"], [F.col("v").asc_nulls_last()]).collect()}
     assert got == {1: "c", 2: "d"}
+
+
+def test_explode_batches_reads_json_pages(spark):
+    from pyspark.sql.types import IntegerType, StructField, StructType
+
+    rec = StructType([StructField("a", IntegerType())])
+    df = spark.createDataFrame([('[[{"a": 1}, null], null, [{"a": 2}]]',), ('[]',)], "b string")
+    got = sorted(r["record"]["a"] for r in M.explode_batches(df, "b", rec).collect())
+    assert got == [1, 2]
+    flat = spark.createDataFrame([('[{"a": 3}, null]',)], "b string")
+    assert [r["record"]["a"] for r in M.explode_batches(flat, "b", rec, nested=False).collect()] == [3]

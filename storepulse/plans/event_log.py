@@ -74,13 +74,15 @@ def _stage_and_write(spark: SparkSession, events: DataFrame, tenant: str, log_ta
     valid = F.col("rejected_reason").isNull()
     written = staged.where(valid & F.col("is_new")).select(*LOG_COLUMNS)
     rejected = staged.where(~valid).drop("is_new")
-    append_event_log(written, log_table)
-    if rejected_table:
-        create_rejected_log(spark, rejected_table)
-        append_sorted(rejected, rejected_table, ["tenant_id", "event_id"], ["tenant_id", "event_id"])
     c = staged.agg(F.count(F.lit(1)).alias("kept"),
                    F.count(F.when(~valid, 1)).alias("rejected"),
                    F.count(F.when(valid & F.col("is_new"), 1)).alias("written")).first()
+    if c["written"]:
+        append_event_log(written, log_table)
+    if rejected_table:
+        create_rejected_log(spark, rejected_table)
+        if c["rejected"]:
+            append_sorted(rejected, rejected_table, ["tenant_id", "event_id"], ["tenant_id", "event_id"])
     derived_n = obs.get.get("derived", 0)
     counts = {"derived": derived_n, "duplicates": derived_n - c["kept"], "rejected": c["rejected"],
               "written": c["written"], "already_stored": c["kept"] - c["rejected"] - c["written"]}

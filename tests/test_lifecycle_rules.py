@@ -195,3 +195,13 @@ def test_conform_truncates_seconds_and_sets_month(spark):
     (row,) = _rows(L.conform_events(L.customer_created_events(t, T)))
     assert row["event_time"].second == 59 and row["event_time"].microsecond == 0
     assert row["event_month"] == 202509 and row["plan_id"] == ""
+
+
+def test_link_to_missing_subscription_sets_the_column_but_not_the_hash(spark):
+    t = tables(spark, shop_orders=[_order(1, RECURRING)], subscription_orders=[dict(order_id=1, subscription_id=99)])
+    (row,) = _rows(L.order_created_events(t, T))
+    assert row["subscription_id"] == "99"
+    want = spark.createDataFrame([(row["event_time"],)], "t timestamp").select(
+        event_id(F.lit(T), F.col("t"), F.lit("order_created"), F.lit("recurring"), F.lit(None).cast("string"),
+                 F.lit(1)).alias("id")).first()["id"]
+    assert row["event_id"] == want

@@ -154,8 +154,9 @@ class NoticeFinder:
             if own and at < own[-1][1]:
                 continue  # inside the notice found before
             low = max(0, at - len(wanted) + 1)
-            near = np.flatnonzero(np.isin(each[text][low:at + len(wanted)], wanted)) + low
+            near = np.flatnonzero(np.isin(each[text][low:at + 2 * len(wanted)], wanted)) + low
             near = near[near >= (own[-1][1] if own else 0)]
+            near = near[near < near[:1].sum() + len(wanted)]  # what follows may be the next copy
             contained = len(np.unique(each[text][near])) / len(np.unique(wanted)) if len(near) else 0.0
             if contained >= LEAST_CONTAINED:
                 own.append((int(near[0]), int(near[-1]) + 1, contained))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
 from storepulse.llm.grouped import link_groups
-from storepulse.llm.text import WordHashes, shingle_hashes, word_hashes
+from storepulse.llm.text import HALF, MULTIPLIER, WordHashes, shingle_hashes, word_hashes
 from storepulse.session import ensure_checkpoint_dir
 
 BANDS, ROWS = 25, 5
@@ -111,18 +111,22 @@ def _features(frames: Iterator[pd.DataFrame], shingle_words: int) -> Iterator[pd
                 continue
             digest = np.frombuffer(xxhash.xxh3_128_digest(shingles.tobytes()), np.int64)
             low = np.full((BANDS * ROWS, 1), 2**64 - 1, np.uint64)
-            for start in range(0, len(shingles), 2048):  # in pieces that stay in the processor's cache
-                low = np.minimum(low, (factors * shingles[start:start + 2048] + offsets).min(axis=1, keepdims=True))
+            for start in range(0, len(shingles), 256):  # in pieces that stay in the processor's cache
+                low = np.minimum(low, (factors * shingles[start:start + 256] + offsets).min(axis=1, keepdims=True))
             low >>= np.uint64(32)
-            keys = shingle_hashes_of_bands(np.hstack([seeds, low.reshape(BANDS, ROWS)]))
+            keys = _band_keys(np.hstack([seeds, low.reshape(BANDS, ROWS)]))
             found.append((digest[0], digest[1], len(shingles), (low & np.uint64(255)).astype(np.uint8).tobytes(), keys))
         more = pd.DataFrame(found, columns=["set_a", "set_b", "n_shingles", "minima", "bands"])
         yield pd.concat([frame.reset_index(drop=True), more], axis=1)
 
 
-def shingle_hashes_of_bands(bands: np.ndarray) -> np.ndarray:
+def _band_keys(bands: np.ndarray) -> np.ndarray:
     """One key for each row: its band's number and minima hashed together."""
-    return np.array([shingle_hashes(band, len(band))[0] for band in bands], np.uint64).view(np.int64)
+    found = np.zeros(len(bands), np.uint64)
+    for column in bands.T:
+        found = (found ^ column) * MULTIPLIER
+        found ^= found >> HALF
+    return found.view(np.int64)
 
 
 def _candidate_edges(classes: DataFrame, least: float, block: int) -> DataFrame:

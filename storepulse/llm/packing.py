@@ -9,6 +9,7 @@ their rank among pieces of their length.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections import defaultdict
@@ -92,32 +93,45 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
                          (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"), "offset")
 
 
+#: How a byte-level vocabulary of this kind splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class WordTokens(dict):
     """The ids, as bytes, of text between spaces; emptied at a million entries to bound memory.
 
     A byte-level vocabulary never merges across a single space that a visible
     character follows, so a text's ids are those of such parts, one after the
     other. ``ids_of`` encodes texts with other runs of white space whole.
+    ``description`` is the content of a tokenizer file in JSON.
     """
 
-    WHOLE = re.compile(r"\x20(?:\s|$)|<\|")
+    WHOLE = re.compile(r"\x20(?:\s|$)|<\||\x00")
 
     def __init__(self, description: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(description)
+        content = json.loads(description)
+        # In such files each byte is written as one character: itself if it can be seen, else one from 256 on.
+        seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in seen)}
+        special = {token["content"]: token["id"] for token in content["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, text)): i for text, i in content["model"]["vocab"].items() if text not in special}
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= 1_000_000:
             self.clear()
-        self[part] = found = np.array(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        self[part] = found = self.encoded(part)
         return found
 
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+
     def ids_of(self, text: str) -> bytes:
         if self.WHOLE.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + part] for part in rest])
+            return self.encoded(text)
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 def _pieces(frames: Iterator[pd.DataFrame], description: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:

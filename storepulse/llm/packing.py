@@ -12,10 +12,10 @@ from __future__ import annotations
 import json
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,11 +122,12 @@ class WordTokens(dict):
     def __missing__(self, part: str) -> bytes:
         if len(self) >= 1_000_000:
             self.clear()
-        self[part] = found = self.encoded(part)
+        self[part] = found = array("I", self.encoding.encode_ordinary(part)).tobytes()
         return found
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        """A whole text's ids; the strings of special tokens are those tokens."""
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def ids_of(self, text: str) -> bytes:
         if self.WHOLE.search(text):
@@ -136,7 +137,7 @@ class WordTokens(dict):
 
 def _pieces(frames: Iterator[pd.DataFrame], description: str, capacity: int, end_id: int) -> Iterator[pd.DataFrame]:
     tokens = WordTokens(description)
-    end = np.array([end_id], "<u4").tobytes()
+    end = array("I", [end_id]).tobytes()
     for frame in frames:
         found = []
         for doc, text in zip(frame["doc"].astype("Int64"), frame["text"], strict=True):

@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     uses = _block_uses(spark, [blocks.get(i, 0) for i in range(len(totals))], sizes, targets)
     used = (streams.where("blocks > 0")
             .select("source_id", "stream", F.posexplode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("at", "block"), "first")
-            .withColumn("block", F.col("first") + F.col("block")).join(uses, ["source_id", "block"], "left")
+            .withColumn("block", F.col("first") + F.col("block")).join(uses.hint("merge"), ["source_id", "block"], "left")
             .groupBy("source_id", "stream").agg(F.array_sort(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses")))).alias("used"))
             .select("source_id", "stream", F.col("used.uses").alias("used")))
 

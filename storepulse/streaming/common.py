@@ -66,15 +66,15 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     return with_binding(messages, binding)
 
 
-def drop_redeliveries(parsed: DataFrame, ttl: str = "300 seconds",
-                      keys: list[str] | None = None) -> DataFrame:
-    """Drops repeats of a message key seen within ``ttl`` of publishing time.
+def drop_redeliveries(parsed: DataFrame, ttl: str = "1 day") -> DataFrame:
+    """Drops repeats of a message that arrive within ``ttl`` of its first copy.
 
-    The watermark is on the publish time, which follows delivery order, and
-    the state holds only keys (the payload enters as its digest).
+    The watermark is on the time of arrival, which never goes back: a message
+    published long before others is still new when it arrives and is kept.
+    The state holds only keys (the payload enters as its digest).
     """
-    return (parsed.withWatermark("published_at", ttl)
-            .dropDuplicatesWithinWatermark(keys or MESSAGE_KEY))
+    arrived = parsed.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", ttl)
+    return arrived.dropDuplicatesWithinWatermark(MESSAGE_KEY).drop("_arrived")
 
 
 def ensure_table(df: DataFrame, table: str, partition_cols: list[str]) -> None:
@@ -108,10 +108,10 @@ def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col:
     spark.catalog.refreshTable(table)
 
 
-def run_available(stream_writer, checkpoint: str, timeout_s: int = 3600):
-    """Starts a writer with an ``availableNow`` trigger and waits for it."""
+def run_available(stream_writer, checkpoint: str):
+    """Starts a writer with an ``availableNow`` trigger and waits until it has read everything."""
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q

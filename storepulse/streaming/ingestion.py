@@ -62,7 +62,7 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
 
 
 def ingest_messages(spark: SparkSession, folder: str, database: str, checkpoint: str,
-                    file_glob: str | None = None, ttl: str = "300 seconds", routes=DEFAULT_ROUTES,
+                    file_glob: str | None = None, ttl: str = "1 day", routes=DEFAULT_ROUTES,
                     max_files_per_trigger: int | None = None, available_now: bool = True,
                     processing_time: str = "30 seconds"):
     """Starts the ingestion stream; with ``available_now`` waits until the folder is drained.

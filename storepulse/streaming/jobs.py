@@ -3,10 +3,13 @@ and current-state tables maintained by merging each new version."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from storepulse.operators.messages import (
@@ -20,19 +23,42 @@ from storepulse.streaming.common import (
 
 
 def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                          file_glob: str | None = None, ttl: str = "300 seconds") -> None:
-    """Writes the stream without redeliveries (same routing key and payload within
-    ``ttl`` of publishing) to Parquet at ``output``; exactly once across restarts
-    through the file sink's log."""
-    stream = message_stream(spark, folder, file_glob)
-    keyed = stream.withColumn("payload_digest", F.sha2("payload", 256))
-    out = (drop_redeliveries(keyed, ttl, ["routing_key", "payload_digest"])
-           .select("routing_key", "payload", "published_at"))
+                          file_glob: str | None = None, ttl_seconds: int = 300, keep_state: str = "1 day") -> None:
+    """Writes the stream without redeliveries to Parquet at ``output``.
+
+    A repeat of a routing key and payload published within ``ttl_seconds`` of
+    a kept one is dropped. What was kept is remembered until a message hasn't
+    come again for ``keep_state``; messages may arrive in any order, and none
+    is dropped for being late. Exactly once across restarts through the file
+    sink's log.
+    """
+    stream = message_stream(spark, folder, file_glob).withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "1 minute")
+    ttl = pd.Timedelta(seconds=ttl_seconds)
+    patience = int(pd.Timedelta(keep_state).total_seconds() * 1000)
+
+    def first_copies(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        kept = [pd.Timestamp(t, unit="us") for t in (state.get[0] if state.exists else [])]
+        rows = pd.concat(frames).sort_values("published_at", kind="stable")
+        new = []
+        for at in rows["published_at"]:
+            new.append(all(abs(at - other) > ttl for other in kept))
+            if new[-1]:
+                kept.append(at)
+        state.update(([t.value // 1000 for t in kept],))
+        state.setTimeoutTimestamp(rows["arrived"].max().value // 1_000_000 + patience)
+        yield rows[new][["routing_key", "payload", "published_at"]]
+
+    out = (stream.withColumn("payload_digest", F.sha2("payload", 256)).groupBy("routing_key", "payload_digest")
+           .applyInPandasWithState(first_copies, "routing_key string, payload string, published_at timestamp",
+                                   "kept array<long>", "append", GroupStateTimeout.EventTimeTimeout))
     run_available(out.writeStream.format("parquet").option("path", output), checkpoint)
 
 
 def shop_revenue_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                        file_glob: str | None = None, ttl: str = "300 seconds") -> None:
+                        file_glob: str | None = None, ttl: str = "1 day") -> None:
     """Maintains order count and revenue per shop and UTC day of ``created_at``.
 
     The running totals live in the aggregation state (no watermark on the
@@ -40,7 +66,7 @@ def shop_revenue_stream(spark: SparkSession, folder: str, table: str, checkpoint
     changed rows replace the stored ones.
     """
     parsed = drop_redeliveries(parse_messages(message_stream(spark, folder, file_glob)), ttl)
-    orders = flatten_orders(parsed, keep_keys=True)
+    orders = flatten_orders(parsed, keep_keys=True, dedupe=False)
     agg = (orders.where(F.col("created_at").isNotNull())
            .groupBy("shop_id", F.to_date("created_at").alias("date"))
            .agg(F.count(F.lit(1)).alias("order_count"),
@@ -54,7 +80,7 @@ def shop_revenue_stream(spark: SparkSession, folder: str, table: str, checkpoint
 
 
 def message_rate_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                        file_glob: str | None = None, ttl: str = "300 seconds") -> None:
+                        file_glob: str | None = None, ttl: str = "1 day") -> None:
     """Maintains distinct messages per publishing hour, shop and destination."""
     parsed = drop_redeliveries(parse_messages(message_stream(spark, folder, file_glob)), ttl)
     agg = (parsed.groupBy(F.date_trunc("hour", "published_at").alias("hour"),

@@ -5,6 +5,8 @@ import shutil
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
+
 from storepulse.operators import messages as M
 from storepulse.operators import reports as R
 from storepulse.sources.tables import read_parquet_table
@@ -128,3 +130,23 @@ def test_ingestion_of_odd_rows_equals_batch(spark, data_root, scratch):
         assert spark_rows(spark.table(f"{db}.{name}").select(*want.columns)) == spark_rows(want)
     want = M.route_messages(parsed)[M.UNROUTED]
     assert spark_rows(spark.table(f"{db}.unrouted_events").select(*want.columns)) == spark_rows(want)
+
+
+def test_messages_published_earlier_but_arriving_later_are_kept(spark, scratch):
+    payload = '{"type":"order_created","id":"%d","shop_id":"s1","created_at":"2025-01-0%d 10:00:00"}'
+    folder, db = f"{scratch}/late-{uuid.uuid4().hex[:6]}", f"late_{uuid.uuid4().hex[:6]}"
+    spark.sql(f"CREATE DATABASE {db}")
+    checkpoints, out = [_ckpt(scratch, f"late{i}") for i in range(4)], f"{scratch}/late-out-{uuid.uuid4().hex[:6]}"
+    # The fourth repeats the first within the time to live, the fifth long after it.
+    for i, at in [(1, "12:00:00"), (2, "14:00:00"), (3, "11:00:00"), (1, "12:03:00"), (1, "15:00:00")]:
+        rows = spark.createDataFrame([("s1.order_created", payload % (i, i), f"2025-01-05 {at}")], "routing_key string, payload string, t string")
+        rows.select("routing_key", "payload", F.col("t").cast("timestamp").alias("published_at")).coalesce(1).write.mode("append").parquet(folder)
+        S.dedupe_message_stream(spark, folder, out, checkpoints[0])
+        if at < "12:01:00" or i == 2:
+            I.ingest_messages(spark, folder, db, checkpoints[1])
+            S.shop_revenue_stream(spark, folder, f"{db}.revenue", checkpoints[2])
+            S.message_rate_stream(spark, folder, f"{db}.rates", checkpoints[3])
+    assert sorted(str(r[0])[11:] for r in spark.read.parquet(out).select("published_at").collect()) == ["11:00:00", "12:00:00", "14:00:00", "15:00:00"]
+    assert spark.table(f"{db}.orders").count() == 3
+    assert spark.table(f"{db}.revenue").count() == 3
+    assert spark.table(f"{db}.rates").count() == 3

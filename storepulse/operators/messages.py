@@ -44,7 +44,11 @@ def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     # The parse sits in a one-element generator: filters on its fields then stay
     # above it instead of being pushed down with a second copy of the parse.
     df = with_digest(messages).select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    ok = F.col("payload").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
+    # A field of another shape than the schema's is NULL by itself; the message
+    # still parses. Only such rows, and broken ones, are looked at again.
+    fits = F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
+    ok = F.coalesce(F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
+                    & (fits | F.try_parse_json("payload").isNotNull()), F.lit(False))
     return (df.withColumn("parse_ok", ok)
             .withColumn("msg", F.when(ok, F.col("_parsed").dropFields(CORRUPT_FIELD)))
             .drop("_parsed"))

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from storepulse.operators import messages as M
 from storepulse.operators import reports as R
 from tests.builders import ts
@@ -124,3 +126,16 @@ def test_explode_batches_reads_json_pages(spark):
     assert got == [1, 2]
     flat = spark.createDataFrame([('[{"a": 3}, null]',)], "b string")
     assert [r["record"]["a"] for r in M.explode_batches(flat, "b", rec, nested=False).collect()] == [3]
+
+
+def test_parse_ok_means_json_object_and_odd_fields_are_null(spark):
+    # Deliberately malformed payloads, made up for the test.
+    order = '{"type":"order_created","id":"o1","shop_id":"s1","order_number":"5","total_price":%s,"tags":%s}'
+    good = {order % ('{"amount":"10.00","number":10.0}', '["a"]'), order % ('"10.00"', '["a"]'), order % ('{"amount":"10.00"}', '"text"'), " {} ", '{"type":5}'}
+    bad = {"", "  ", "[1]", '"text"', "5", "null", '{"type":"order_created"} trailing', '{"type":"order_cr'}
+    rows = [("s1.order_created", p) for p in good | bad]
+    raw = spark.createDataFrame(rows, "routing_key string, payload string").withColumn("published_at", F.lit("2025-01-01").cast("timestamp"))
+    parsed = M.parse_messages(raw)
+    assert {r.payload for r in parsed.where("parse_ok").collect()} == good
+    orders = M.flatten_orders(parsed).collect()
+    assert len(orders) == 3 and {r.order_id for r in orders} == {"o1"} and sum(r.total_price is None for r in orders) == 1

@@ -14,22 +14,9 @@ def store(spark: SparkSession, data_dir: str) -> StoreTables:
     return StoreTables(spark, data_dir)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spreads an input held in fewer files than the cluster has cores.
-
-    A single large row group is read by one task; parsing its JSON then runs
-    on one core. Inputs in many files already arrive in many splits and are
-    left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return spread_small_input(read_parquet_table(spark, data_dir, "shop_messages"))
+    return read_parquet_table(spark, data_dir, "shop_messages")
 
 
 def parsed_messages(spark: SparkSession, data_dir: str, schema=None) -> DataFrame:

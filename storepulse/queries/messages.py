@@ -213,8 +213,8 @@ def _messages_folder(spark: SparkSession, data_dir: str) -> tuple[str, str | Non
     ``data_dir`` with a file filter) or a folder of files (streamed whole).
     """
     path = f"{data_dir.rstrip('/')}/shop_messages.parquet"
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/shop_messages.parquet"):
+    table = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if table.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(table).isFile():
         return data_dir, "shop_messages.parquet"
     return path, None
 

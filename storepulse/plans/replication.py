@@ -2,8 +2,8 @@
 
 The cursor is stored in a small append-only catalog table (one row per
 advance); the current cursor is the largest stored value for the job. It is
-stored only after the page has been written, and never on an empty page, so a
-stop between the two steps repeats a page instead of losing one, and the
+stored only after the rows have been written, and never when there are none, so
+a stop between the two steps repeats rows instead of losing them, and the
 target's anti-join makes the repeat harmless.
 """
 
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.paging import keyset_page
 from storepulse.operators.users import dedupe_users, normalize_users, reshape_users, users_json
+from storepulse.session import ensure_checkpoint_dir
 from storepulse.sources.sinks import publish_json
 
 USER_COPY_COLUMNS = ["id", "name", "email", "event_id"]
@@ -52,8 +52,6 @@ def copy_users_dedup(users: DataFrame, target: str) -> DataFrame:
     existing = spark.table(target).select(F.col("id").alias("_have"))
     new = (normalize_users(dedupe_users(users))
            .join(existing, F.col("id") == F.col("_have"), "left_anti"))
-    from storepulse.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     staged = new.checkpoint(eager=True)
     staged.select(*USER_COPY_COLUMNS).write.insertInto(target)
@@ -61,60 +59,53 @@ def copy_users_dedup(users: DataFrame, target: str) -> DataFrame:
 
 
 def copy_users_by_cursor(users: DataFrame, target: str, cursor_table: str, job: str = "users_keyset_copy",
-                         start: int = 0, page_size: int = 25, max_pages: int | None = None) -> int:
-    """Copies pages of distinct ids above the stored cursor until none are left.
+                         start: int = 0) -> int:
+    """Copies the users above the stored cursor in one pass; returns how many ids were above it.
 
-    Returns the number of pages copied. Each page's rows are deduplicated by
-    id; ids already in the target are skipped.
+    Rows are deduplicated by id; ids already in the target are skipped. The
+    cursor moves to the largest id read, after the write.
     """
     spark = users.sparkSession
     create_user_copy(spark, target)
-    pages = 0
-    while max_pages is None or pages < max_pages:
-        cursor = read_cursor(spark, cursor_table, job, start)
-        page = keyset_page(users, "id", cursor, page_size)
-        from storepulse.session import ensure_checkpoint_dir
-
-        ensure_checkpoint_dir(spark)
-        page = page.checkpoint(eager=True)
-        bound = page.agg(F.max("next_after").alias("b")).first()["b"]
-        if bound is None:
-            break
-        existing = spark.table(target).select(F.col("id").alias("_have"))
-        rows = (normalize_users(dedupe_users(page.drop("next_after")))
-                .join(existing, F.col("id") == F.col("_have"), "left_anti"))
-        rows.select(*USER_COPY_COLUMNS).write.insertInto(target)
-        store_cursor(spark, cursor_table, job, bound)
-        pages += 1
-    return pages
+    new, bound = _above_cursor(users, read_cursor(spark, cursor_table, job, start))
+    if bound is None:
+        return 0
+    rows = dedupe_users(new)
+    existing = spark.table(target).select(F.col("id").alias("_have"))
+    missing = normalize_users(rows).join(existing, F.col("id") == F.col("_have"), "left_anti")
+    missing.select(*USER_COPY_COLUMNS).write.insertInto(target)
+    store_cursor(spark, cursor_table, job, bound)
+    return rows.count()
 
 
 def publish_users_by_cursor(users: DataFrame, targets: dict[str, str], cursor_table: str,
-                            job: str = "users_keyset_publish", start: int = 0, page_size: int = 10,
-                            max_pages: int | None = None) -> int:
-    """Publishes reshaped user rows above the cursor as JSON to every target.
+                            job: str = "users_keyset_publish", start: int = 0) -> int:
+    """Publishes reshaped user rows above the cursor as JSON to every target, in one pass.
 
-    Pages hold whole ids, so no row is skipped where an id spans a page edge.
-    The cursor is stored after every target has received the page.
+    Returns the number of rows. The cursor is stored after every target has
+    received them; a run that stops before sends the same batch again, which
+    replaces the first delivery.
     """
     spark = users.sparkSession
-    from storepulse.session import ensure_checkpoint_dir
+    cursor = read_cursor(spark, cursor_table, job, start)
+    new, bound = _above_cursor(users, cursor)
+    if bound is None:
+        return 0
+    publish_json(_json_bodies(new), targets, batch=f"after-{cursor}")
+    store_cursor(spark, cursor_table, job, bound)
+    return new.count()
 
-    ensure_checkpoint_dir(spark)
-    pages = 0
-    while max_pages is None or pages < max_pages:
-        cursor = read_cursor(spark, cursor_table, job, start)
-        page = keyset_page(users, "id", cursor, page_size)
-        bound = page.agg(F.max("next_after").alias("b")).first()["b"]
-        if bound is None:
-            break
-        body = reshape_users(page.drop("next_after")).select(
-            F.to_json(F.struct("user_id", "full_name", "contact", "fetched_at")).alias("json"))
-        body = body.checkpoint(eager=True)
-        publish_json(body, targets, batch=f"after-{cursor}")
-        store_cursor(spark, cursor_table, job, bound)
-        pages += 1
-    return pages
+
+def _above_cursor(users: DataFrame, cursor: int) -> tuple[DataFrame, int | None]:
+    """The rows above the cursor, read once and kept for the run, and their largest id."""
+    ensure_checkpoint_dir(users.sparkSession)
+    new = users.where(F.col("id") > cursor).checkpoint(eager=True)
+    return new, new.agg(F.max("id")).first()[0]
+
+
+def _json_bodies(users: DataFrame) -> DataFrame:
+    body = reshape_users(users).select(F.to_json(F.struct("user_id", "full_name", "contact", "fetched_at")).alias("json"))
+    return body.checkpoint(eager=True)  # every target gets the same fetch time
 
 
 PUBLISHED_USER_SCHEMA = "user_id bigint, full_name string, contact struct<email:string>, fetched_at timestamp"
@@ -126,14 +117,11 @@ def read_published_users(spark: SparkSession, path: str) -> DataFrame:
             .select(F.from_json("value", PUBLISHED_USER_SCHEMA).alias("u")).select("u.*"))
 
 
-def republish_page(users: DataFrame, targets: dict[str, str], page_after: int, page_size: int) -> None:
-    """Sends the page of ids above ``page_after`` again, replacing its earlier
-    delivery (for a subscriber that lost it, or after a failure before the
-    cursor was stored)."""
-    page = keyset_page(users, "id", page_after, page_size)
-    body = reshape_users(page.drop("next_after")).select(
-        F.to_json(F.struct("user_id", "full_name", "contact", "fetched_at")).alias("json"))
-    publish_json(body, targets, batch=f"after-{page_after}")
+def republish_users(users: DataFrame, targets: dict[str, str], after: int, up_to: int) -> None:
+    """Sends the rows with ids above ``after``, up to ``up_to``, again, replacing the delivery
+    that began there (for a subscriber that lost it)."""
+    rows = users.where((F.col("id") > after) & (F.col("id") <= up_to))
+    publish_json(_json_bodies(rows), targets, batch=f"after-{after}")
 
 
 __all__ = ["copy_users_dedup", "copy_users_by_cursor", "publish_users_by_cursor", "users_json",

@@ -37,17 +37,16 @@ def users_copy_dedup(spark, data_dir):
     return spark.table(f"{db}.users")
 
 
-def users_keyset_copy(spark, data_dir, cursor: int = 0, page_size: int = 25):
+def users_keyset_copy(spark, data_dir, cursor: int = 0):
     db = run_database(spark, "users_keyset")
-    P.copy_users_by_cursor(users(spark, data_dir), f"{db}.users", f"{db}.cursors", start=cursor,
-                           page_size=page_size)
+    P.copy_users_by_cursor(users(spark, data_dir), f"{db}.users", f"{db}.cursors", start=cursor)
     return spark.table(f"{db}.users")
 
 
-def users_keyset_publish(spark, data_dir, cursor: int = 0, page_size: int = 10, subscribers=("queue_a",)):
+def users_keyset_publish(spark, data_dir, cursor: int = 0, subscribers=("queue_a",)):
     base = run_dir(spark, "users_publish")
     targets = {s: f"{base}/{s}" for s in subscribers}
     db = run_database(spark, "users_publish")
-    P.publish_users_by_cursor(users(spark, data_dir), targets, f"{db}.cursors", start=cursor,
-                              page_size=page_size)
+    if not P.publish_users_by_cursor(users(spark, data_dir), targets, f"{db}.cursors", start=cursor):
+        return spark.createDataFrame([], P.PUBLISHED_USER_SCHEMA)
     return P.read_published_users(spark, targets[subscribers[0]])

@@ -133,12 +133,12 @@ def test_keyset_copy_moves_cursor_after_writes_and_not_on_empty_runs(spark, sf00
 
     db = _db(spark)
     u = users(spark, sf001)
-    pages = P.copy_users_by_cursor(u, f"{db}.users", f"{db}.cur", page_size=4)
+    copied = P.copy_users_by_cursor(u, f"{db}.users", f"{db}.cur")
     ids = sorted(r["id"] for r in u.select("id").distinct().collect())
-    assert pages == -(-len(ids) // 4)
+    assert copied == len(ids)
     assert sorted(r["id"] for r in spark.table(f"{db}.users").collect()) == ids
     assert P.read_cursor(spark, f"{db}.cur", "users_keyset_copy") == ids[-1]
-    assert P.copy_users_by_cursor(u, f"{db}.users", f"{db}.cur", page_size=4) == 0
+    assert P.copy_users_by_cursor(u, f"{db}.users", f"{db}.cur") == 0
     assert P.read_cursor(spark, f"{db}.cur", "users_keyset_copy") == ids[-1]
 
 
@@ -149,22 +149,28 @@ def test_keyset_publish_delivers_every_row_to_every_target(spark, sf001, scratch
     u = users(spark, sf001)
     base = f"{scratch}/publish-{uuid.uuid4().hex[:6]}"
     targets = {"a": f"{base}/a", "b": f"{base}/b"}
-    P.publish_users_by_cursor(u, targets, f"{db}.cur", page_size=3)
+    P.publish_users_by_cursor(u, targets, f"{db}.cur")
     for path in targets.values():
         got = P.read_published_users(spark, path)
         assert got.count() == u.count()
         assert sorted(r[0] for r in got.select("user_id").collect()) == sorted(r[0] for r in u.select("id").collect())
 
 
-def test_redelivering_a_published_page_keeps_one_copy(spark, sf001, scratch):
+def test_publishing_nothing_returns_no_rows(spark, sf001):
+    from storepulse.queries.users import users_keyset_publish
+
+    assert users_keyset_publish(spark, sf001, cursor=2**40).count() == 0
+
+
+def test_redelivering_published_users_keeps_one_copy(spark, sf001, scratch):
     from storepulse.queries.common import users
 
     db = _db(spark)
     u = users(spark, sf001)
     base = f"{scratch}/republish-{uuid.uuid4().hex[:6]}"
     targets = {"a": f"{base}/a"}
-    P.publish_users_by_cursor(u, targets, f"{db}.cur", page_size=3)
-    P.republish_page(u, targets, 0, 3)
+    P.publish_users_by_cursor(u, targets, f"{db}.cur")
+    P.republish_users(u, targets, 0, P.read_cursor(spark, f"{db}.cur", "users_keyset_publish"))
     assert P.read_published_users(spark, targets["a"]).count() == u.count()
 
 

@@ -7,22 +7,25 @@ Order revenue counts each order once, at its latest version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 
-def daily_series(current_orders: DataFrame) -> DataFrame:
+def daily_series(current_orders: DataFrame, as_of: str | None = None) -> DataFrame:
     """Revenue and order count per shop and UTC day, with empty days filled with 0.
 
-    Days are generated per shop between its first and last order day, so the
-    calendar grows with days, not rows.
+    Each shop's days run from its first order to ``as_of`` (default: the last
+    day on which any shop has an order), so a shop that stops selling shows it.
     """
     daily = (current_orders.where(F.col("created_at").isNotNull() & F.col("shop_id").isNotNull())
              .groupBy("shop_id", F.to_date("created_at").alias("date"))
              .agg(F.coalesce(F.sum("total_price"), F.lit(0)).cast(DoubleType()).alias("revenue"),
                   F.count(F.lit(1)).alias("orders")))
-    span = daily.groupBy("shop_id").agg(F.min("date").alias("d0"), F.max("date").alias("d1"))
+    if as_of is None:
+        as_of = daily.agg(F.max("date")).first()[0]
+    daily = daily.where(F.col("date") <= F.lit(as_of).cast("date"))
+    span = daily.groupBy("shop_id").agg(F.min("date").alias("d0")).withColumn("d1", F.lit(as_of).cast("date"))
     calendar = span.select("shop_id", F.explode(F.sequence("d0", "d1")).alias("date"))
     return (calendar.join(daily, ["shop_id", "date"], "left")
             .select("shop_id", "date", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
@@ -66,6 +69,8 @@ def sales_anomalies(series: DataFrame, window_days: int = 28, threshold: float =
     deviations from the shop's trailing ``window_days`` (the day itself excluded).
 
     One row per shop and day with enough history, with z-scores and a flag.
+    After a history without any variation every other value is unusual; its
+    z-score is then infinite. ``kind`` follows the measure that is further out.
     """
     w = Window.partitionBy("shop_id").orderBy("date").rowsBetween(-window_days, -1)
     df = series.select(
@@ -73,13 +78,17 @@ def sales_anomalies(series: DataFrame, window_days: int = 28, threshold: float =
         F.avg("revenue").over(w).alias("rev_mean"), F.stddev_samp("revenue").over(w).alias("rev_sd"),
         F.avg("orders").over(w).alias("ord_mean"), F.stddev_samp("orders").over(w).alias("ord_sd"),
         F.count("revenue").over(w).alias("n_hist"))
-    z_rev = F.try_divide(F.col("revenue") - F.col("rev_mean"), F.col("rev_sd"))
-    z_ord = F.try_divide(F.col("orders") - F.col("ord_mean"), F.col("ord_sd"))
+    def z_score(value: str, mean: str, sd: str) -> Column:
+        off = F.col(value) - F.col(mean)
+        return F.when(F.col(sd) > 0, off / F.col(sd)).when(off != 0, F.signum(off) * F.lit(float("inf"))).otherwise(F.lit(0.0))
+
+    z_rev, z_ord = z_score("revenue", "rev_mean", "rev_sd"), z_score("orders", "ord_mean", "ord_sd")
     df = df.where(F.col("n_hist") >= min_history).select(
         "shop_id", "date", F.round("revenue", 2).alias("revenue"), "orders",
         F.round(z_rev, 3).alias("revenue_z"), F.round(z_ord, 3).alias("orders_z"))
-    flag = (F.abs(F.coalesce("revenue_z", F.lit(0.0))) > threshold) | (F.abs(F.coalesce("orders_z", F.lit(0.0))) > threshold)
-    kind = (F.when(flag & (F.coalesce("revenue_z", "orders_z") > 0), F.lit("spike"))
+    further = F.when(F.abs("revenue_z") >= F.abs("orders_z"), F.col("revenue_z")).otherwise(F.col("orders_z"))
+    flag = F.abs(further) > threshold
+    kind = (F.when(flag & (further > 0), F.lit("spike"))
             .when(flag, F.lit("drop")))
     return df.withColumn("is_anomaly", flag).withColumn("kind", kind)
 

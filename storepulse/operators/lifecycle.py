@@ -281,7 +281,7 @@ def subscription_happenings(t: StoreTables, branches=SUBSCRIPTION_BRANCHES,
             found.cast(TimestampType()).alias("h_found_at")))
     closed = dc.where((F.col("type") == FAILED_BILLING_COUNTER) & (F.col("state") == "closed"))
     if "dunning_entered" in branches:
-        found = F.col("updated_at") if dunning_entered_by_update else F.col("created_at")
+        found = F.coalesce("updated_at", "created_at") if dunning_entered_by_update else F.col("created_at")
         parts.append(closed.select(
             F.col("subscription_id").alias("h_subscription_id"), F.col("created_at").alias("h_time"),
             F.lit("dunning_entered").alias("h_type"), F.lit("dunning").alias("h_status"),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from storepulse.session import ensure_checkpoint_dir
 
 
+EDGES_A_FILE = 1_000_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and its ``component``, the smallest node it is connected with.
 
@@ -34,7 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where("a <> b").distinct())
-        edges = small.checkpoint()
+        # Edges never grow in number, so a few large files hold them, whatever the shuffle's partitions.
+        edges = small.coalesce(before[0] // EDGES_A_FILE + 1).checkpoint()
         after = _fingerprint(edges)
         if after == before:
             break

@@ -98,7 +98,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 class WordTokens(dict):
-    """The ids, as bytes, of text between spaces; emptied at a million entries to bound memory.
+    """The ids, as bytes, of text between spaces; emptied at a quarter million entries to bound memory.
 
     A byte-level vocabulary never merges across a single space that a visible
     character follows, so a text's ids are those of such parts, one after the
@@ -120,7 +120,7 @@ class WordTokens(dict):
         self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         self[part] = found = array("I", self.encoding.encode_ordinary(part)).tobytes()
         return found

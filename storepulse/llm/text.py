@@ -18,10 +18,10 @@ HALF = np.uint64(32)
 
 
 class WordHashes(dict):
-    """Hash of each word met so far; emptied at a million words to bound memory."""
+    """Hash of each word met so far; emptied at a quarter million words to bound memory."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         self[word] = found = xxhash.xxh64_intdigest(word)
         return found

@@ -23,17 +23,17 @@ from storepulse.streaming.common import (
 
 
 def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                          file_glob: str | None = None, ttl_seconds: int = 300, keep_state: str = "1 day") -> None:
+                          file_glob: str | None = None, ttl: str = "300 seconds", keep_state: str = "1 day") -> None:
     """Writes the stream without redeliveries to Parquet at ``output``.
 
-    A repeat of a routing key and payload published within ``ttl_seconds`` of
+    A repeat of a routing key and payload published within ``ttl`` of
     a kept one is dropped. What was kept is remembered until a message hasn't
     come again for ``keep_state``; messages may arrive in any order, and none
     is dropped for being late. Exactly once across restarts through the file
     sink's log.
     """
     stream = message_stream(spark, folder, file_glob).withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "1 minute")
-    ttl = pd.Timedelta(seconds=ttl_seconds)
+    within = pd.Timedelta(ttl)
     patience = int(pd.Timedelta(keep_state).total_seconds() * 1000)
 
     def first_copies(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,7 +44,7 @@ def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpo
         rows = pd.concat(frames).sort_values("published_at", kind="stable")
         new = []
         for at in rows["published_at"]:
-            new.append(all(abs(at - other) > ttl for other in kept))
+            new.append(all(abs(at - other) > within for other in kept))
             if new[-1]:
                 kept.append(at)
         state.update(([t.value // 1000 for t in kept],))

@@ -10,7 +10,6 @@ or take one. Slots and blocks are then joined by index.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -160,20 +159,14 @@ def mixed_documents(docs: DataFrame, text_column: str = "text", **options) -> Da
     it are used again, the further row's text holds those parts. Documents
     without words add nothing and are left out.
     """
-    @F.pandas_udf("array<string>")
-    def used(text: pd.Series, first: pd.Series, words: pd.Series, uses: pd.Series) -> pd.Series:
-        return pd.Series([_used_texts(*x) for x in zip(text, first, words, uses, strict=True)])
-
     mixed = mix_sources(docs, text_column=text_column, **options).where("taken > 0")
-    rows = mixed.select("row", F.explode(used(F.col("row")[text_column], "parts.first_word", "parts.words", "parts.uses")).alias("new"))
-    return rows.select(*[F.col("new").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])
-
-
-def _used_texts(text: str, first: np.ndarray, words: np.ndarray, uses: np.ndarray) -> list[str]:
-    """The text as often as all its parts are used, then the parts that are used once more."""
-    found = [text] * int(min(uses))
-    if len(found) < max(uses):
-        starts = [m.start() for m in re.finditer(WORD, text)] + [len(text)]
-        for turn in range(len(found), max(uses)):
-            found.append("".join(text[starts[f]:starts[f + n]] for f, n, u in zip(first, words, uses, strict=True) if u > turn))
-    return found
+    text, least = F.col("row")[text_column], F.array_min("parts.uses")
+    # A document's parts differ by one use at most, so a text is cut into words once or not at all.
+    words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    again = F.flatten(F.transform(F.filter("parts", lambda p: p["uses"] > least), lambda p: F.slice(
+        F.col("words"), (p["first_word"] + 1).cast("int"), p["words"].cast("int"))))
+    rest = F.when(F.array_max("parts.uses") > least, words)
+    rows = mixed.select("row", "parts", least.alias("least"), F.explode(F.array(rest)).alias("words")).select(
+        "row", F.explode(F.concat(F.array_repeat(F.lit(None).cast("string"), F.col("least")),
+                                  F.when(F.col("words").isNotNull(), F.array(F.array_join(again, ""))).otherwise(F.array().cast("array<string>")))).alias("part"))
+    return rows.select(*[F.coalesce("part", text).alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns])

@@ -4,7 +4,7 @@ A load derives events, deduplicates them by id, validates them, and stages
 the result (with a flag for ids already stored) as Parquet in the shared
 folder. Staging cuts the lineage: the rows returned and counted are exactly
 the rows written, even though the log changes underneath. Valid new rows are
-appended to the log; rejected rows go to the quarantine table.
+appended to the log; rejected rows go to the quarantine table, each id once.
 
 Every id is written at most once: the log is anti-joined on ``event_id``,
 reading only the tenant's partitions of the months being loaded (an id fixes
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import lifecycle as L
 from storepulse.session import run_dir
 from storepulse.sources.schemas import LOG_COLUMNS
-from storepulse.sources.sinks import append_event_log, append_sorted, create_event_log, create_rejected_log
+from storepulse.sources.sinks import append_event_log, append_sorted, create_event_log, create_rejected_log, stage
 from storepulse.sources.tables import StoreTables
 
 
@@ -48,32 +48,20 @@ def _month_of(ts: dt.datetime) -> int:
     return ts.year * 100 + ts.month
 
 
-def _stage_and_write(spark: SparkSession, events: DataFrame, tenant: str, log_table: str,
-                     rejected_table: str | None, min_time: dt.datetime | None,
-                     max_time: dt.datetime | None, label: str) -> LoadResult:
+def _load(spark: SparkSession, events: DataFrame, tenant: str, log_table: str,
+          rejected_table: str | None, label: str) -> LoadResult:
     create_event_log(spark, log_table)
     obs = Observation(f"{label}_derived_{uuid.uuid4().hex[:8]}")
     derived = events.observe(obs, F.count(F.lit(1)).alias("derived"))
-    conformed = L.conform_events(L.event_log_dedupe(derived))
-    stored = spark.table(log_table).where(F.col("tenant_id") == tenant)
-    if min_time is not None:
-        stored = stored.where(F.col("event_month") >= _month_of(min_time))
-    if max_time is not None:
-        stored = stored.where(F.col("event_month") <= _month_of(max_time))
-    # Join on (tenant, month, id): an id fixes its time and so its month, and
-    # the partition columns in the key let Spark prune the log's partitions.
-    stored = stored.select(F.col("tenant_id").alias("_s_tenant"), F.col("event_month").alias("_s_month"),
-                           F.col("event_id").alias("_s_id"), F.lit(True).alias("_stored"))
-    cond = ((F.col("event_id") == F.col("_s_id")) & (F.col("event_month") == F.col("_s_month"))
-            & (F.col("tenant_id") == F.col("_s_tenant")))
-    flagged = (conformed.join(stored, cond, "left")
-               .withColumn("is_new", F.col("_stored").isNull()).drop("_s_tenant", "_s_month", "_s_id", "_stored"))
-    path = run_dir(spark, label)
-    flagged.write.parquet(path)
-    staged = spark.read.parquet(path)
+    conformed = stage(L.conform_events(L.event_log_dedupe(derived)), f"{label}-derived")
     valid = F.col("rejected_reason").isNull()
+    months = [r[0] for r in conformed.where(valid).select("event_month").distinct().collect()]
+    # An id fixes its time and so its month: other partitions of the log can't hold it.
+    stored = (spark.table(log_table).where((F.col("tenant_id") == tenant) & F.col("event_month").isin(months))
+              .select("event_id", F.lit(True).alias("_stored")))
+    staged = stage(conformed.join(stored, "event_id", "left").withColumn("is_new", F.col("_stored").isNull()), label)
     written = staged.where(valid & F.col("is_new")).select(*LOG_COLUMNS)
-    rejected = staged.where(~valid).drop("is_new")
+    rejected = staged.where(~valid).select(*LOG_COLUMNS, "rejected_reason")
     c = staged.agg(F.count(F.lit(1)).alias("kept"),
                    F.count(F.when(~valid, 1)).alias("rejected"),
                    F.count(F.when(valid & F.col("is_new"), 1)).alias("written")).first()
@@ -82,7 +70,9 @@ def _stage_and_write(spark: SparkSession, events: DataFrame, tenant: str, log_ta
     if rejected_table:
         create_rejected_log(spark, rejected_table)
         if c["rejected"]:
-            append_sorted(rejected, rejected_table, ["tenant_id", "event_id"], ["tenant_id", "event_id"])
+            known = spark.table(rejected_table).where(F.col("tenant_id") == tenant).select("event_id")
+            append_sorted(rejected.join(known, "event_id", "left_anti"), rejected_table,
+                          ["tenant_id", "event_id"], ["tenant_id", "event_id"])
     derived_n = obs.get.get("derived", 0)
     counts = {"derived": derived_n, "duplicates": derived_n - c["kept"], "rejected": c["rejected"],
               "written": c["written"], "already_stored": c["kept"] - c["rejected"] - c["written"]}
@@ -107,8 +97,7 @@ def backfill_event_log(t: StoreTables, tenant: str, log_table: str, start=None,
         if end is not None:
             cond = cond & (F.col("event_time") < F.lit(end))
         ev = ev.where(cond & F.col("event_time").isNotNull())
-    last = end - dt.timedelta(microseconds=1) if end is not None else None
-    return _stage_and_write(spark, ev, tenant, log_table, rejected_table, start, last, "backfill")
+    return _load(spark, ev, tenant, log_table, rejected_table, "backfill")
 
 
 def order_events_backfill(t: StoreTables, tenant: str, log_table: str, start=None, end=None,
@@ -178,12 +167,7 @@ def sync_event_log(t: StoreTables, tenant: str, log_table: str, profile: str = "
     from functools import reduce
 
     ev = reduce(DataFrame.unionByName, parts)
-    lows = [v for k, v in since.items()]
-    min_time = None if any(v is None for v in lows) else min(lows)
-    # dunning_entered rows may be older than their branch mark: do not prune by month then.
-    if marks.get("dunning_entered") is not None:
-        min_time = None
-    return _stage_and_write(spark, ev, tenant, log_table, rejected_table, min_time, None, "sync")
+    return _load(spark, ev, tenant, log_table, rejected_table, "sync")
 
 
 def order_events_sync(t: StoreTables, tenant: str, log_table: str,
@@ -194,7 +178,7 @@ def order_events_sync(t: StoreTables, tenant: str, log_table: str,
     spark = t.spark
     since = _since(stored_marks(spark, log_table, tenant), "order_created", lookback)
     ev = L.order_created_subtotal_events(t, tenant, "basic").where(_time_filter(F.col("event_time"), since))
-    return _stage_and_write(spark, ev, tenant, log_table, rejected_table, since, None, "order_sync")
+    return _load(spark, ev, tenant, log_table, rejected_table, "order_sync")
 
 
 def apply_retention(spark: SparkSession, log_table: str, as_of, days: int = 365) -> DataFrame:

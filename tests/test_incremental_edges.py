@@ -75,3 +75,15 @@ def test_redelivery_within_ttl_is_dropped_and_after_it_kept(spark, scratch):
     ones = [p for p in got if p[0] == '{"id":"1"}']
     # the copy 100 s later is inside the TTL and dropped; the one 3 h later is kept
     assert len(ones) == 2 and len([p for p in got if p[0] == '{"id":"2"}']) == 1
+
+
+def test_a_rejected_event_is_quarantined_once(spark):
+    log = _db(spark)
+    bad = _orders("2025-03-01 10:00:00", "2025-03-02 10:00:00")
+    bad[0]["total_price"] = money(-5)
+    t = tables(spark, shop_orders=bad)
+    for loaded in (1, 0, 0):
+        run = J.backfill_event_log(t, "t", log, rejected_table=log + "_rejected")
+        assert run.counts["written"] == loaded and run.counts["rejected"] == 1
+    assert spark.table(log + "_rejected").count() == 1
+    assert spark.table(log).count() == 1

@@ -103,6 +103,21 @@ SEGMENT_RULES = (
 )
 
 
+def customer_lifetime_value(log: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Each customer's revenue before ``as_of``, by currency and revenue type.
+
+    Only ``order_created`` events count, as other events repeat an order's
+    price. Currencies that differ in case are one; amounts in different
+    currencies are never added. An order's price can include one-off lines that
+    are also logged as add-ons, so the types must not be summed either.
+    """
+    orders = log.where((F.col("event_type") == "order_created") & (F.col("event_time") < F.lit(as_of).cast("timestamp"))
+                       & (F.col("customer_id") != ""))
+    return (orders.groupBy("customer_id", F.upper("currency").alias("currency"), "revenue_type")
+            .agg(F.sum("price_cents").alias("revenue_cents"), F.count("*").alias("event_count"),
+                 F.min("event_time").alias("first_at"), F.max("event_time").alias("last_at")))
+
+
 def customer_segments(customers: DataFrame, orders: DataFrame, subscriptions: DataFrame,
                       as_of: str = "2025-12-31") -> DataFrame:
     """One row per customer with purchase and subscription measures and a segment.

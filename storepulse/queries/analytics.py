@@ -6,6 +6,7 @@ from storepulse.operators import analytics as A
 from storepulse.operators.messages import current_orders, flatten_orders
 from storepulse.queries import DEFAULT_AS_OF
 from storepulse.queries.common import parsed_messages, store
+from storepulse.queries.lifecycle import backfill
 from storepulse.sources.schemas import ORDER_PAYLOAD
 
 
@@ -24,3 +25,8 @@ def sales_anomalies(spark, data_dir, threshold: float = 3.0):
 def customer_segments(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = store(spark, data_dir)
     return A.customer_segments(t.customers, t.orders, t.subscriptions, as_of)
+
+
+def customer_lifetime_value(spark, data_dir, as_of="2026-01-01"):
+    """Revenue to date of each customer of the default tenant, from its event log of all time."""
+    return A.customer_lifetime_value(backfill(spark, data_dir, start=None, end=None).written, as_of)

@@ -1,4 +1,6 @@
-"""Independent SQL statement (DuckDB dialect) of the customer segments."""
+"""Independent SQL statements (DuckDB dialect) of the customer queries."""
+
+from storepulse.queries.lifecycle_sql import EVENT_LOG_ALL_TIME_SQL
 
 CUSTOMER_SEGMENTS_SQL = """
 WITH o AS (
@@ -24,3 +26,11 @@ SELECT customer_id, signed_up_at, order_count, total_spent, last_order_at,
        WHEN order_count = 1 THEN 'one_time_buyer' ELSE 'prospect' END AS segment
 FROM j
 """
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT customer_id, upper(currency) AS currency, revenue_type, CAST(SUM(price_cents) AS BIGINT) AS revenue_cents,
+  COUNT(*) AS event_count, MIN(event_time) AS first_at, MAX(event_time) AS last_at
+FROM ({EVENT_LOG_ALL_TIME_SQL}) AS log
+WHERE event_type = 'order_created' AND customer_id <> '' AND event_time < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+GROUP BY 1, 2, 3
+"""

@@ -143,6 +143,17 @@ def event_log_retention(spark, data_dir, tenant=DEFAULT_TENANT, profile="net",
     return J.apply_retention(spark, log, as_of, days).select(*LOG_COLUMNS)
 
 
+def event_log_by_period(spark, data_dir, tenant=DEFAULT_TENANT, start=DEFAULT_START, end=DEFAULT_END):
+    """One tenant's rows of a period, read from a stored log of two tenants' events of all time.
+
+    Only the tenant's months that the period touches are read.
+    """
+    log, rejected = _fresh_log(spark, "period")
+    for stored in (DEFAULT_TENANT, "tenant-b"):
+        J.backfill_event_log(store(spark, data_dir), stored, log, rejected_table=rejected)
+    return J.read_log_period(spark, log, tenant, start, end)
+
+
 def event_timeline(spark, data_dir, tenant=DEFAULT_TENANT, profile="net", start=DEFAULT_START, end=DEFAULT_END):
     return _timeline(event_log_backfill(spark, data_dir, tenant, profile, start, end))
 

@@ -352,6 +352,9 @@ EVENT_LOG_BACKFILL_SQL = f"""
 SELECT * EXCLUDE (rejected_reason) FROM ({_conform_sql(EVENT_LOG_DEDUPE_SQL)}) AS c WHERE rejected_reason IS NULL
 """
 
+#: Reading a period of the stored log gives what loading just that period gives.
+EVENT_LOG_BY_PERIOD_SQL = EVENT_LOG_BACKFILL_SQL
+
 HIGH_WATER_MARKS_SQL = f"""
 SELECT tenant_id, CASE WHEN revenue_type = 'addon' THEN 'addon'
                        WHEN event_type IN ('sub_resumed', 'sub_reactivated') THEN 'resumed_reactivated'
@@ -400,8 +403,9 @@ _SEPTEMBER = ("WHERE event_time >= TIMESTAMPTZ '2025-09-01 00:00:00+00' "
 ORDER_EVENTS_BACKFILL_SQL = _accepted_sql(f"SELECT * FROM ({_order_subtotal_sql('basic')}) AS b {_SEPTEMBER}")
 ORDER_EVENTS_SYNC_SQL = _accepted_sql(_order_subtotal_sql("basic"))
 EVENT_LOG_SYNC_SQL = _accepted_sql(EVENT_LOG_UNION_SUBTOTAL_SQL)
+EVENT_LOG_ALL_TIME_SQL = _accepted_sql(EVENT_LOG_UNION_SQL)
 EVENT_LOG_RETENTION_SQL = f"""
-SELECT * FROM ({_accepted_sql(EVENT_LOG_UNION_SQL)}) AS a
+SELECT * FROM ({EVENT_LOG_ALL_TIME_SQL}) AS a
 WHERE event_time + INTERVAL 365 DAY > TIMESTAMPTZ '2025-12-31 00:00:00+00'
 """
 

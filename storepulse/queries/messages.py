@@ -230,6 +230,12 @@ def run_ingestion(spark, data_dir) -> str:
     return db
 
 
+def stored_revenue_by_shop(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 30):
+    """Recent daily revenue per shop from the ingested orders table, reading only the months it needs."""
+    db = run_ingestion(spark, data_dir)
+    return R.revenue_by_shop(spark.table(f"{db}.orders"), as_of, days)
+
+
 def message_ingestion(spark, data_dir):
     from storepulse.streaming.ingestion import ingested_destinations
 

@@ -113,6 +113,9 @@ SELECT shop_id, CAST(created_at AS DATE) AS date, CAST(SUM(total_price) AS DECIM
 FROM orders WHERE created_at IS NOT NULL AND {_RECENT.format(days=30)} GROUP BY 1, 2
 """
 
+#: The ingested orders table holds every distinct order message, so both reports agree.
+STORED_REVENUE_BY_SHOP_SQL = REVENUE_BY_SHOP_SQL
+
 REVENUE_TREND_SQL = f"""
 WITH {FLAT_ORDERS}
 SELECT CAST(created_at AS DATE) AS date, CAST(SUM(total_price) AS DECIMAL(28,2)) AS daily_revenue

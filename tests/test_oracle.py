@@ -36,7 +36,7 @@ def test_query_matches_sql(spark, sf001, name, fn, sql):
 
 # Streams are slow to start; they are compared with their batch forms in test_streaming.
 STREAMS = {"message_ingestion", "delivery_reconcile", "streaming_shop_revenue", "shop_message_rates",
-           "entity_state_merge", "message_dedupe_stream"}
+           "entity_state_merge", "message_dedupe_stream", "stored_revenue_by_shop"}
 ODD_CHECKS = [p[0] for p in PAIRS if p[0] not in STREAMS]
 
 

@@ -2,8 +2,11 @@
 
 Each micro-batch is parsed with the declared payload schema, redeliveries are
 dropped with watermark-bounded state, and every route's rows are written to
-its table under partitions (month, batch_id). A replayed batch overwrites its
-own partitions, so a restart after a failure neither loses nor repeats rows.
+its table under partitions (month, stream_id, batch_id). A replayed batch
+overwrites its own partitions, so a restart after a failure neither loses nor
+repeats rows. A stream with a new checkpoint counts its batches from 0 again:
+its id keeps them apart, and messages that an earlier stream has stored are
+left out.
 """
 
 from __future__ import annotations
@@ -15,10 +18,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, parse_messages, route_messages, with_digest
-from storepulse.sources.sinks import overwrite_partitions
+from storepulse.sources.sinks import overwrite_partitions, stage
 from storepulse.streaming.common import drop_redeliveries, ensure_table, message_stream, run_available
 
-ENTITY_PARTITIONS = ["month", "batch_id"]
+ENTITY_PARTITIONS = ["month", "stream_id", "batch_id"]
+
+
+def _without_stored(rows: DataFrame, table: str, time_column: str, stream_id: str) -> DataFrame:
+    """The rows whose message no other stream has stored; reads only the rows' months of the table."""
+    others = rows.sparkSession.table(table).where(F.col("stream_id") != stream_id)
+    if others.isEmpty():
+        return rows
+    months = [r[0] for r in rows.select("month").distinct().collect()]
+    keys = ["routing_key", time_column, "payload_digest"]
+    known = others.where(F.coalesce("month", F.lit(0)).isin([m or 0 for m in months])).select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return rows.join(known, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_anti")
 
 
 def _month_col(df: DataFrame, name: str) -> DataFrame:
@@ -30,10 +44,11 @@ def _month_col(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=DEFAULT_ROUTES,
-                       dedupe: bool = True) -> dict:
+                       dedupe: bool = True, stream_id: str = "batch") -> dict:
     """Writes one batch of parsed messages to the route tables; returns row counts.
 
-    ``dedupe=False`` when the batch is already free of redeliveries.
+    ``dedupe=False`` when the batch is already free of redeliveries. Writing a
+    batch of the same stream and number again replaces it.
     """
     spark = parsed.sparkSession
     parsed = parsed.persist()
@@ -46,9 +61,12 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
 
         def write(name: str, rows: DataFrame) -> tuple[str, int]:
             out = (_month_col(rows, name).withColumn("ingested_at", F.current_timestamp())
-                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
+                   .withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id).cast("long")))
             table = f"{database}.{name}"
             ensure_table(out, table, ENTITY_PARTITIONS)
+            new = _without_stored(out, table, "event_timestamp" if name == UNROUTED else "published_at", stream_id)
+            # The rows kept are written before the table's partitions are replaced, as they were found by reading it.
+            out = new if new is out else stage(new, f"ingest-{name}")
             obs = Observation(f"{name}_{batch_id}_{uuid.uuid4().hex[:8]}")
             overwrite_partitions(out.observe(obs, F.count(F.lit(1)).alias("rows")), table)
             return name, obs.get.get("rows", 0)
@@ -79,7 +97,9 @@ def ingest_messages(spark: SparkSession, folder: str, database: str, checkpoint:
     batch_counts: list[dict] = []
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        counts = write_routed_batch(df, batch_id, database, routes, dedupe=False)
+        # Spark names the stream by an id that its checkpoint keeps.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        counts = write_routed_batch(df, batch_id, database, routes, dedupe=False, stream_id=stream_id)
         batch_counts.append({"batch_id": batch_id, **counts})
 
     writer = parsed.writeStream.foreachBatch(on_batch)

@@ -150,3 +150,17 @@ def test_messages_published_earlier_but_arriving_later_are_kept(spark, scratch):
     assert spark.table(f"{db}.orders").count() == 3
     assert spark.table(f"{db}.revenue").count() == 3
     assert spark.table(f"{db}.rates").count() == 3
+
+
+def test_a_new_checkpoint_on_stored_tables_neither_loses_nor_repeats_messages(spark, scratch):
+    payload = '{"type":"%s","id":"%d","shop_id":"s1","created_at":"2025-01-05 10:00:00"}'
+    folder, db = f"{scratch}/again-{uuid.uuid4().hex[:6]}", f"again_{uuid.uuid4().hex[:6]}"
+    checkpoints = [_ckpt(scratch, f"again{i}") for i in range(2)]
+    for run, checkpoint in enumerate([checkpoints[0], checkpoints[1], checkpoints[0]]):
+        rows = [(f"s1.{kind}", payload % (kind, run), "2025-01-05 12:00:00") for kind in ("order_created", "refund_created")]
+        messages = spark.createDataFrame(rows, "routing_key string, payload string, t string")
+        messages.select("routing_key", "payload", F.col("t").cast("timestamp").alias("published_at")).coalesce(1).write.mode("append").parquet(folder)
+        I.ingest_messages(spark, folder, db, checkpoint)
+        assert sorted(r[0] for r in spark.table(f"{db}.orders").select("order_id").collect()) == [str(i) for i in range(run + 1)]
+        assert spark.table(f"{db}.unrouted_events").count() == run + 1
+    assert spark.table(f"{db}.orders").select("stream_id").distinct().count() == 2

@@ -474,7 +474,8 @@ def event_log_dedupe(events: DataFrame) -> DataFrame:
     """One row per event id: the highest price, then the smallest other columns.
 
     NULLs sort last throughout. The choice is a ``min`` over a sort struct, a
-    partial aggregate, so repeated ids are combined before the shuffle.
+    partial aggregate, so repeated ids are combined before the shuffle. The
+    chosen row is read back from the struct, which holds each column once.
     """
     keys = [F.col("price_cents").isNull().alias("_k_price_null"),
             (-F.col("price_cents")).alias("_k_price")]
@@ -482,11 +483,11 @@ def event_log_dedupe(events: DataFrame) -> DataFrame:
         if c in ("event_id", "price_cents"):
             continue
         keys += [F.col(c).isNull().alias(f"_k_{c}_null"), F.col(c).alias(f"_k_{c}")]
-    row = F.struct(*[F.col(c) for c in EVENT_COLUMNS if c != "event_id"]).alias("_row")
     chosen = (events.where(F.col("event_id").isNotNull())
-              .groupBy("event_id").agg(F.min(F.struct(*keys, row)).alias("_m")))
-    return chosen.select(*[F.col("event_id") if c == "event_id" else F.col(f"_m._row.{c}").alias(c)
-                           for c in EVENT_COLUMNS])
+              .groupBy("event_id").agg(F.min(F.struct(*keys)).alias("_m")))
+    found = {c: F.col(f"_m._k_{c}") for c in EVENT_COLUMNS if c not in ("event_id", "price_cents")}
+    found |= {"event_id": F.col("event_id"), "price_cents": -F.col("_m._k_price")}
+    return chosen.select(*[found[c].alias(c) for c in EVENT_COLUMNS])
 
 
 def _rejection(c: dict[str, Column]) -> Column:

@@ -13,8 +13,8 @@ multi-kilobyte payloads.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,16 +80,20 @@ def destination(msg_type: Column) -> Column:
 _DEDUP_KEYS = ["routing_key", "published_at", "payload_digest"]
 
 
-def _distinct(df: DataFrame, keep_keys: bool, dedupe: bool = True) -> DataFrame:
+def _distinct(df: DataFrame, keep_keys: bool, dedupe: bool, columns: Sequence[str]) -> DataFrame:
     # Redeliveries are identical rows, so their flattened rows (which carry the
     # routing key, publish time and payload digest) are identical too: a plain
-    # distinct removes them, as an aggregate on keys alone with no buffers.
+    # distinct removes them, as an aggregate on keys alone with no buffers. With
+    # ``columns`` given, only those and the three keys of a message are shuffled.
+    if columns:
+        df = df.select(*dict.fromkeys([*columns, *_DEDUP_KEYS]))
     if dedupe:
         df = df.distinct()
     return df if keep_keys else df.drop("routing_key", "payload_digest")
 
 
-def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
+def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
+                     columns: Sequence[str] = ()) -> DataFrame:
     """Product rows: variant count, price bounds, first variant's currency, joined tags."""
     m = F.col("msg")
     variants = m["variants"]
@@ -105,10 +109,11 @@ def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool =
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys, dedupe)
+    return _distinct(df, keep_keys, dedupe, columns)
 
 
-def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
+def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
+                   columns: Sequence[str] = ()) -> DataFrame:
     """Order rows: numeric totals, customer id and the number of lines."""
     m = F.col("msg")
     lines = m["line_items"]
@@ -125,10 +130,11 @@ def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = Tr
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys, dedupe)
+    return _distinct(df, keep_keys, dedupe, columns)
 
 
-def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True) -> DataFrame:
+def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
+                          columns: Sequence[str] = ()) -> DataFrame:
     """Subscription rows: interval, price and currency lifted from nested fields."""
     m = F.col("msg")
     df = parsed.where(F.col("parse_ok") & m["type"].isin(*SUBSCRIPTION_TYPES)).select(
@@ -143,7 +149,7 @@ def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bo
         parse_iso_utc(m["created_at"]).alias("created_at"),
         parse_iso_utc(m["updated_at"]).alias("updated_at"),
         "published_at", "routing_key", "payload_digest")
-    return _distinct(df, keep_keys, dedupe)
+    return _distinct(df, keep_keys, dedupe, columns)
 
 
 def unrouted_events(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:

@@ -20,16 +20,20 @@ from storepulse.sources.schemas import ORDER_PAYLOAD, PRODUCT_PAYLOAD, SUBSCRIPT
 from storepulse.session import prepare, run_database, run_dir
 
 
-def _orders(spark, data_dir):
-    return M.flatten_orders(parsed_messages(spark, data_dir, ORDER_PAYLOAD))
+#: What the revenue reports read of an order.
+SALES = ["shop_id", "created_at", "total_price"]
 
 
-def _products(spark, data_dir):
-    return M.flatten_products(parsed_messages(spark, data_dir, PRODUCT_PAYLOAD))
+def _orders(spark, data_dir, *columns):
+    return M.flatten_orders(parsed_messages(spark, data_dir, ORDER_PAYLOAD), columns=columns)
 
 
-def _subscriptions(spark, data_dir):
-    return M.flatten_subscriptions(parsed_messages(spark, data_dir, SUBSCRIPTION_PAYLOAD))
+def _products(spark, data_dir, *columns):
+    return M.flatten_products(parsed_messages(spark, data_dir, PRODUCT_PAYLOAD), columns=columns)
+
+
+def _subscriptions(spark, data_dir, *columns):
+    return M.flatten_subscriptions(parsed_messages(spark, data_dir, SUBSCRIPTION_PAYLOAD), columns=columns)
 
 
 def _shop(spark, data_dir, shop):
@@ -97,28 +101,28 @@ def current_subscriptions(spark, data_dir):
 # ------------------------------------------------------------------------ reports
 
 def daily_revenue(spark, data_dir, shop: str | None = None, n: int = 30):
-    return R.daily_revenue(_orders(spark, data_dir), _shop(spark, data_dir, shop), n)
+    return R.daily_revenue(_orders(spark, data_dir, *SALES), _shop(spark, data_dir, shop), n)
 
 
 def revenue_by_shop(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 30):
-    return R.revenue_by_shop(_orders(spark, data_dir), as_of, days)
+    return R.revenue_by_shop(_orders(spark, data_dir, *SALES), as_of, days)
 
 
 def revenue_trend(spark, data_dir, shop: str | None = None, as_of=DEFAULT_AS_OF, days: int = 30):
-    return R.revenue_trend(_orders(spark, data_dir), _shop(spark, data_dir, shop), as_of, days)
+    return R.revenue_trend(_orders(spark, data_dir, *SALES), _shop(spark, data_dir, shop), as_of, days)
 
 
 def top_shops(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 30):
-    return R.top_shops(_orders(spark, data_dir), as_of, days)
+    return R.top_shops(_orders(spark, data_dir, *SALES), as_of, days)
 
 
 def monthly_growth(spark, data_dir, as_of=DEFAULT_AS_OF):
-    return R.monthly_growth(_orders(spark, data_dir), as_of)
+    return R.monthly_growth(_orders(spark, data_dir, *SALES), as_of)
 
 
 def bi_export(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 90):
     """Writes the export table into a new database and returns its rows."""
-    rows = R.bi_export(_orders(spark, data_dir), as_of, days)
+    rows = R.bi_export(_orders(spark, data_dir, *SALES, "total_discounts", "item_count"), as_of, days)
     db = run_database(spark, "bi_export")
     rows.write.format("parquet").saveAsTable(f"{db}.bi_export")
     return spark.table(f"{db}.bi_export").select("shop_id", "date", "order_count", "total_revenue",
@@ -126,27 +130,27 @@ def bi_export(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 90):
 
 
 def product_popularity(spark, data_dir, shop: str | None = None):
-    return R.product_popularity(_products(spark, data_dir), _shop(spark, data_dir, shop))
+    return R.product_popularity(_products(spark, data_dir, "shop_id", "product_type", "product_id"), _shop(spark, data_dir, shop))
 
 
 def product_counts(spark, data_dir):
-    return R.product_counts(_products(spark, data_dir))
+    return R.product_counts(_products(spark, data_dir, "shop_id", "product_type"))
 
 
 def category_performance(spark, data_dir):
-    return R.category_performance(_products(spark, data_dir))
+    return R.category_performance(_products(spark, data_dir, "shop_id", "product_type", "min_price", "max_price"))
 
 
 def subscription_status(spark, data_dir, shop: str | None = None):
-    return R.subscription_status(_subscriptions(spark, data_dir), _shop(spark, data_dir, shop))
+    return R.subscription_status(_subscriptions(spark, data_dir, "shop_id", "status", "price", "quantity"), _shop(spark, data_dir, shop))
 
 
 def subscription_metrics(spark, data_dir):
-    return R.subscription_metrics(_subscriptions(spark, data_dir))
+    return R.subscription_metrics(_subscriptions(spark, data_dir, "shop_id", "status", "price", "quantity"))
 
 
 def weekly_subscriptions(spark, data_dir, shop: str | None = None):
-    return R.weekly_subscriptions(_subscriptions(spark, data_dir), _shop(spark, data_dir, shop))
+    return R.weekly_subscriptions(_subscriptions(spark, data_dir, "shop_id", "type", "created_at"), _shop(spark, data_dir, shop))
 
 
 def latest_products(spark, data_dir, shop: str | None = None, n: int = 10):
@@ -165,15 +169,15 @@ def latest_subscriptions(spark, data_dir, shop: str | None = None, n: int = 10):
 
 
 def approx_product_popularity(spark, data_dir):
-    return R.approx_product_popularity(_products(spark, data_dir))
+    return R.approx_product_popularity(_products(spark, data_dir, "shop_id", "product_type", "product_id"))
 
 
 def approx_distinct_customers(spark, data_dir):
-    return R.approx_distinct_customers(_orders(spark, data_dir))
+    return R.approx_distinct_customers(_orders(spark, data_dir, "shop_id", "created_at", "customer_id"))
 
 
 def order_value_quantiles(spark, data_dir):
-    return R.order_value_quantiles(_orders(spark, data_dir))
+    return R.order_value_quantiles(_orders(spark, data_dir, "shop_id", "total_price"))
 
 
 def _rollup(spark, data_dir, label, rows, compute, columns):
@@ -182,18 +186,18 @@ def _rollup(spark, data_dir, label, rows, compute, columns):
 
 
 def product_daily_stats(spark, data_dir):
-    return _rollup(spark, data_dir, "product_daily_stats", _products(spark, data_dir), R.product_daily_stats,
+    return _rollup(spark, data_dir, "product_daily_stats", _products(spark, data_dir, "shop_id", "created_at", "min_price", "max_price"), R.product_daily_stats,
                    ["shop_id", "date", "product_count", "avg_min_price", "avg_max_price"])
 
 
 def order_daily_stats(spark, data_dir):
-    return _rollup(spark, data_dir, "order_daily_stats", _orders(spark, data_dir), R.order_daily_stats,
+    return _rollup(spark, data_dir, "order_daily_stats", _orders(spark, data_dir, *SALES, "total_discounts", "item_count"), R.order_daily_stats,
                    ["shop_id", "date", "order_count", "total_revenue", "avg_order_value", "total_discounts",
                     "items_sold"])
 
 
 def subscription_daily_stats(spark, data_dir):
-    return _rollup(spark, data_dir, "subscription_daily_stats", _subscriptions(spark, data_dir),
+    return _rollup(spark, data_dir, "subscription_daily_stats", _subscriptions(spark, data_dir, "shop_id", "created_at", "type", "price", "quantity"),
                    R.subscription_daily_stats,
                    ["shop_id", "date", "subscription_count", "new_subscriptions", "recurring_revenue"])
 

@@ -51,3 +51,21 @@ def test_reports_on_stored_entity_tables_prune_months(spark, sf001, scratch):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(month" in plan and "(month#" in plan
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, R.revenue_by_shop(orders, "2025-12-31", 30).collect()))
+
+
+def test_reports_shuffle_only_the_columns_they_use(spark, sf001):
+    from storepulse.queries.messages import top_shops
+
+    plan = top_shops(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    distinct = [line for line in plan.splitlines() if "Aggregate" in line and "payload_digest" in line]
+    assert distinct and all("total_price" in line and "email" not in line and "order_number" not in line for line in distinct)
+
+
+def test_deduplication_of_events_carries_each_column_once(spark, sf001):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "500")
+    try:
+        plan = L.event_log_dedupe(L.customer_created_events(StoreTables(spark, sf001), "t"))._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    (aggregate,) = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert aggregate.count("_k_plan_id,") == 1 and "_row" not in aggregate

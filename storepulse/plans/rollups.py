@@ -43,6 +43,9 @@ def refresh_rollup(spark: SparkSession, table: str, rows: DataFrame,
         if not months:
             return spark.table(table) if spark.catalog.tableExists(table) else compute(rows.limit(0))
         src = rows.where(_month(time_col).isin(months))
+        if "month" in rows.columns and time_col == "created_at":
+            # Stored entity tables are partitioned by this month: others aren't read.
+            src = src.where(F.col("month").isin(months))
     out = compute(src).withColumn("month", F.date_format(F.col("date").cast(DateType()), "yyyyMM").cast("int"))
     ensure_table(out, table, ["month"])
     path = run_dir(spark, "rollup")

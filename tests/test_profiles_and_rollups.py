@@ -39,3 +39,19 @@ def test_rollup_refresh_equals_full_recomputation(spark, sf001, kind):
     refreshed = refresh_rollup(spark, table, rows, compute, new_rows=rows.where(~cut))
     full = compute(rows)
     assert spark_rows(refreshed.select(*full.columns)) == spark_rows(full)
+
+
+def test_refresh_from_a_stored_table_reads_only_the_touched_months(spark, scratch):
+    name = f"months_{uuid.uuid4().hex[:6]}"
+    rows = spark.sql("""SELECT 's' AS shop_id, make_timestamp(2025, m, 5, 0, 0, 0) AS created_at, CAST(m AS DECIMAL(18,2)) AS total_price,
+                        CAST(0 AS DECIMAL(18,2)) AS total_discounts, 1 AS item_count, 202500 + m AS month FROM VALUES (1), (2), (3) AS t(m)""")
+    rows.write.partitionBy("month").parquet(f"{scratch}/{name}")
+    stored, plans = spark.read.parquet(f"{scratch}/{name}"), []
+
+    def compute(source):
+        plans.append(source._jdf.queryExecution().executedPlan().toString())
+        return R.order_daily_stats(source)
+
+    got = refresh_rollup(spark, name, stored, compute, new_rows=stored.where("month = 202502"))
+    assert [r["total_revenue"] for r in got.collect()] == [2]
+    assert "PartitionFilters: [(month" in plans[0] or "PartitionFilters: [isnotnull(month" in plans[0]

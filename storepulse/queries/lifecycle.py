@@ -64,6 +64,10 @@ def addon_line_item_events(spark, data_dir, tenant=DEFAULT_TENANT):
     return L.addon_line_item_events(store(spark, data_dir), tenant)
 
 
+def addon_subscription_line_events(spark, data_dir, tenant=DEFAULT_TENANT):
+    return L.addon_subscription_line_events(store(spark, data_dir), tenant)
+
+
 def customer_created_events(spark, data_dir, tenant=DEFAULT_TENANT):
     return L.customer_created_events(store(spark, data_dir), tenant)
 

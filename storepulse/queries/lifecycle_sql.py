@@ -192,6 +192,22 @@ LEFT JOIN pol ON pol.pol_sub = s.id
 WHERE {_ONE_OFF.replace('properties', 'li.properties').replace('deleted_at', 'li.deleted_at')}
 """
 
+ADDON_SUBSCRIPTION_LINE_EVENTS_SQL = f"""
+WITH {_POLICIES}
+SELECT '{TENANT}' AS tenant_id,
+  md5(concat_ws('::', '{TENANT}', {_ts_text('sl.created_at')}, 'order_created', 'addon', CAST(s.id AS VARCHAR))) AS event_id,
+  sl.created_at AS event_time, 'order_created' AS event_type, 'active' AS status_after,
+  CAST(s.id AS VARCHAR) AS subscription_id, s.customer_id, 'addon' AS revenue_type,
+  {_cents('sl.price')} AS price_cents, CAST(0 AS BIGINT) AS shipping_cents, CAST(0 AS BIGINT) AS tax_cents,
+  CAST(CASE WHEN pol.pol_sub IS NULL THEN 30 ELSE pol.pol_interval END AS INTEGER) AS interval_days,
+  pol.plan_name AS plan_id, NULL::VARCHAR AS region, s.source AS channel, s.currency_code AS currency,
+  NULL::VARCHAR AS cancellation_reason, NULL::VARCHAR AS pause_reason
+FROM subscription_lines sl
+JOIN subscriptions s ON s.id = sl.subscription_id
+LEFT JOIN pol ON pol.pol_sub = s.id
+WHERE sl.deleted_at IS NULL AND sl.one_off
+"""
+
 _CUSTOMER_COLUMNS = """CAST(0 AS BIGINT) AS price_cents, CAST(0 AS BIGINT) AS shipping_cents,
   CAST(0 AS BIGINT) AS tax_cents, CAST(0 AS INTEGER) AS interval_days, NULL::VARCHAR AS plan_id,
   NULL::VARCHAR AS region, NULL::VARCHAR AS channel, NULL::VARCHAR AS currency"""

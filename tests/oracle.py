@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["shop_customers", "shop_orders", "shipments", "line_items", "subscription_orders", "subscriptions",
+TABLES = ["shop_customers", "shop_orders", "shipments", "line_items", "subscription_lines", "subscription_orders", "subscriptions",
           "billing_policies", "selling_plans", "subscription_transitions", "dunning_counters",
           "shop_messages", "user_accounts"]
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.text import MULTIPLIER, WordHashes, shingle_hashes
+from storepulse.llm.text import MULTIPLIER, WordHashes, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 #: With 8 bands of 2, windows with a similarity of 0.8 share a band with probability 0.9997, at 0.67 with 0.991.
@@ -77,6 +77,10 @@ class BareWords(WordHashes):
         return found
 
 
+#: The hash of what is left of a word without letters and digits, such as a comment marker.
+NO_WORD = np.uint64(WordHashes()[b""])
+
+
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """A row for each licence notice in each document.
 
@@ -84,7 +88,9 @@ def find_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     licence's), ``start_word`` and ``end_word`` (the words it spans, counted
     from 0, end exclusive) and ``contained``, the share of the notice's
     five-word shingles found there, at least 0.8. A notice that occurs several
-    times gives several rows. Case and punctuation around words don't count.
+    times gives several rows. Case and punctuation don't count, neither around
+    words nor alone, as comment markers are; the latter do count as words in
+    ``start_word`` and ``end_word``.
     Whole texts are read where they lie; nothing is shuffled. Null and blank
     texts, and texts without notices, give no row; null ids stay null and
     repeated rows give repeated results.
@@ -108,7 +114,7 @@ class NoticeFinder:
 
     def __init__(self, templates: dict[str, list[str]]):
         self.words = BareWords()
-        self.notices = [(name, i, self.shingles(text.encode())) for name, texts in templates.items() for i, text in enumerate(texts)]
+        self.notices = [(name, i, self.shingles(text.encode())[0]) for name, texts in templates.items() for i, text in enumerate(texts)]
         rng = np.random.default_rng(11)
         self.factors = rng.integers(0, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
         found: dict[int, dict[int, set[int]]] = {}
@@ -120,9 +126,11 @@ class NoticeFinder:
                     found.setdefault(length, {}).setdefault(key, set()).add(notice)
         self.by_length = {length: (np.array(sorted(keys), np.uint64), [keys[k] for k in sorted(keys)]) for length, keys in found.items()}
 
-    def shingles(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").lower().split()
-        return shingle_hashes(np.fromiter(map(self.words.__getitem__, words), np.uint64, len(words)), SHINGLE_WORDS)
+    def shingles(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of the words that have letters or digits, and these words' places among all words."""
+        words = word_hashes(text, self.words)
+        places = np.flatnonzero(words != NO_WORD)
+        return shingle_hashes(words[places], SHINGLE_WORDS), places
 
     def window_keys(self, shingles: np.ndarray, lengths: list[int], every: int | None = None) -> Iterator[tuple[int, np.ndarray]]:
         """For each length, a power of two, the band keys of windows that overlap by half; one column for each window."""
@@ -136,7 +144,8 @@ class NoticeFinder:
 
     def find(self, texts: list[bytes | None]) -> list[tuple[int, str, int, int, int, float]]:
         """Matches as (text's number, licence, notice's number, first word, end, share contained)."""
-        each = [self.shingles(text) for text in texts]
+        both = [self.shingles(text) for text in texts]
+        each = [shingles for shingles, _ in both]
         ends = np.cumsum([len(x) for x in each])
         together = np.concatenate(each) if each else np.zeros(0, np.uint64)
         places: set[tuple[int, int, int]] = set()
@@ -167,4 +176,10 @@ class NoticeFinder:
             own = best.setdefault(match[0], [])
             if all(match[4] <= other[3] or match[3] >= other[4] for other in own):
                 own.append(match)
-        return [(*m[:4], m[4] - 1 + SHINGLE_WORDS, m[5]) for text in sorted(best) for m in sorted(best[text], key=lambda m: m[3])]
+        result = []
+        for text in sorted(best):
+            places = both[text][1]
+            for *what, start, end, contained in sorted(best[text], key=lambda m: m[3]):
+                last = min(end - 2 + SHINGLE_WORDS, len(places) - 1)
+                result.append((*what, int(places[start]), int(places[last]) + 1, contained))
+        return result

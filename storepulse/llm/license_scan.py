@@ -2,9 +2,10 @@
 
 Templates and texts become five-word shingles. Overlapping windows of several
 lengths are reduced to minima of hash functions, in bands; a window of a text
-that shares a band with a window of a template names a place to look at.
+that shares a band with a window of a template names a text to look at.
 There, the share of the template's shingles that the text really contains
-decides.
+within twice the template's length decides, so inserted words don't hide a
+notice's end.
 """
 
 from __future__ import annotations
@@ -148,30 +149,17 @@ class NoticeFinder:
         each = [shingles for shingles, _ in both]
         ends = np.cumsum([len(x) for x in each])
         together = np.concatenate(each) if each else np.zeros(0, np.uint64)
-        places: set[tuple[int, int, int]] = set()
+        pairs: set[tuple[int, int]] = set()
         for length, keys in self.window_keys(together, list(self.by_length)):
             known, notices = self.by_length[length]
             spot = np.searchsorted(known, keys).clip(max=len(known) - 1)
             for _, window, key in zip(*np.nonzero(known[spot] == keys), spot[known[spot] == keys], strict=True):
-                at = int(window) * max(1, length // 2)
-                text = int(np.searchsorted(ends, at, side="right"))
-                places.update((text, notice, at - int(ends[text]) + len(each[text])) for notice in notices[key])
-        found: dict[tuple[int, int], list[tuple[int, int, float]]] = {}
-        for text, notice, at in sorted(places):
-            name, number, wanted = self.notices[notice]
-            own = found.setdefault((text, notice), [])
-            if own and at < own[-1][1]:
-                continue  # inside the notice found before
-            low = max(0, at - len(wanted) + 1)
-            near = np.flatnonzero(np.isin(each[text][low:at + 2 * len(wanted)], wanted)) + low
-            near = near[near >= (own[-1][1] if own else 0)]
-            near = near[near < near[:1].sum() + len(wanted)]  # what follows may be the next copy
-            contained = len(np.unique(each[text][near])) / len(np.unique(wanted)) if len(near) else 0.0
-            if contained >= LEAST_CONTAINED:
-                own.append((int(near[0]), int(near[-1]) + 1, contained))
+                text = int(np.searchsorted(ends, int(window) * max(1, length // 2), side="right"))
+                pairs.update((text, notice) for notice in notices[key])
         # Notices that differ in a word or two match the same place; the best match counts.
         best: dict[int, list[tuple[int, str, int, int, int, float]]] = {}
-        matches = [(text, *self.notices[notice][:2], *span) for (text, notice), spans in found.items() for span in spans]
+        matches = [(text, *self.notices[notice][:2], *span) for text, notice in sorted(pairs)
+                   for span in copies(each[text], self.notices[notice][2])]
         for match in sorted(matches, key=lambda m: (-m[5], m[3] - m[4], m)):
             own = best.setdefault(match[0], [])
             if all(match[4] <= other[3] or match[3] >= other[4] for other in own):
@@ -183,3 +171,40 @@ class NoticeFinder:
                 last = min(end - 2 + SHINGLE_WORDS, len(places) - 1)
                 result.append((*what, int(places[start]), int(places[last]) + 1, contained))
         return result
+
+
+def copies(text: np.ndarray, wanted: np.ndarray) -> list[tuple[int, int, float]]:
+    """First shingle, end and share contained of each copy of ``wanted`` in a text's shingles.
+
+    A copy spans at most twice the length of ``wanted`` and ends before the
+    shingles that it began with occur again, where the next copy starts.
+    """
+    near = np.flatnonzero(np.isin(text, wanted))
+    limits = np.searchsorted(near, near + 2 * len(wanted)).tolist()
+    shingles, near = text[near].tolist(), near.tolist()
+    each, times = np.unique(wanted, return_counts=True)
+    repeated, least = set(each[times > 1].tolist()), LEAST_CONTAINED * len(each)
+
+    def copy_from(first: int) -> tuple[int, int, int]:
+        """The number of different shingles, less the span's length, and the last one that is new."""
+        order: dict[int, int] = {}
+        last = first
+        for i in range(first, limits[first]):
+            if shingles[i] not in order:
+                order[shingles[i]] = len(order)
+                last = i
+            elif order[shingles[i]] < SHINGLE_WORDS and shingles[i] not in repeated:
+                break
+        return len(order), near[first] - near[last], last
+
+    found, first = [], 0
+    while first < len(near):
+        if limits[first] - first < least or (best := copy_from(first))[0] < least:
+            first += 1
+            continue
+        # Single shingles before the copy, from other text, only make it longer.
+        while first + 1 < len(near) and (later := copy_from(first + 1)) > best:
+            first, best = first + 1, later
+        found.append((near[first], near[best[2]] + 1, best[0] / len(each)))
+        first = best[2] + 1
+    return found

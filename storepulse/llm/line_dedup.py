@@ -7,30 +7,48 @@ from pyspark.sql import functions as F
 
 from storepulse.session import ensure_checkpoint_dir
 
-#: Of an estimate's standard errors, how many make a count near the threshold.
+#: Of an estimate's standard errors, how far below the threshold it may lie.
 ERRORS = 4
 LG_K = 12
+#: The share of documents that a line of no length must be in; it halves with every so many bytes, as chance repeats get rarer.
+LEAST_SHARE, HALVING_BYTES = 0.02, 5
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site_column: str = "source", text_column: str = "text") -> DataFrame:
-    """``line``, the hashes of the lines that occur on at least ``min_sites`` distinct sites.
+    """``line``, the hashes of the lines that occur on at least ``min_sites`` distinct sites, and not by chance.
+
+    In a large corpus, any short line occurs on many sites. So a line must
+    also be in a share of the documents that doesn't depend on their number:
+    of all documents, or of the others on a site where one has it. Short lines
+    need a larger share. Lines without letters or digits, such as a closing
+    brace, are never boilerplate.
 
     Each line's sites go into a HyperLogLog sketch; sketches merge before and
     after the shuffle, so a line on every page of the crawl costs one sketch a
-    task. Where the estimate lies within four standard errors of the threshold,
-    the line's distinct sites are counted exactly. Lines count without the
-    white space around them; blank lines and rows without a site don't count.
+    task. Sites and documents are counted exactly for the lines whose estimate
+    reaches the threshold or lies within four standard errors below it. Lines
+    count without the white space around them; blank lines and rows without a
+    site don't count.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    seen = docs.where(F.col(site_column).isNotNull()).select(
-        F.col(site_column).cast("string").alias("site"), F.explode(F.array_distinct(_line_hashes(F.col(text_column)))).alias("line"))
+    sited = docs.where(F.col(site_column).isNotNull()).select(F.col(site_column).cast("string").alias("site"), F.col(text_column).alias("text"))
     margin = ERRORS * 1.04 / 2 ** (LG_K / 2) * min_sites
-    spread = (seen.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K))).alias("sites"))
-              .where(F.col("sites") >= min_sites - max(margin, 1)).checkpoint())
-    clear = F.col("sites") > min_sites + max(margin, 1)
-    counted = (seen.join(spread.where(~clear), "line", "left_semi").groupBy("line")
-               .agg(F.countDistinct("site").alias("sites")).where(F.col("sites") >= min_sites))
-    return spread.where(clear).select("line").union(counted.select("line"))
+    likely = (sited.select("site", F.explode(F.array_distinct(_line_hashes(F.col("text")))).alias("line"))
+              .groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K))).alias("sites"))
+              .where(F.col("sites") >= min_sites - max(margin, 1)).select("line"))
+    lines = F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.octet_length(line).alias("bytes"), line.rlike(r"[\p{L}\p{N}]").alias("worded"))))
+    sizes = sited.groupBy("site").agg(F.count("*").alias("site_docs"))
+    counted = (sited.select("site", F.inline(lines)).where("worded").join(likely, "line", "left_semi")
+               .groupBy("line", "bytes", "site").agg(F.count("*").alias("docs")).join(sizes, "site")
+               .groupBy("line", "bytes").agg(F.count("*").alias("sites"), F.sum("docs").alias("docs"), F.sum("site_docs").alias("site_docs"))
+               .where(F.col("sites") >= min_sites))
+    everything = sizes.agg(F.sum("site_docs").alias("all_docs"))
+    least = LEAST_SHARE * F.pow(F.lit(2.0), -F.col("bytes") / HALVING_BYTES)
+    others = F.col("docs") - F.col("sites")
+    return counted.crossJoin(F.broadcast(everything)).where(
+        (F.col("docs") >= least * F.col("all_docs")) | ((others > 0) & (others >= least * (F.col("site_docs") - F.col("sites"))))
+    ).select("line").checkpoint()
 
 
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site_column: str = "source",
@@ -51,7 +69,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
             .join(found, "line").groupBy("key").agg(F.collect_set("line").alias("found")))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("key")).join(hits, "key", "left")
     lines = F.split(F.col("row")[text_column], "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("found", F.xxhash64(F.trim(line))))
+    kept = F.filter(lines, lambda line: ~F.array_contains("found", F.xxhash64(_trimmed(line))))
     rows = rows.select("row", F.when(F.col("found").isNotNull(), F.struct(
         F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("removed"))).alias("new"))
     enough = F.length("new.text") >= (1 - max_share) * F.length(F.col("row")[text_column])
@@ -60,11 +78,19 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     return rows.select(*columns, F.when(enough, F.col("new.removed")).otherwise(0).alias("lines_removed"))
 
 
+def _lines(text: Column) -> Column:
+    """The lines that aren't blank, without the white space around them."""
+    return F.filter(F.transform(F.split(text, "\n"), _trimmed), lambda line: line != "")
+
+
+def _trimmed(line: Column) -> Column:
+    return F.trim(line)
+
+
 def _line_hashes(text: Column) -> Column:
     """Hashes of the lines that aren't blank.
 
     64 bits are enough: a wrong removal needs a line to share its hash with
     one of the few boilerplate lines, not with any other line.
     """
-    lines = F.filter(F.transform(F.split(text, "\n"), F.trim), lambda line: line != "")
-    return F.transform(lines, lambda line: F.xxhash64(line))
+    return F.transform(_lines(text), lambda line: F.xxhash64(line))

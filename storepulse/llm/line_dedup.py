@@ -55,29 +55,56 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
                        text_column: str = "text") -> DataFrame:
     """The documents without lines that occur on at least ``min_sites`` distinct sites.
 
-    A document with over ``max_share`` of its characters in such lines is not
-    a page with boilerplate around it but a copy as a whole; it stays as it is,
-    for document deduplication to judge, so no text is lost from all its sites
-    at once. Every row and column is kept and ``lines_removed`` is added. Null
-    and empty texts stay, and repeated rows are treated alike. The text's other
-    lines keep their order and white space.
+    Text that is copied as a whole to many sites stays, for document
+    deduplication to judge, so it isn't lost from all its sites at once; see
+    ``_copied_lines``. So does a text that has nothing but boilerplate lines.
+    Every row and column is kept and ``lines_removed`` is added. Null and empty
+    texts stay, and repeated rows are treated alike. The text's other lines
+    keep their order and white space.
     """
     found = boilerplate_lines(docs, min_sites, site_column, text_column)
     text = F.col(text_column)
     # What is removed depends on the text alone, so texts, not rows, are the key.
-    hits = (docs.select(F.xxhash64(text).alias("key"), F.explode(F.array_distinct(_line_hashes(text))).alias("line"))
-            .join(found, "line").groupBy("key").agg(F.collect_set("line").alias("found")))
+    hashes = docs.select(F.xxhash64(text).alias("key"), F.length(text).alias("length"), _line_hashes(text).alias("line"),
+                         F.transform(_lines(text), F.length).alias("chars"))
+    beside = F.arrays_zip("line", F.concat(F.array(F.lit(None).cast("long")), "line").alias("before"),
+                          F.slice("line", 2, 2**31 - 1).alias("after"), "chars")
+    shared = (hashes.where(F.size("line") > 0).select("key", "length", F.inline(beside).alias("line", "before", "after", "chars"))
+              .join(found, "line").groupBy("key", "line")
+              .agg(*[F.max(c).alias(c) for c in ("before", "after", "chars", "length")]).checkpoint())
+    hits = shared.join(_copied_lines(shared, max_share), "line", "left_anti").groupBy("key").agg(F.collect_set("line").alias("found"))
     rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text).alias("key")).join(hits, "key", "left")
     lines = F.split(F.col("row")[text_column], "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("found", F.xxhash64(_trimmed(line))))
     rows = rows.select("row", F.when(F.col("found").isNotNull(), F.struct(
         F.array_join(kept, "\n").alias("text"), (F.size(lines) - F.size(kept)).alias("removed"))).alias("new"))
-    enough = F.length("new.text") >= (1 - max_share) * F.length(F.col("row")[text_column])
+    enough = F.col("new.text").rlike(r"\S")
     columns = [F.col("row")[c].alias(c) if c != text_column
                else F.when(enough, F.col("new.text")).otherwise(F.col("row")[c]).alias(c) for c in docs.columns if c != "lines_removed"]
     return rows.select(*columns, F.when(enough, F.col("new.removed")).otherwise(0).alias("lines_removed"))
 
 
+def _copied_lines(shared: DataFrame, max_share: float) -> DataFrame:
+    """``line``, those of the shared lines that belong to copied texts instead of standing around different ones.
+
+    Most of the different texts with such a line have over ``max_share`` of
+    their characters in shared lines, and most have the same line before or
+    after it, or none at all on either side. ``shared`` has a row for each
+    different text and shared line.
+    """
+    mostly = shared.groupBy("key").agg((F.sum("chars") > max_share * F.max("length")).alias("mostly_shared"))
+    texts = F.count("*")
+
+    def same(side: str) -> Column:
+        there, different = F.count(side), F.approx_count_distinct(side)
+        return (there * 2 > texts) & ((different == 1) | (different * 2 <= there))
+
+    alone = F.count_if(F.col("before").isNull() & F.col("after").isNull()) * 2 > texts
+    return (shared.join(mostly, "key").groupBy("line")
+            .agg((F.count_if("mostly_shared") * 2 > texts).alias("in_copies"), (same("before") | same("after") | alone).alias("same_beside"))
+            .where(F.col("in_copies") & F.col("same_beside")).select("line"))
+
+
 def _lines(text: Column) -> Column:
     """The lines that aren't blank, without the white space around them."""
     return F.filter(F.transform(F.split(text, "\n"), _trimmed), lambda line: line != "")

@@ -12,6 +12,8 @@ ERRORS = 4
 LG_K = 12
 #: The share of documents that a line of no length must be in; it halves with every so many bytes, as chance repeats get rarer.
 LEAST_SHARE, HALVING_BYTES = 0.02, 5
+#: ASCII white space, of which a plain trim removes only the first.
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = 10, site_column: str = "source", text_column: str = "text") -> DataFrame:
@@ -111,7 +113,7 @@ def _lines(text: Column) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.trim(line)
+    return F.btrim(line, F.lit(WHITE_SPACE))
 
 
 def _line_hashes(text: Column) -> Column:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storepulse.llm.exact_search import largest_products
 from storepulse.llm.license_scan import find_licenses
 from storepulse.llm.line_dedup import remove_boilerplate
 from storepulse.llm.near_dup import near_duplicates
@@ -20,6 +21,7 @@ from storepulse.llm.quality_model import score_quality
 from storepulse.llm.quality_rules import passes, quality_ledger
 from storepulse.llm.secret_scan import KINDS, digest, find_secrets, spans_text
 from storepulse.llm.source_mix import mix_sources
+from storepulse.llm.token_alignment import align_tokens, with_link_counts
 from storepulse.llm.url_filter import judge_urls
 from storepulse.llm.vector_index import build_index, search_index
 from storepulse.sources.tables import table_path
@@ -27,6 +29,7 @@ from storepulse.sources.tables import table_path
 #: Sites to take, and parts of them to leave out.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +101,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence notices in each document."""
     return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer's tokens and word pieces overlap in each document, and how usual their links are."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), os.path.join(tokenizer_dir, TOKENIZER), os.path.join(tokenizer_dir, PIECES))
+    # The groups in writing take more room than the texts: only their digest is kept.
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty largest inner products of every twentieth vector, in sixty-fourths."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return largest_products(vectors, vectors.where("vec_id % 20 = 0"), 20, scale=64)

@@ -33,6 +33,8 @@ from storepulse.session import ensure_checkpoint_dir, run_dir
 FREQUENT_PAIRS = 1_000_000
 #: Parts whose ids a task remembers, and characters that it aligns at a time.
 REMEMBERED, ALIGNED_CHARACTERS = 250_000, 1_000_000
+#: Bytes of results that a task hands over at a time.
+SENT_BYTES = 8_000_000
 
 PART_START = re.compile(r"(?<!\s)(?=\x20\S)")
 ODD_SPACE = re.compile(r"\x20(?:\s|$)|\0")
@@ -122,7 +124,7 @@ class Aligner:
         self.second_sizes = np.array([len(piece) for piece in self.pieces])
         # Each id in writing, with what follows it: inside its side of a group, or at the end of the side.
         self.written = [f"{i}{mark}" for i in range(len(self.first_sizes)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(self.pieces)) for mark in ",;"]
-        self.known: dict[str, tuple[bytes, bytes] | None] = {}
+        self.known: dict[str, tuple[bytes, ...]] = {}  # empty if the bytes aren't given back
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
@@ -139,13 +141,17 @@ class Aligner:
         """Both tokenizers' ids of consecutive parts; None if the second one's tokens don't give back the text."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        if new := list({part for part in parts if part not in self.known}):
+        found = list(map(self.known.get, parts))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            new = list({parts[i] for i in missing})
             # The second tokenizer puts the leading space before a text by itself.
             for part, ids in zip(new, self.second.encode([part[1:] for part in new], num_threads=1), strict=True):
                 same = b"".join(map(self.pieces.__getitem__, ids)) == part.encode()
-                self.known[part] = (array("I", self.first.encode_ordinary(part)).tobytes(), array("I", ids).tobytes()) if same else None
-        found = list(map(self.known.__getitem__, parts))
-        if None in found:
+                self.known[part] = (array("I", self.first.encode_ordinary(part)).tobytes(), array("I", ids).tobytes()) if same else ()
+            for i in missing:
+                found[i] = self.known[parts[i]]
+        if () in found:
             return None
         first, second = zip(*found, strict=True)
         return b"".join(first), b"".join(second)
@@ -242,8 +248,15 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_colu
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         aligner = Aligner(*files.value)
         for frame in frames:
-            found = pd.DataFrame(aligner.align_texts(frame["text"]), columns=Run._fields)
-            yield pd.concat([frame[["id"]].astype("Int64").reset_index(drop=True), found], axis=1)
+            runs, size = [], 0
+            for doc, run in zip(frame["id"].astype("Int64"), aligner.align_texts(frame["text"]), strict=True):
+                runs.append((doc, *run))
+                size += len(run.groups) + len(run.pairs)
+                # Groups and links take several times the room of the texts, so they leave in small frames.
+                if size > SENT_BYTES:
+                    yield pd.DataFrame(runs, columns=["id", *Run._fields]).astype({"id": "Int64"})
+                    runs, size = [], 0
+            yield pd.DataFrame(runs, columns=["id", *Run._fields]).astype({"id": "Int64"})
 
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).mapInPandas(
         align, RUN).withColumnRenamed("id", id_column)

@@ -12,7 +12,7 @@ FILES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_
 
 #: Made-up texts: odd white space, special tokens' names, other scripts, bytes without a piece, and one sign that isn't given back.
 TEXTS = ["Hello, world", "hello  world ", " two spaces first", "tab\tand\nnew\n\n lines", "<|endoftext|> </s> <unk> <0x41>", "日本語のテキスト and ελληνικά",
-         "emoji 🎉 zero\0byte", "a ▁ sign", "été ﬁn", "", None, "x" * 3000, "word " * 500, " ", "un­soft", "Hello, world", "I'll 12345 don't"]
+         "emoji 🎉 zero\0byte", "a ▁ sign", "▁", "▁ a", "▁", "été ﬁn", "", None, "x" * 3000, "word " * 500, " ", "un­soft", "Hello, world", "I'll 12345 don't"]
 
 
 def plain(texts):

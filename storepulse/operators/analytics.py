@@ -151,3 +151,72 @@ def customer_segments(customers: DataFrame, orders: DataFrame, subscriptions: Da
                      F.coalesce("total_spent", F.lit(0).cast("decimal(28,2)")).alias("total_spent"),
                      "last_order_at", recency.alias("recency_days"), "subscriptions",
                      "active_subscriptions", "paused_subscriptions", seg.alias("segment"))
+
+
+def recurring_revenue_movements(log: DataFrame) -> DataFrame:
+    """Monthly bridge of recurring revenue: opening, new, returned, lost and closing cents.
+
+    A subscription is worth its price for thirty days while it is active or in
+    dunning, else nothing. Only months in which it has events give a row for a
+    subscription, with its change since the last one; the balances are running
+    sums of the months' changes. Months without events are there, too.
+    """
+    live = F.col("status_after").isin("active", "dunning") & (F.col("interval_days") != 0)
+    # Whole cents, rounded half up.
+    value = F.when(live, F.expr("(price_cents * 60 + interval_days) div (2 * interval_days)")).otherwise(0)
+    month = F.trunc("event_time", "month")
+    closing = (log.where(F.col("event_type").startswith("sub_") | F.col("event_type").startswith("dunning_"))
+               .groupBy("subscription_id", month.alias("month"))
+               .agg(F.max(F.struct("event_time", "event_id", value.alias("value")))["value"].alias("value")))
+    before = F.lag("value").over(Window.partitionBy("subscription_id").orderBy("month"))
+    change = F.col("value") - F.coalesce("before", F.lit(0))
+    zero = F.lit(0).cast("long")
+    moved = (closing.withColumn("before", before).groupBy("month").agg(
+        F.coalesce(F.sum(F.when(F.col("before").isNull(), change)), zero).alias("new_cents"),
+        F.coalesce(F.sum(F.when(F.col("before").isNotNull() & (change > 0), change)), zero).alias("returned_cents"),
+        F.coalesce(F.sum(F.when(F.col("before").isNotNull() & (change < 0), -change)), zero).alias("lost_cents")))
+    # From here on there is one row for each month.
+    months = moved.agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    moved = months.join(moved, "month", "left").fillna(0)
+    closed = F.sum(F.col("new_cents") + F.col("returned_cents") - F.col("lost_cents")).over(Window.orderBy("month"))
+    return moved.withColumn("closing_cents", closed).select(
+        "month", (F.col("closing_cents") - F.col("new_cents") - F.col("returned_cents") + F.col("lost_cents")).alias("opening_cents"),
+        "new_cents", "returned_cents", "lost_cents", "closing_cents")
+
+
+def customer_cohort_retention(log: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many order again in each later month.
+
+    Add-ons and guests don't count. Every customer is reduced to the set of
+    months with an order in one aggregate, however many orders there are.
+    """
+    orders = log.where((F.col("event_type") == "order_created") & (F.col("revenue_type") != "addon") & (F.col("customer_id") != ""))
+    active = orders.groupBy("customer_id").agg(F.collect_set(F.trunc("event_time", "month")).alias("months"))
+    counts = (active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count("*").alias("active_customers")))
+    # From here on there is one row for each cohort and month.
+    last = counts.agg(F.max("month").alias("last"))
+    sizes = counts.where("month = cohort_month").select("cohort_month", F.col("active_customers").alias("cohort_size"))
+    every = sizes.crossJoin(last).select("cohort_month", "cohort_size", F.posexplode(F.sequence("cohort_month", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_offset", "month"))
+    return every.join(counts, ["cohort_month", "month"], "left").select(
+        "cohort_month", "month_offset", "cohort_size", F.coalesce("active_customers", F.lit(0).cast("long")).alias("active_customers"),
+        (F.coalesce("active_customers", F.lit(0)) / F.col("cohort_size")).alias("retention"))
+
+
+def failed_billing_recovery(log: DataFrame) -> DataFrame:
+    """Per month and currency: failed billings that were recovered, lost or are open, their revenue and time to recovery.
+
+    A failed billing ends with its subscription's next recovery or exit; at the
+    same time an exit counts. Several may share an end.
+    """
+    outcome = F.when(F.col("event_type").isin("dunning_exited", "dunning_recovered"), F.struct("event_time", "event_type"))
+    later = Window.partitionBy("subscription_id").orderBy(F.unix_micros("event_time")).rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    cases = (log.where(F.col("event_type").startswith("dunning_")).withColumn("end", F.min(outcome).over(later))
+             .where("event_type = 'dunning_entered'"))
+    recovered, lost = (F.coalesce(F.col("end.event_type") == name, F.lit(False)) for name in ("dunning_recovered", "dunning_exited"))
+    days = (F.unix_micros("end.event_time") - F.unix_micros("event_time")) / F.lit(86_400_000_000)
+    return cases.groupBy(F.trunc("event_time", "month").alias("month"), F.upper("currency").alias("currency")).agg(
+        F.count("*").alias("case_count"), F.count_if(recovered).alias("recovered_count"), F.count_if(lost).alias("lost_count"),
+        F.count_if(F.col("end").isNull()).alias("unresolved_count"),
+        F.sum(F.when(recovered, F.col("price_cents")).otherwise(0)).alias("recovered_cents"),
+        F.sum(F.when(lost, F.col("price_cents")).otherwise(0)).alias("lost_cents"), F.avg(F.when(recovered, days)).alias("recovery_days"))

@@ -6,9 +6,10 @@ profiles exist:
 * ``net`` (default): order events priced net of tax, shipping and one-off
   lines; subscription events net of tax and delivery; add-ons from order
   lines; customer events.
-* ``subtotal``: the earlier order form (one row per link, subtotal price) and
-  subscription events priced at the origin order's subtotal.
-* ``basic``: as ``subtotal`` with a fixed 30-day interval and no plan.
+* ``subtotal``: the earlier order form (one row per link, subtotal price),
+  subscription events priced at the origin order's subtotal, and add-ons from
+  subscription lines.
+* ``basic``: as ``subtotal`` with a fixed 30-day interval, no plan and no add-ons.
 
 The seven subscription and dunning branches are first reduced to narrow
 "happenings" (subscription id, time, type), unioned, and joined to the
@@ -446,10 +447,13 @@ def branch_frames(t: StoreTables, tenant: str, profile: str = "net") -> dict[str
             "customer_cancelled": customer_cancelled_events(t, tenant),
             "customer_paused": customer_paused_events(t, tenant),
         }
-    return {
+    frames = {
         "order_created": order_created_subtotal_events(t, tenant, profile),
         "subscription": subscription_events(t, tenant, profile),
     }
+    if profile == "subtotal":
+        frames["addon"] = addon_subscription_line_events(t, tenant)
+    return frames
 
 
 def event_log_union(t: StoreTables, tenant: str, profile: str = "net") -> DataFrame:

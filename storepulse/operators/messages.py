@@ -29,6 +29,7 @@ CORRUPT_FIELD = "_corrupt_payload"
 PRODUCT_TYPES = ("product_created", "product_updated")
 ORDER_TYPES = ("order_created", "order_updated")
 SUBSCRIPTION_TYPES = ("subscription_created", "subscription_updated")
+REFUND_TYPES = ("refund_created",)
 UNROUTED = "unrouted_events"
 
 
@@ -47,8 +48,10 @@ def parse_messages(messages: DataFrame, schema: StructType = PAYLOAD_SCHEMA) ->
     # A field of another shape than the schema's is NULL by itself; the message
     # still parses. Only such rows, and broken ones, are looked at again.
     fits = F.col(f"_parsed.{CORRUPT_FIELD}").isNull()
-    ok = F.coalesce(F.col("payload").rlike(r"(?s)^\s*\{.*\}\s*$")
-                    & (fits | F.try_parse_json("payload").isNotNull()), F.lit(False))
+    # Expressions for white space around the braces run only where the first or last character isn't one.
+    payload = F.col("payload")
+    braces = ((payload.startswith("{") | payload.rlike(r"\A\s*\{")) & (payload.endswith("}") | payload.rlike(r"\}\s*\z")))
+    ok = F.coalesce(braces & (fits | F.try_parse_json(payload).isNotNull()), F.lit(False))
     return (df.withColumn("parse_ok", ok)
             .withColumn("msg", F.when(ok, F.col("_parsed").dropFields(CORRUPT_FIELD)))
             .drop("_parsed"))
@@ -92,6 +95,11 @@ def _distinct(df: DataFrame, keep_keys: bool, dedupe: bool, columns: Sequence[st
     return df if keep_keys else df.drop("routing_key", "payload_digest")
 
 
+def _of_type(parsed: DataFrame, types: Sequence[str]) -> DataFrame:
+    # The first condition says nothing new, but it reaches the scan.
+    return parsed.where(F.col("payload").isNotNull() & F.col("parse_ok") & F.col("msg.type").isin(*types))
+
+
 def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
                      columns: Sequence[str] = ()) -> DataFrame:
     """Product rows: variant count, price bounds, first variant's currency, joined tags."""
@@ -99,7 +107,7 @@ def flatten_products(parsed: DataFrame, keep_keys: bool = False, dedupe: bool =
     variants = m["variants"]
     n = F.when(variants.isNull(), F.lit(0)).otherwise(F.size(variants))
     prices = F.transform(variants, lambda v: money_amount(v["price"]["amount"]))
-    df = parsed.where(F.col("parse_ok") & m["type"].isin(*PRODUCT_TYPES)).select(
+    df = _of_type(parsed, PRODUCT_TYPES).select(
         m["shop_id"].alias("shop_id"), m["id"].alias("product_id"), m["type"].alias("type"),
         m["title"].alias("title"), m["vendor"].alias("vendor"),
         m["product_type"].alias("product_type"), m["status"].alias("status"),
@@ -117,7 +125,7 @@ def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = Tr
     """Order rows: numeric totals, customer id and the number of lines."""
     m = F.col("msg")
     lines = m["line_items"]
-    df = parsed.where(F.col("parse_ok") & m["type"].isin(*ORDER_TYPES)).select(
+    df = _of_type(parsed, ORDER_TYPES).select(
         m["shop_id"].alias("shop_id"), m["id"].alias("order_id"), m["type"].alias("type"),
         m["order_number"].alias("order_number"), m["customer"]["id"].alias("customer_id"),
         m["email"].alias("email"), m["currency"].alias("currency"),
@@ -137,7 +145,7 @@ def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bo
                           columns: Sequence[str] = ()) -> DataFrame:
     """Subscription rows: interval, price and currency lifted from nested fields."""
     m = F.col("msg")
-    df = parsed.where(F.col("parse_ok") & m["type"].isin(*SUBSCRIPTION_TYPES)).select(
+    df = _of_type(parsed, SUBSCRIPTION_TYPES).select(
         m["shop_id"].alias("shop_id"), m["id"].alias("subscription_id"), m["type"].alias("type"),
         m["customer_id"].alias("customer_id"), m["status"].alias("status"),
         parse_iso_utc(m["next_billing_date"]).alias("next_billing_date"),
@@ -152,6 +160,16 @@ def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bo
     return _distinct(df, keep_keys, dedupe, columns)
 
 
+def flatten_refunds(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
+                    columns: Sequence[str] = ()) -> DataFrame:
+    """Refund rows: which refund of which shop, and when."""
+    m = F.col("msg")
+    df = _of_type(parsed, REFUND_TYPES).select(
+        m["shop_id"].alias("shop_id"), m["id"].alias("refund_id"), parse_iso_utc(m["created_at"]).alias("created_at"),
+        parse_iso_utc(m["updated_at"]).alias("updated_at"), "published_at", "routing_key", "payload_digest")
+    return _distinct(df, keep_keys, dedupe, columns)
+
+
 def unrouted_events(parsed: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Messages no route takes, kept whole as text."""
     t = F.col("msg.type")
@@ -196,6 +214,9 @@ DEFAULT_ROUTES = (
     Route("subscriptions", SUBSCRIPTION_TYPES, flatten_subscriptions),
 )
 
+#: A route that isn't among the default ones: refunds go to the catch-all until it is added.
+REFUNDS = Route("refunds", REFUND_TYPES, flatten_refunds)
+
 
 def route_messages(parsed: DataFrame, routes=DEFAULT_ROUTES, keep_keys: bool = False,
                    dedupe: bool = True) -> dict[str, DataFrame]:

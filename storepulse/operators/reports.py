@@ -232,3 +232,26 @@ def busiest_shop(df: DataFrame) -> str | None:
     row = (df.where(F.col("shop_id").isNotNull()).groupBy("shop_id").count()
            .orderBy(F.col("count").desc(), F.col("shop_id")).limit(1).collect())
     return row[0]["shop_id"] if row else None
+
+
+def shop_dashboard(orders: DataFrame, products: DataFrame, subscriptions: DataFrame, as_of, days: int) -> DataFrame:
+    """Key figures per shop, from the current state of its orders, products and subscriptions.
+
+    Every entity gives one row with its share of each figure, so that one
+    aggregate combines all three before the shuffle.
+    """
+    first_day = F.date_sub(F.lit(as_of).cast("date"), days)
+    recent = F.to_date("created_at") >= first_day
+    active = F.col("status") == "active"
+    shares = {"recent_orders": "bigint", "recent_revenue": "decimal(18,2)", "active_subscriptions": "bigint",
+              "recurring_revenue": "decimal(28,2)", "active_products": "bigint"}
+
+    def of(rows: DataFrame, **figures: F.Column) -> DataFrame:
+        return rows.where(F.col("shop_id").isNotNull()).select(
+            "shop_id", *[F.coalesce(figures.get(c, F.lit(None)).cast(kind), F.lit(0).cast(kind)).alias(c) for c, kind in shares.items()])
+
+    rows = (of(orders, recent_orders=F.when(recent, 1), recent_revenue=F.when(recent, F.col("total_price")))
+            .union(of(subscriptions, active_subscriptions=F.when(active, 1), recurring_revenue=F.when(active, F.col("price") * F.col("quantity"))))
+            .union(of(products, active_products=F.when(active, 1))))
+    totals = {"recent_revenue": "decimal(28,2)", "recurring_revenue": "decimal(38,2)"}
+    return rows.groupBy("shop_id").agg(*[F.sum(c).cast(totals.get(c, "bigint")).alias(c) for c in shares])

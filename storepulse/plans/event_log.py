@@ -16,14 +16,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators import lifecycle as L
-from storepulse.session import run_dir
 from storepulse.sources.schemas import LOG_COLUMNS
-from storepulse.sources.sinks import append_event_log, append_sorted, create_event_log, create_rejected_log, stage
+from storepulse.sources.sinks import (
+    LOG_PARTITIONS, append_event_log, append_sorted, create_event_log, create_rejected_log, replace_log_months, stage,
+)
 from storepulse.sources.tables import StoreTables
 
 
@@ -48,7 +50,7 @@ def _month_of(ts: dt.datetime) -> int:
     return ts.year * 100 + ts.month
 
 
-def _load(spark: SparkSession, events: DataFrame, tenant: str, log_table: str,
+def load_events(spark: SparkSession, events: DataFrame, tenant: str, log_table: str,
           rejected_table: str | None, label: str) -> LoadResult:
     create_event_log(spark, log_table)
     obs = Observation(f"{label}_derived_{uuid.uuid4().hex[:8]}")
@@ -97,7 +99,7 @@ def backfill_event_log(t: StoreTables, tenant: str, log_table: str, start=None,
         if end is not None:
             cond = cond & (F.col("event_time") < F.lit(end))
         ev = ev.where(cond & F.col("event_time").isNotNull())
-    return _load(spark, ev, tenant, log_table, rejected_table, "backfill")
+    return load_events(spark, ev, tenant, log_table, rejected_table, "backfill")
 
 
 def order_events_backfill(t: StoreTables, tenant: str, log_table: str, start=None, end=None,
@@ -164,10 +166,10 @@ def sync_event_log(t: StoreTables, tenant: str, log_table: str, profile: str = "
     else:
         parts.append(L.order_created_subtotal_events(t, tenant, profile)
                      .where(_time_filter(F.col("event_time"), since["order_created"])))
-    from functools import reduce
-
+        if profile == "subtotal":
+            parts.append(L.addon_subscription_line_events(t, tenant).where(_time_filter(F.col("event_time"), since["addon"])))
     ev = reduce(DataFrame.unionByName, parts)
-    return _load(spark, ev, tenant, log_table, rejected_table, "sync")
+    return load_events(spark, ev, tenant, log_table, rejected_table, "sync")
 
 
 def order_events_sync(t: StoreTables, tenant: str, log_table: str,
@@ -178,39 +180,58 @@ def order_events_sync(t: StoreTables, tenant: str, log_table: str,
     spark = t.spark
     since = _since(stored_marks(spark, log_table, tenant), "order_created", lookback)
     ev = L.order_created_subtotal_events(t, tenant, "basic").where(_time_filter(F.col("event_time"), since))
-    return _load(spark, ev, tenant, log_table, rejected_table, "order_sync")
+    return load_events(spark, ev, tenant, log_table, rejected_table, "order_sync")
 
 
 def apply_retention(spark: SparkSession, log_table: str, as_of, days: int = 365) -> DataFrame:
     """Removes log rows with ``event_time + days <= as_of``.
 
-    Months wholly before the cutoff are dropped as partitions; only the
-    cutoff's own month is rewritten, from a staged copy of its kept rows.
-    Running it again with the same clock changes nothing.
+    Months wholly before the cutoff go as partitions; only the cutoff's own
+    month is written again. All change at once, so a stop leaves the log as it
+    was or as it should be. Running it again with the same clock changes nothing.
     """
-    as_of = _as_ts(as_of)
-    cutoff = as_of - dt.timedelta(days=days)
-    cutoff_month = _month_of(cutoff)
-    log = spark.table(log_table)
-    touched = (log.where(F.col("event_month") <= cutoff_month)
-               .select("tenant_id", "event_month").distinct().collect())
-    boundary = log.where((F.col("event_month") == cutoff_month) & (F.col("event_time") > F.lit(cutoff)))
-    path = run_dir(spark, "retention")
-    boundary.write.parquet(path)
-    kept = spark.read.parquet(path)
-    kept_parts = {(r["tenant_id"], r["event_month"]) for r in
-                  kept.select("tenant_id", "event_month").distinct().collect()}
-    from storepulse.sources.sinks import drop_partitions, overwrite_partitions
-
-    if kept_parts:
-        overwrite_partitions(kept, log_table)
-    drop = [{"tenant_id": r["tenant_id"], "event_month": r["event_month"]} for r in touched
-            if (r["tenant_id"], r["event_month"]) not in kept_parts]
-    drop_partitions(spark, log_table, drop)
-    spark.catalog.refreshTable(log_table)
+    cutoff = _as_ts(as_of) - dt.timedelta(days=days)
+    log = spark.table(log_table).where(F.col("event_month") <= _month_of(cutoff))
+    expired = F.col("event_time") <= F.lit(cutoff)
+    touched = [tuple(r) for r in log.where(expired).select(*LOG_PARTITIONS).distinct().collect()]
+    if touched:
+        # Only the cutoff's own month can have rows to keep.
+        kept = log.where((F.col("event_month") == _month_of(cutoff)) & ~expired & F.col("tenant_id").isin([tenant for tenant, month in touched if month == _month_of(cutoff)]))
+        replace_log_months(stage(kept, "retention"), log_table, touched)
     return spark.table(log_table)
 
 
+def realign_event_log(t: StoreTables, tenant: str, log_table: str, profile: str = "net") -> DataFrame:
+    """Makes one tenant's stored log equal to what its source tables yield now.
+
+    Returns each event that differs: ``change`` is ``added``, ``removed`` or
+    ``changed``, with the event's type, time and customer after the change (for
+    removed events, before it). Old and new rows are compared by a hash of all
+    columns. Only months with a difference are written, and all are replaced
+    at once, so a stop leaves the old or the new log, whole. Other tenants'
+    rows stay where they are.
+    """
+    spark = t.spark
+    create_event_log(spark, log_table)
+    new = stage(L.valid_log_rows(L.conform_events(L.event_log_dedupe(L.event_log_union(t, tenant, profile)))), "realign")
+
+    def narrow(rows: DataFrame, prefix: str) -> DataFrame:
+        others = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in LOG_COLUMNS if c != "event_id"]
+        about = {"event_month": F.col("event_month"), "event_type": F.col("event_type"), "event_time": F.col("event_time"),
+                 "customer_id": F.col("customer_id"), "digest": F.struct(F.xxhash64(*others), F.xxhash64(F.lit(1), *others))}
+        return rows.select("event_id", F.struct(*[c.alias(name) for name, c in about.items()]).alias(prefix))
+
+    both = narrow(spark.table(log_table).where(F.col("tenant_id") == tenant), "old").join(narrow(new, "new"), "event_id", "full")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old.digest") != F.col("new.digest"), "changed"))
+    changes = stage(both.withColumn("change", change).where("change is not null")
+                    .select("event_id", "change", F.coalesce("new", "old").alias("event")), "realign-changes")
+    months = [r[0] for r in changes.select("event.event_month").distinct().collect()]
+    if months:
+        replace_log_months(new.where(F.col("event_month").isin(months)), log_table, [(tenant, month) for month in months])
+    return changes.select("event_id", "change", "event.event_type", "event.event_time", "event.customer_id")
+
+
 def read_event_log(spark: SparkSession, log_table: str) -> DataFrame:
     """The stored log in its published column order."""
     return spark.table(log_table).select(*LOG_COLUMNS)

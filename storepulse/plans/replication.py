@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from storepulse.operators.users import dedupe_users, normalize_users, reshape_users, users_json
 from storepulse.session import ensure_checkpoint_dir
-from storepulse.sources.sinks import publish_json
+from storepulse.sources.sinks import publish_json, write_table
+from storepulse.sources.tables import StoreTables
 
 USER_COPY_COLUMNS = ["id", "name", "email", "event_id"]
 
@@ -126,3 +127,13 @@ def republish_users(users: DataFrame, targets: dict[str, str], after: int, up_to
 
 __all__ = ["copy_users_dedup", "copy_users_by_cursor", "publish_users_by_cursor", "users_json",
            "read_published_users"]
+
+
+def load_query(t: StoreTables, sql: str, args: dict, target: str, columns: list[str]) -> None:
+    """Appends chosen columns of a parameterised query's result to an existing table.
+
+    Columns go by name; those of the target that aren't listed stay null. A
+    placeholder without a value, or a column that the result or the target
+    lacks, raises an error before anything is written.
+    """
+    write_table(t.query(sql, args), columns, target)

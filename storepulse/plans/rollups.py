@@ -1,9 +1,9 @@
 """Stored daily rollups, refreshed by month.
 
 New input names the months it touches (a late message updates an old date);
-only those months are recomputed from the entity rows and replaced with a
-dynamic partition overwrite. The stored table therefore always equals a full
-recomputation.
+only those months are recomputed from the entity rows and replaced, all at once.
+The stored table therefore always equals a full recomputation, and a stop leaves
+it as it was or as it should be.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from storepulse.session import run_dir
-from storepulse.sources.sinks import overwrite_partitions
-from storepulse.streaming.common import ensure_table
+from storepulse.operators.reports import shop_dashboard
+from storepulse.sources.sinks import stage
+from storepulse.sources.versions import create_versioned_table, replace_partitions, replace_table
 
 
 def _month(col) -> F.Column:
@@ -47,9 +47,18 @@ def refresh_rollup(spark: SparkSession, table: str, rows: DataFrame,
             # Stored entity tables are partitioned by this month: others aren't read.
             src = src.where(F.col("month").isin(months))
     out = compute(src).withColumn("month", F.date_format(F.col("date").cast(DateType()), "yyyyMM").cast("int"))
-    ensure_table(out, table, ["month"])
-    path = run_dir(spark, "rollup")
-    out.write.parquet(path)
-    overwrite_partitions(spark.read.parquet(path), table)
-    spark.catalog.refreshTable(table)
+    out = stage(out, "rollup")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
+    create_versioned_table(spark, table, columns, ["month"])
+    replaced = {r["month"] for r in out.select("month").distinct().collect()}
+    if new_rows is None:
+        replaced |= {r["month"] for r in spark.table(table).select("month").distinct().collect()}
+    replace_partitions(out, table, [{"month": month} for month in replaced])
     return spark.table(table).drop("month")
+
+
+def refresh_shop_dashboard(spark: SparkSession, database: str, table: str, as_of, days: int = 30) -> DataFrame:
+    """Replaces the stored dashboard as a whole, from the current-state tables in ``database``."""
+    current = [spark.table(f"{database}.current_{name}") for name in ("orders", "products", "subscriptions")]
+    replace_table(shop_dashboard(*current, as_of, days), table)
+    return spark.table(table)

@@ -30,3 +30,18 @@ def customer_segments(spark, data_dir, as_of=DEFAULT_AS_OF):
 def customer_lifetime_value(spark, data_dir, as_of="2026-01-01"):
     """Revenue to date of each customer of the default tenant, from its event log of all time."""
     return A.customer_lifetime_value(backfill(spark, data_dir, start=None, end=None).written, as_of)
+
+
+def recurring_revenue_movements(spark, data_dir):
+    """Monthly bridge of the default tenant's recurring subscription revenue, from its event log of all time."""
+    return A.recurring_revenue_movements(backfill(spark, data_dir, start=None, end=None).written)
+
+
+def customer_cohort_retention(spark, data_dir):
+    """How many of the default tenant's customers order again, by the month of their first order."""
+    return A.customer_cohort_retention(backfill(spark, data_dir, start=None, end=None).written)
+
+
+def failed_billing_recovery(spark, data_dir):
+    """How the default tenant's failed subscription billings end, by month and currency."""
+    return A.failed_billing_recovery(backfill(spark, data_dir, start=None, end=None).written)

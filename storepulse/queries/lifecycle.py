@@ -17,6 +17,8 @@ from storepulse.operators.paging import event_timeline as _timeline
 from storepulse.operators.paging import high_water_marks as _marks
 from storepulse.operators.paging import offset_page
 from storepulse.plans import event_log as J
+from storepulse.plans.audit import audit_references
+from storepulse.plans.replication import load_query
 from storepulse.queries import DEFAULT_AS_OF, DEFAULT_END, DEFAULT_START, DEFAULT_TENANT
 from storepulse.queries.common import store
 from storepulse.session import run_database
@@ -214,3 +216,21 @@ def subscription_context(spark, data_dir):
 
 def previous_transition(spark, data_dir, step: int = 10):
     return R.previous_transition(store(spark, data_dir).transitions, step).drop("previous_created_at")
+
+
+# ------------------------------------------------------------ loads by query, data quality
+
+def query_load(spark, data_dir, reason="Didn't like the taste", start="2025-07-01", end="2026-01-01"):
+    """Appends the subscriptions cancelled for one reason in a period to a table, and returns the table."""
+    target = f"{run_database(spark, 'query_load')}.cancelled"
+    spark.sql(f"CREATE TABLE {target} (cancellation_date timestamp, customer_id string, id bigint, note string) USING parquet")
+    load_query(store(spark, data_dir), """
+        SELECT * FROM subscriptions WHERE cancellation_reason = :reason
+        AND cancellation_date >= CAST(:start AS TIMESTAMP) AND cancellation_date < CAST(:end AS TIMESTAMP)""",
+               {"reason": reason, "start": start, "end": end}, target, ["id", "customer_id", "cancellation_date"])
+    return spark.table(target)
+
+
+def source_reference_audit(spark, data_dir):
+    """Missing and dangling references of the operational tables; rows with a dangling one go to quarantine."""
+    return audit_references(store(spark, data_dir), f"{run_database(spark, 'audit')}.dangling_rows")

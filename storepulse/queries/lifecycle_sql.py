@@ -395,7 +395,7 @@ SELECT (SELECT COUNT(*) FROM ({EVENT_LOG_PERIOD_SQL}) AS a) AS derived,
 """
 
 EVENT_LOG_UNION_SUBTOTAL_SQL = _union_sql(
-    [_order_subtotal_sql("subtotal")] + [_subscription_sql(b, "subtotal") for b in _HAPPENINGS])
+    [_order_subtotal_sql("subtotal")] + [_subscription_sql(b, "subtotal") for b in _HAPPENINGS] + [ADDON_SUBSCRIPTION_LINE_EVENTS_SQL])
 EVENT_LOG_UNION_BASIC_SQL = _union_sql(
     [_order_subtotal_sql("basic")] + [_subscription_sql(b, "basic") for b in _HAPPENINGS])
 
@@ -432,3 +432,32 @@ SELECT s.customer_id, s.id AS subscription_id, s.cancellation_date, s.created_at
 FROM subscriptions s JOIN top ON s.customer_id = top.customer_id
 WHERE EXISTS (SELECT 1 FROM shop_customers c WHERE c.id = s.customer_id)
 """
+
+QUERY_LOAD_SQL = """
+SELECT cancellation_date, customer_id, id, NULL::VARCHAR AS note FROM subscriptions
+WHERE cancellation_reason = 'Didn''t like the taste'
+AND cancellation_date >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND cancellation_date < TIMESTAMPTZ '2026-01-01 00:00:00+00'
+"""
+
+
+def _reference_sql(table: str, column: str, target: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS row_count, COUNT(*) - COUNT({column}) AS missing_count,
+  COUNT(*) FILTER (WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {target} WHERE id IS NOT NULL)) AS dangling_count FROM {table}
+"""
+
+
+SOURCE_REFERENCE_AUDIT_SQL = "UNION ALL".join(_reference_sql(*reference.split()) for reference in """
+shipments order_id shop_orders
+line_items order_id shop_orders
+subscription_orders order_id shop_orders
+subscriptions origin_order_id shop_orders
+subscription_orders subscription_id subscriptions
+billing_policies subscription_id subscriptions
+subscription_transitions subscription_id subscriptions
+dunning_counters subscription_id subscriptions
+subscription_lines subscription_id subscriptions
+billing_policies selling_plan_id selling_plans
+shop_orders customer_id shop_customers
+subscriptions customer_id shop_customers
+""".strip().split("\n"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import messages as M
 from storepulse.operators import reports as R
 from storepulse.plans.reconcile import reconcile
-from storepulse.plans.rollups import refresh_rollup
+from storepulse.plans.rollups import refresh_rollup, refresh_shop_dashboard
 from storepulse.plans.views import create_tenant_views
 from storepulse.queries import DEFAULT_AS_OF
 from storepulse.queries.common import busiest_shop_of, parsed_messages, raw_messages
@@ -285,12 +285,30 @@ def shop_message_rates(spark, data_dir):
     return spark.table(f"{db}.message_rates").select("hour", "shop_id", "destination", "message_count")
 
 
-def entity_state_merge(spark, data_dir):
-    from storepulse.operators.messages import CURRENT_ORDER_COLUMNS
+def run_state_merge(spark, data_dir) -> str:
+    """Merges the whole message table into current-state tables of a new database; returns its name."""
     from storepulse.streaming.jobs import entity_state_stream
 
     prepare(spark)
     db = run_database(spark, "current")
     folder, glob = _messages_folder(spark, data_dir)
     entity_state_stream(spark, folder, db, run_dir(spark, "current-checkpoint"), glob)
-    return spark.table(f"{db}.current_orders").select(*CURRENT_ORDER_COLUMNS)
+    return db
+
+
+def entity_state_merge(spark, data_dir):
+    return spark.table(f"{run_state_merge(spark, data_dir)}.current_orders").select(*M.CURRENT_ORDER_COLUMNS)
+
+
+def shop_dashboard_refresh(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 30):
+    """Key figures of each shop, stored as a table that every refresh replaces as a whole."""
+    db = run_state_merge(spark, data_dir)
+    return refresh_shop_dashboard(spark, db, f"{db}.shop_dashboard", as_of, days)
+
+
+def unrouted_replay(spark, data_dir):
+    """Ingests all messages, then adds the route for refunds and moves those stored in the catch-all."""
+    from storepulse.streaming.ingestion import replay_unrouted
+
+    refunds = replay_unrouted(spark, run_ingestion(spark, data_dir), M.REFUNDS)
+    return refunds.select("shop_id", "refund_id", "created_at", "updated_at", "published_at")

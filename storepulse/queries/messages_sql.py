@@ -275,3 +275,20 @@ SELECT shop_id, order_id, published_at, line->>'id' AS line_id, line->>'product_
     AS total_price
 FROM l WHERE line IS NOT NULL AND json_type(line) <> 'NULL'
 """
+
+UNROUTED_REPLAY_SQL = f"""
+WITH {_PARSED}
+SELECT j->>'shop_id' AS shop_id, j->>'id' AS refund_id, {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, published_at
+FROM p WHERE j->>'type' = 'refund_created'
+"""
+
+SHOP_DASHBOARD_REFRESH_SQL = f"""
+WITH o AS ({CURRENT_ORDERS_SQL}), p AS ({CURRENT_PRODUCTS_SQL}), s AS ({CURRENT_SUBSCRIPTIONS_SQL}),
+shops AS (SELECT shop_id FROM o UNION SELECT shop_id FROM p UNION SELECT shop_id FROM s)
+SELECT shop_id, (SELECT COUNT(*) FROM o WHERE o.shop_id = shops.shop_id AND {_RECENT.format(days=30)}) AS recent_orders,
+  COALESCE((SELECT CAST(SUM(total_price) AS DECIMAL(28,2)) FROM o WHERE o.shop_id = shops.shop_id AND {_RECENT.format(days=30)}), 0) AS recent_revenue,
+  (SELECT COUNT(*) FROM s WHERE s.shop_id = shops.shop_id AND status = 'active') AS active_subscriptions,
+  COALESCE((SELECT CAST(SUM(price * quantity) AS DECIMAL(38,2)) FROM s WHERE s.shop_id = shops.shop_id AND status = 'active'), 0) AS recurring_revenue,
+  (SELECT COUNT(*) FROM p WHERE p.shop_id = shops.shop_id AND status = 'active') AS active_products
+FROM shops WHERE shop_id IS NOT NULL
+"""

@@ -1,8 +1,8 @@
 """Writers: the partitioned event log, rollup tables, entity tables, JSON delivery.
 
-Tables live in the Spark catalog, so partitions are replaced with
-``INSERT OVERWRITE`` (dynamic partition overwrite) and removed with
-``ALTER TABLE ... DROP PARTITION``; the library itself never deletes files.
+Tables live in the Spark catalog. Partitions of the event log and of stored
+reports are replaced by a new version of the table, those of ingested tables
+with ``INSERT OVERWRITE``; the library itself never deletes files.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from pyspark.sql.types import IntegerType, StringType
 
 from storepulse.session import run_dir
 from storepulse.sources.schemas import EVENT_FIELDS
+from storepulse.sources.versions import create_versioned_table, current_table, replace_partitions
 
 # Sort order inside the log's files: rows of one tenant and time range sit
 # together, so Parquet statistics skip most row groups for time-bounded reads.
+LOG_PARTITIONS = ["tenant_id", "event_month"]
+LOG_RANGES = ["tenant_id", "event_month", "event_time", "event_id"]
 LOG_SORT = ["tenant_id", "event_month", "event_time", "event_type", "subscription_id", "event_id"]
 
 
@@ -40,8 +43,7 @@ def _ddl(fields) -> str:
 def create_event_log(spark: SparkSession, table: str) -> str:
     """Creates the event log if absent: Parquet, partitioned by tenant and month."""
     fields = list(EVENT_FIELDS) + [("event_month", IntegerType())]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(fields)}) USING parquet "
-              f"PARTITIONED BY (tenant_id, event_month)")
+    create_versioned_table(spark, table, _ddl(fields), LOG_PARTITIONS)
     return table
 
 
@@ -68,12 +70,18 @@ def append_sorted(df: DataFrame, table: str, sort_cols: list[str], range_cols: l
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = table_columns(spark, table)
     (df.repartitionByRange(n, *range_cols).sortWithinPartitions(*sort_cols)
-     .select(*cols).write.insertInto(table))
+     .select(*cols).write.insertInto(current_table(spark, table)))
 
 
 def append_event_log(df: DataFrame, table: str, num_partitions: int | None = None) -> None:
     """Appends conformed rows to the event log in its sort order."""
-    append_sorted(df, table, LOG_SORT, ["tenant_id", "event_month", "event_time", "event_id"], num_partitions)
+    append_sorted(df, table, LOG_SORT, LOG_RANGES, num_partitions)
+
+
+def replace_log_months(df: DataFrame, table: str, replaced: Iterable[tuple[str, int]]) -> None:
+    """Makes the given tenants' months of the event log hold exactly ``df``, all at once."""
+    rows = df.repartitionByRange(*LOG_RANGES).sortWithinPartitions(*LOG_SORT)
+    replace_partitions(rows, table, [dict(zip(LOG_PARTITIONS, spec, strict=True)) for spec in replaced])
 
 
 def overwrite_partitions(df: DataFrame, table: str) -> None:
@@ -81,30 +89,19 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     if spark.conf.get("spark.sql.sources.partitionOverwriteMode", None) != "dynamic":
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.select(*table_columns(spark, table)).write.insertInto(table, overwrite=True)
-
-
-def sql_literal(value) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, (int, float)):
-        return str(value)
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def drop_partitions(spark: SparkSession, table: str, specs: Iterable[dict]) -> int:
-    """Drops the given partitions of a catalog table; returns how many."""
-    n = 0
-    for spec in specs:
-        parts = ", ".join(f"{k} = {sql_literal(v)}" for k, v in spec.items())
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({parts})")
-        n += 1
-    return n
+    df.select(*table_columns(spark, table)).write.insertInto(current_table(spark, table), overwrite=True)
 
 
 def write_table(df: DataFrame, columns: list[str], target: str, mode: str = "append",
                 jdbc_url: str | None = None, batch_size: int = 30000, properties: dict | None = None) -> None:
-    """Writes chosen columns to a catalog table, or over JDBC in batches."""
+    """Writes chosen columns to a catalog table, or over JDBC in batches.
+
+    Rows are appended by name: the columns' order doesn't matter, and columns
+    of the target that aren't listed stay null. A column that the rows or the
+    target lack is an error, raised before anything is written.
+    """
+    if missing := [c for c in columns if c not in df.columns]:
+        raise ValueError(f"the rows have no columns {missing}")
     out = df.select(*columns)
     if jdbc_url:
         writer = (out.write.format("jdbc").option("url", jdbc_url).option("dbtable", target)
@@ -112,8 +109,13 @@ def write_table(df: DataFrame, columns: list[str], target: str, mode: str = "app
         for key, value in (properties or {}).items():
             writer = writer.option(key, value)
         writer.save()
+    elif mode == "append":
+        schema = df.sparkSession.table(target).schema
+        if missing := [c for c in columns if c not in schema.names]:
+            raise ValueError(f"{target} has no columns {missing}")
+        out.select(*[(F.col(f.name) if f.name in columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]).write.insertInto(target)
     else:
-        out.write.mode(mode).saveAsTable(target) if mode != "append" else out.write.insertInto(target)
+        out.write.mode(mode).saveAsTable(target)
 
 
 def publish_json(df: DataFrame, targets: dict[str, str], json_col: str = "json", batch: str | None = None) -> None:

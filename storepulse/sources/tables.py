@@ -7,6 +7,7 @@ key so that one scan is spread over many tasks.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,6 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, *, partition_colu
     return reader.load()
 
 
-def read_query(spark: SparkSession, sql: str, args: dict | None = None) -> DataFrame:
-    """Run a parameterised query over registered views; values bind as literals."""
-    return spark.sql(sql, args=args or {})
-
-
 def store_from_jdbc(spark: SparkSession, url: str, properties: dict | None = None,
                     partitioning: dict[str, tuple[str, int, int, int]] | None = None,
                     table_names: dict[str, str] | None = None) -> "StoreTables":
@@ -141,3 +137,14 @@ class StoreTables:
     @property
     def subscription_lines(self) -> DataFrame:
         return self.table("subscription_lines")
+
+    def query(self, sql: str, args: dict | None = None) -> DataFrame:
+        """The result of a query over these tables, which it finds as temporary views by their names.
+
+        Values for its named placeholders (``:name``) are bound as data, never
+        as part of the query. A placeholder without a value is an error.
+        """
+        for name in OPERATIONAL_SCHEMAS:
+            if re.search(rf"\b{name}\b", sql):
+                self.table(name).createOrReplaceTempView(name)
+        return self.spark.sql(sql, args=args or {})

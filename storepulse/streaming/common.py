@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storepulse.session import run_dir
 from storepulse.sources.schemas import OPERATIONAL_SCHEMAS
 from storepulse.sources.sinks import overwrite_partitions, stage
+from storepulse.sources.versions import create_versioned_table
 
 MESSAGE_KEY = ["routing_key", "published_at", "payload_digest"]
 
@@ -78,14 +79,9 @@ def drop_redeliveries(parsed: DataFrame, ttl: str = "1 day") -> DataFrame:
 
 
 def ensure_table(df: DataFrame, table: str, partition_cols: list[str]) -> None:
-    """Creates a Parquet table with ``df``'s schema if absent (DDL only, no job)."""
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        fields = [f for f in df.schema.fields if f.name not in partition_cols]
-        fields += [df.schema[c] for c in partition_cols]
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        parts = ", ".join(f"`{c}`" for c in partition_cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY ({parts})")
+    """Creates a versioned Parquet table with ``df``'s schema if absent (DDL only, no job)."""
+    fields = [f for f in df.schema.fields if f.name not in partition_cols] + [df.schema[c] for c in partition_cols]
+    create_versioned_table(df.sparkSession, table, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), partition_cols)
 
 
 def upsert_by_key(batch: DataFrame, table: str, keys: list[str], partition_col: str) -> None:

@@ -17,8 +17,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, parse_messages, route_messages, with_digest
+from storepulse.operators.messages import DEFAULT_ROUTES, UNROUTED, Route, parse_messages, route_messages, with_digest
 from storepulse.sources.sinks import overwrite_partitions, stage
+from storepulse.sources.versions import replace_partitions
 from storepulse.streaming.common import drop_redeliveries, ensure_table, message_stream, run_available
 
 ENTITY_PARTITIONS = ["month", "stream_id", "batch_id"]
@@ -111,6 +112,27 @@ def ingest_messages(spark: SparkSession, folder: str, database: str, checkpoint:
     return q
 
 
+def replay_unrouted(spark: SparkSession, database: str, route: Route) -> DataFrame:
+    """Moves the stored messages that a new route takes from the catch-all to the route's table.
+
+    Returns that table. The messages are written first, without those that it
+    already holds, and then the catch-all's partitions without them replace the
+    old ones, all at once. A run after a stop so finishes the move and neither
+    loses nor repeats a message; with nothing left to move nothing changes.
+    """
+    stored = spark.table(f"{database}.{UNROUTED}")
+    taken = F.coalesce(F.col("event_type").isin(*route.types), F.lit(False))
+    moved = stage(stored.where(taken), "replay-moved")
+    messages = moved.select("routing_key", F.col("event_data").alias("payload"), F.col("event_timestamp").alias("published_at"), "payload_digest")
+    write_routed_batch(parse_messages(messages), 0, database, (route,), dedupe=False, stream_id=f"replay-{uuid.uuid4().hex}")
+    partitions = moved.select(*ENTITY_PARTITIONS).distinct()
+    touched = [r.asDict() for r in partitions.collect()]
+    if touched:
+        same = [stored[c].eqNullSafe(partitions[c]) for c in ENTITY_PARTITIONS]
+        replace_partitions(stage(stored.where(~taken).join(partitions, same, "left_semi"), "replay-left"), f"{database}.{UNROUTED}", touched)
+    return spark.table(f"{database}.{route.name}")
+
+
 def ingested_destinations(spark: SparkSession, database: str) -> DataFrame:
     """One row per stored message: destination, shop, type, entity id, publish time."""
     parts = []

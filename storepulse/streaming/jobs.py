@@ -3,18 +3,15 @@ and current-state tables maintained by merging each new version."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DecimalType
 
 from storepulse.operators.messages import (
     CURRENT_ORDER_COLUMNS, CURRENT_PRODUCT_COLUMNS, CURRENT_SUBSCRIPTION_COLUMNS, destination,
-    flatten_orders, flatten_products, flatten_subscriptions, latest_version, parse_messages,
+    flatten_orders, flatten_products, flatten_subscriptions, latest_version, parse_messages, with_digest,
 )
 from storepulse.sources.sinks import overwrite_partitions, stage
 from storepulse.streaming.common import (
@@ -22,39 +19,48 @@ from storepulse.streaming.common import (
 )
 
 
+KEPT_MESSAGES = "routing_key string, payload string, published_at timestamp, payload_digest string, day date, stream_id string, batch_id long"
+
+
 def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                          file_glob: str | None = None, ttl: str = "300 seconds", keep_state: str = "1 day") -> None:
+                          file_glob: str | None = None, ttl: str = "300 seconds") -> None:
     """Writes the stream without redeliveries to Parquet at ``output``.
 
-    A repeat of a routing key and payload published within ``ttl`` of
-    a kept one is dropped. What was kept is remembered until a message hasn't
-    come again for ``keep_state``; messages may arrive in any order, and none
-    is dropped for being late. Exactly once across restarts through the file
-    sink's log.
+    A repeat of a routing key and payload published within ``ttl`` of a kept
+    one is dropped; messages without a publishing time are repeats of one
+    another. Messages may arrive in any order, and none is dropped for being
+    late: what was kept is read from the output itself, from the days around
+    the batch's times only. A batch that is written again replaces itself, so
+    restarts neither lose nor repeat a message.
     """
-    stream = message_stream(spark, folder, file_glob).withColumn("arrived", F.current_timestamp()).withWatermark("arrived", "1 minute")
-    within = pd.Timedelta(ttl)
-    patience = int(pd.Timedelta(keep_state).total_seconds() * 1000)
-
-    def first_copies(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept = [pd.Timestamp(t, unit="us") for t in (state.get[0] if state.exists else [])]
-        rows = pd.concat(frames).sort_values("published_at", kind="stable")
-        new = []
-        for at in rows["published_at"]:
-            new.append(all(abs(at - other) > within for other in kept))
-            if new[-1]:
-                kept.append(at)
-        state.update(([t.value // 1000 for t in kept],))
-        state.setTimeoutTimestamp(rows["arrived"].max().value // 1_000_000 + patience)
-        yield rows[new][["routing_key", "payload", "published_at"]]
-
-    out = (stream.withColumn("payload_digest", F.sha2("payload", 256)).groupBy("routing_key", "payload_digest")
-           .applyInPandasWithState(first_copies, "routing_key string, payload string, published_at timestamp",
-                                   "kept array<long>", "append", GroupStateTimeout.EventTimeTimeout))
-    run_available(out.writeStream.format("parquet").option("path", output), checkpoint)
+    spark.createDataFrame([], KEPT_MESSAGES).write.mode("ignore").parquet(output)
+    span = F.expr(f"INTERVAL {ttl}")
+    key = ["routing_key", "payload_digest"]
+
+    def free(times: Column, at: Column) -> Column:
+        return ~F.exists(times, lambda t: t.eqNullSafe(at) | t.between(at - span, at + span))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        rows = stage(with_digest(batch).distinct(), "dedupe-batch")
+        times = rows.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("published_at"))).alias("new"))
+        # A day and what lies within the span of it, as whole days; messages without a time have no day.
+        days = F.explode(F.sequence(F.to_date(F.col("published_at") - span), F.to_date(F.col("published_at") + span)))
+        near = [r[0] for r in rows.select(days).distinct().collect()]
+        stored = (spark.read.schema(KEPT_MESSAGES).parquet(output)
+                  .where((F.col("day").isin(near) | F.col("day").isNull()) & ((F.col("stream_id") != stream_id) | (F.col("batch_id") != batch_id)))
+                  .groupBy(*key).agg(F.collect_list(F.struct("published_at")).alias("old")))
+        known = F.transform(F.coalesce("old", F.array().cast("array<struct<published_at: timestamp>>")), lambda x: x["published_at"])
+        kept = F.aggregate("new", F.struct(known.alias("all"), F.array().cast("array<timestamp>").alias("new")), lambda seen, x: F.when(
+            free(seen["all"], x["published_at"]),
+            F.struct(F.array_append(seen["all"], x["published_at"]).alias("all"), F.array_append(seen["new"], x["published_at"]).alias("new"))).otherwise(seen))
+        first = (times.join(stored, [times[k].eqNullSafe(stored[k]) for k in key], "left")
+                 .select(*[times[k].alias(f"k_{k}") for k in key], F.explode(kept["new"]).alias("k_published_at")))
+        new = rows.join(first, [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in [*key, "published_at"]], "left_semi")
+        (new.withColumn("day", F.to_date("published_at")).withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "stream_id", "batch_id").parquet(output))
+
+    run_available(message_stream(spark, folder, file_glob).writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def shop_revenue_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
@@ -148,4 +154,3 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
             df.unpersist()
 
     run_available(parsed.writeStream.foreachBatch(on_batch), checkpoint)
-

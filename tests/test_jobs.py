@@ -72,7 +72,7 @@ def _until(store: StoreTables, spark, cutoff) -> StoreTables:
         "dunning_counters": t.counters.where(F.col("updated_at") < c),
         "line_items": t.line_items.where(F.col("updated_at") < c),
         "shipments": t.shipments, "subscription_orders": t.links, "billing_policies": t.policies,
-        "selling_plans": t.plans,
+        "selling_plans": t.plans, "subscription_lines": t.subscription_lines.where(F.col("created_at") < c),
     }
     return StoreTables(spark, None, frames)
 

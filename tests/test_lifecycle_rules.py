@@ -205,3 +205,14 @@ def test_link_to_missing_subscription_sets_the_column_but_not_the_hash(spark):
         event_id(F.lit(T), F.col("t"), F.lit("order_created"), F.lit("recurring"), F.lit(None).cast("string"),
                  F.lit(1)).alias("id")).first()["id"]
     assert row["event_id"] == want
+
+
+def test_subscription_lines_add_to_the_subtotal_profile_only(spark):
+    t = tables(spark, subscriptions=[dict(id=1, customer_id="c", source="web", currency_code="USD")],
+               subscription_lines=[dict(id=1, subscription_id=1, price=money("2.505"), one_off=True, created_at=ts("2025-01-02 03:04:05")),
+                                   dict(id=2, subscription_id=1, price=money(1), one_off=False, created_at=ts("2025-01-02 03:04:05")),
+                                   dict(id=3, subscription_id=1, price=money(1), one_off=True, created_at=ts("2025-01-03 00:00:00"), deleted_at=ts("2025-01-04 00:00:00")),
+                                   dict(id=4, subscription_id=9, price=money(1), one_off=True, created_at=ts("2025-01-03 00:00:00"))])
+    (addon,) = _rows(L.event_log_union(t, T, "subtotal"))
+    assert (addon["revenue_type"], addon["price_cents"], addon["interval_days"], addon["channel"]) == ("addon", 251, 30, "web")
+    assert _rows(L.event_log_union(t, T, "basic")) == _rows(L.event_log_union(t, T, "net")) == []

@@ -112,7 +112,7 @@ def test_revenue_and_dedupe_streams_equal_batch(spark, landing, scratch):
     orders = M.flatten_orders(M.parse_messages(msgs))
     want = R.order_daily_stats(orders).select("shop_id", "date", "order_count", "total_revenue")
     assert spark_rows(spark.table(f"{db}.rev").select(*want.columns)) == spark_rows(want)
-    deduped = spark.read.parquet(out)
+    deduped = spark.read.parquet(out).select(*msgs.columns)
     assert deduped.count() == msgs.distinct().count()
     assert spark_rows(deduped) == spark_rows(msgs.distinct())
 
@@ -164,3 +164,11 @@ def test_a_new_checkpoint_on_stored_tables_neither_loses_nor_repeats_messages(sp
         assert sorted(r[0] for r in spark.table(f"{db}.orders").select("order_id").collect()) == [str(i) for i in range(run + 1)]
         assert spark.table(f"{db}.unrouted_events").count() == run + 1
     assert spark.table(f"{db}.orders").select("stream_id").distinct().count() == 2
+
+
+def test_messages_without_a_time_are_kept_once_across_restarts(spark, scratch):
+    folder, out, checkpoint = f"{scratch}/timeless-{uuid.uuid4().hex[:6]}", f"{scratch}/timeless-out-{uuid.uuid4().hex[:6]}", _ckpt(scratch, "timeless")
+    for rows in ([("s1.a", "{}", None), ("s1.a", "{}", None)], [("s1.a", "{}", None), ("s1.b", "{}", None)], [(None, None, None), (None, None, None)]):
+        spark.createDataFrame(rows, "routing_key string, payload string, published_at timestamp").coalesce(1).write.mode("append").parquet(folder)
+        S.dedupe_message_stream(spark, folder, out, checkpoint)
+    assert sorted(str(r["routing_key"]) for r in spark.read.parquet(out).collect()) == ["None", "s1.a", "s1.b"]

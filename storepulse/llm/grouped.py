@@ -76,10 +76,14 @@ def _whole_groups(rows: DataFrame, total: int, linked: Linked, block: int) -> Da
 
 
 def _edges(frame: pd.DataFrame, linked: Linked) -> pd.DataFrame:
+    # A node may come from several tasks.
+    frame = frame.drop_duplicates(["grp", "part", "node"])
     groups, nodes = frame["grp"].to_numpy(), frame["node"].to_numpy()
     loads, parts = frame["load"].to_numpy(), frame["part"].to_numpy()
     crossed = bool(parts.any())
     root = np.arange(len(nodes))
+    number = np.cumsum(np.diff(groups, prepend=groups[:1]) != 0)  # of each node's group
+    apart = np.bincount(number) - 1 if len(nodes) else root  # by group: edges until all its nodes are connected
 
     def find(i: int) -> int:
         while root[i] != i:
@@ -92,6 +96,7 @@ def _edges(frame: pd.DataFrame, linked: Linked) -> pd.DataFrame:
     step = 1
     # Neighbours at distance 1, 2, ... within the groups; long groups last longest.
     while len(first := first[first + step < len(nodes)]) and len(first := first[groups[first] == groups[first + step]]):
+        first = first[apart[number[first]] > 0]
         pairs = first[[find(i) != find(i + step) for i in first.tolist()]]
         if crossed:
             pairs = pairs[parts[pairs] != parts[pairs + step]]
@@ -100,6 +105,7 @@ def _edges(frame: pd.DataFrame, linked: Linked) -> pd.DataFrame:
                 x, y = find(i), find(i + step)
                 if x != y:
                     root[max(x, y)] = min(x, y)
+                    apart[number[i]] -= 1
                     found.append((nodes[i], nodes[i + step]))
         step += 1
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")

@@ -154,18 +154,23 @@ def _exact_edges(docs: DataFrame, id_column: str, text_column: str, classes: Dat
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
+        done: set[int] = set()
         for frame in frames:
+            # Repeated rows of one class need only one set.
+            frame = frame[~frame["node"].isin(done) & ~frame.duplicated(["node", "text_key"])]
             found = [np.unique(shingle_hashes(word_hashes(x, known), shingle_words)).tobytes() for x in frame.pop("text")]
             digests = [np.frombuffer(xxhash.xxh3_128_digest(x), np.int64) for x in found]
             # Another text may have the same id.
             same = np.array([(*d,) == (a, b) for d, a, b in zip(digests, frame["set_a"], frame["set_b"], strict=True)], bool)
-            yield frame.assign(load=found)[same][["grp", "node", "load", "size"]]
+            frame = frame.assign(load=found)[same].drop_duplicates("node")
+            done.update(frame["node"])
+            yield frame[["grp", "node", "load", "size"]]
 
     candidates = candidates.withColumnRenamed("component", "grp")
     counts = candidates.groupBy("grp").agg(F.count("*").alias("size")).checkpoint()
     largest, total = counts.agg(F.coalesce(F.max("size"), F.lit(0)), F.coalesce(F.sum("size"), F.lit(0))).first()
     wanted = candidates.join(counts, "grp").join(classes.select("node", "set_a", "set_b", F.col("lowest").alias("id")), "node")
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).cast("binary").alias("text"))
     rows = texts.join(wanted, "id").mapInPandas(sets, "grp long, node long, load binary, size long")
     return link_groups(rows, alike, block, largest, total)
 

@@ -25,9 +25,9 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: A name, an assignment operator, then a quoted literal or a bare value.
+#: A name, an assignment operator, then a quoted literal or a bare value. A name starts only where none goes on.
 BINDING = re.compile(
-    r"""(?<![\w$])([A-Za-z_$][\w$.-]*+)["'\]]*+[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+"""
+    r"""(?<![\w$.-])([\w$.-]++)["'\]]*+[ \t]*+(?:=>|:=|=(?!=)|:)[ \t]*+"""
     r"""(?:"((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|([^\s"',;(){}\[\]]++))""")
 NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 REFERENCE = re.compile(r"\$?\{?([A-Za-z_$][\w$.]*)\}?")
@@ -54,16 +54,22 @@ def scan_text(text: str | None) -> list[tuple[int, int, str]]:
 def _named_literals(text: str) -> set[tuple[int, int]]:
     """Spans of literals that reach a sensitive name and look like a credential."""
     literals: dict[str, tuple[int, int]] = {}  # what each name stands for at this point of the text
+    scores: dict[tuple[int, int], int] = {}
     found = set()
     for m in BINDING.finditer(text):
-        group = m.lastindex
+        name, group = m[1].lstrip("0123456789.-"), m.lastindex
         value, span = m[group], m.span(group)
         reference = REFERENCE.fullmatch(value)
         if group == 4 and reference and reference[1] in literals:
             span = literals[reference[1]]
-        literals[m[1]] = span
-        if _name_score(m[1]) and _name_score(m[1]) + _literal_score(text[slice(*span)]) >= LEAST_SCORE:
-            found.add(span)
+        if not name:
+            continue
+        literals[name] = span
+        if sensitive := _name_score(name):
+            if span not in scores:
+                scores[span] = _literal_score(text[slice(*span)])
+            if sensitive + scores[span] >= LEAST_SCORE:
+                found.add(span)
     return found
 
 

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
 from storepulse.llm.near_dup import keep_one_of_each_group, near_duplicates
@@ -77,3 +78,12 @@ def test_components_of_paths_and_stars(spark):
     found = connected_components(spark.createDataFrame([*path, *star, (3, 3)], "a long, b long")).collect()
     assert {r.node: r.component for r in found} == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, *range(10, 60)]}
     assert len(found) == 61 + 51
+
+
+def test_very_many_repeated_rows_beside_a_near_copy(spark):
+    """Repeated rows count as one text, however many there are."""
+    text = " ".join(f"w{i}" for i in range(200))
+    rows = spark.range(50_000).select(F.lit(7).alias("doc_id"), F.lit(text).alias("text")).union(
+        spark.createDataFrame([(3, text + " more"), (9, "something else altogether, as five words")], "doc_id int, text string"))
+    found = near_duplicates(rows).groupBy("doc_id", "component_id").count().collect()
+    assert sorted(map(tuple, found)) == [(3, 3, 1), (7, 3, 50_000), (9, 9, 1)]

@@ -32,7 +32,7 @@ from storepulse.session import ensure_checkpoint_dir, run_dir
 #: Pairs of ids whose counts every task gets: the most frequent ones. All others are counted by a join.
 FREQUENT_PAIRS = 1_000_000
 #: Parts whose ids a task remembers, and characters that it aligns at a time.
-REMEMBERED, ALIGNED_CHARACTERS = 250_000, 1_000_000
+REMEMBERED, ALIGNED_CHARACTERS = 250_000, 250_000
 #: Bytes of results that a task hands over at a time.
 SENT_BYTES = 8_000_000
 

@@ -33,8 +33,8 @@ from storepulse.session import ensure_checkpoint_dir, run_dir
 FREQUENT_PAIRS = 1_000_000
 #: Parts whose ids a task remembers, and characters that it aligns at a time.
 REMEMBERED, ALIGNED_CHARACTERS = 250_000, 250_000
-#: Bytes of results that a task hands over at a time.
-SENT_BYTES = 8_000_000
+#: Bytes of results that a task hands over at a time, and rows that it takes at a time.
+SENT_BYTES, TAKEN_ROWS = 8_000_000, 1000
 
 PART_START = re.compile(r"(?<!\s)(?=\x20\S)")
 ODD_SPACE = re.compile(r"\x20(?:\s|$)|\0")
@@ -272,6 +272,18 @@ def with_link_counts(aligned: DataFrame, frequent: int = FREQUENT_PAIRS) -> Data
     The most frequent pairs, up to ``frequent``, are sent to every task. Only
     links of rarer pairs are shuffled, and none of their keys can be hot.
     """
+    # A row's links may take many times the room of its text: few rows at a time keep tasks small.
+    spark = aligned.sparkSession
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, TAKEN_ROWS)
+    try:
+        return _counted_links(aligned, frequent)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _counted_links(aligned: DataFrame, frequent: int) -> DataFrame:
     spark = aligned.sparkSession
     ensure_checkpoint_dir(spark)
     path = run_dir(spark, "token-links")

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.session import run_dir
 from storepulse.sources.schemas import OPERATIONAL_SCHEMAS
 from storepulse.sources.sinks import overwrite_partitions, stage
 from storepulse.sources.versions import create_versioned_table

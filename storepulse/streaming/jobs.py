@@ -19,7 +19,7 @@ from storepulse.streaming.common import (
 )
 
 
-KEPT_MESSAGES = "routing_key string, payload string, published_at timestamp, payload_digest string, day date, stream_id string, batch_id long"
+KEPT_MESSAGES = "routing_key string, payload string, published_at timestamp, payload_digest string, month date, stream_id string, batch_id long"
 
 
 def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpoint: str,
@@ -29,7 +29,7 @@ def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpo
     A repeat of a routing key and payload published within ``ttl`` of a kept
     one is dropped; messages without a publishing time are repeats of one
     another. Messages may arrive in any order, and none is dropped for being
-    late: what was kept is read from the output itself, from the days around
+    late: what was kept is read from the output itself, from the months around
     the batch's times only. A batch that is written again replaces itself, so
     restarts neither lose nor repeat a message.
     """
@@ -44,11 +44,11 @@ def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpo
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows = stage(with_digest(batch).distinct(), "dedupe-batch")
         times = rows.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("published_at"))).alias("new"))
-        # A day and what lies within the span of it, as whole days; messages without a time have no day.
-        days = F.explode(F.sequence(F.to_date(F.col("published_at") - span), F.to_date(F.col("published_at") + span)))
-        near = [r[0] for r in rows.select(days).distinct().collect()]
+        # The months that lie within the span of a message; those without a time have no month.
+        first, last = (F.trunc(at, "month") for at in (F.col("published_at") - span, F.col("published_at") + span))
+        near = [r[0] for r in rows.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")))).distinct().collect()]
         stored = (spark.read.schema(KEPT_MESSAGES).parquet(output)
-                  .where((F.col("day").isin(near) | F.col("day").isNull()) & ((F.col("stream_id") != stream_id) | (F.col("batch_id") != batch_id)))
+                  .where((F.col("month").isin(near) | F.col("month").isNull()) & ((F.col("stream_id") != stream_id) | (F.col("batch_id") != batch_id)))
                   .groupBy(*key).agg(F.collect_list(F.struct("published_at")).alias("old")))
         known = F.transform(F.coalesce("old", F.array().cast("array<struct<published_at: timestamp>>")), lambda x: x["published_at"])
         kept = F.aggregate("new", F.struct(known.alias("all"), F.array().cast("array<timestamp>").alias("new")), lambda seen, x: F.when(
@@ -57,8 +57,8 @@ def dedupe_message_stream(spark: SparkSession, folder: str, output: str, checkpo
         first = (times.join(stored, [times[k].eqNullSafe(stored[k]) for k in key], "left")
                  .select(*[times[k].alias(f"k_{k}") for k in key], F.explode(kept["new"]).alias("k_published_at")))
         new = rows.join(first, [F.col(k).eqNullSafe(F.col(f"k_{k}")) for k in [*key, "published_at"]], "left_semi")
-        (new.withColumn("day", F.to_date("published_at")).withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "stream_id", "batch_id").parquet(output))
+        (new.withColumn("month", F.trunc("published_at", "month")).withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month", "stream_id", "batch_id").parquet(output))
 
     run_available(message_stream(spark, folder, file_glob).writeStream.foreachBatch(on_batch), checkpoint)
 

@@ -220,3 +220,38 @@ def failed_billing_recovery(log: DataFrame) -> DataFrame:
         F.count_if(F.col("end").isNull()).alias("unresolved_count"),
         F.sum(F.when(recovered, F.col("price_cents")).otherwise(0)).alias("recovered_cents"),
         F.sum(F.when(lost, F.col("price_cents")).otherwise(0)).alias("lost_cents"), F.avg(F.when(recovered, days)).alias("recovery_days"))
+
+
+def churn_risk(log: DataFrame, as_of: str = "2025-10-01", days: int = 60, past_periods: int = 6, prior_rows: int = 20) -> DataFrame:
+    """How likely each live subscription is to be cancelled within ``days`` of ``as_of``.
+
+    Learned from the log itself: subscriptions are looked at as they stood
+    ``days``, twice ``days`` and so on before ``as_of``, when it is known which
+    were cancelled in the ``days`` that followed. The risk is the share of those
+    in the same state with a latest event about as old. Shares of few
+    subscriptions are drawn towards the share of all with an event of that age,
+    and these towards the share of all, by the weight of ``prior_rows``
+    subscriptions. Events from ``as_of`` on are never read.
+    """
+    at = F.lit(as_of).cast("timestamp")
+    cuts = F.array(*[at - F.expr(f"INTERVAL {n * days} DAYS") for n in range(past_periods + 1)])
+    known = log.where((F.col("event_type").startswith("sub_") | F.col("event_type").startswith("dunning_")) & (F.col("event_time") < at))
+    newest_first = Window.partitionBy("subscription_id").orderBy(F.desc("event_time"), F.desc("event_id"))
+    cancelled_at = F.when(F.col("status_after") == "cancelled", F.col("event_time"))
+    spans = known.select("subscription_id", "customer_id", "status_after", "event_time", F.lag("event_time").over(newest_first).alias("until"),
+                         F.min(cancelled_at).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)).alias("cancelled_at"))
+    # Each event stands for its subscription at the cuts after it, up to the next event.
+    stood = F.filter(cuts, lambda cut: (cut > F.col("event_time")) & (F.col("until").isNull() | (cut <= F.col("until"))))
+    live = spans.where("status_after != 'cancelled'").withColumn("cut", F.explode(stood))
+    age = F.floor(F.log2(1 + (F.unix_seconds("cut") - F.unix_seconds("event_time")) / 86400)).alias("age")
+    lost = F.coalesce(F.col("cancelled_at") < F.col("cut") + F.expr(f"INTERVAL {days} DAYS"), F.lit(False))
+    live = live.select("subscription_id", "customer_id", "status_after", "cut", age, F.when(F.col("cut") < at, lost.cast("int")).alias("lost"))
+
+    # One row for each state and power of two of days.
+    shares = live.groupBy("status_after", "age").agg(F.count("lost").alias("n"), F.coalesce(F.sum("lost"), F.lit(0)).alias("k"))
+    everything, same_age = Window.partitionBy(), Window.partitionBy("age")
+    share = (F.sum("k").over(everything) + 1) / (F.sum("n").over(everything) + 2)
+    share = (F.sum("k").over(same_age) + prior_rows * share) / (F.sum("n").over(same_age) + prior_rows)
+    shares = shares.select("status_after", "age", ((F.col("k") + prior_rows * share) / (F.col("n") + prior_rows)).alias("risk"))
+    return (live.where(F.col("cut") == at).join(F.broadcast(shares), ["status_after", "age"])
+            .select("subscription_id", "customer_id", "status_after", "risk"))

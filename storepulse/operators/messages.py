@@ -141,6 +141,17 @@ def flatten_orders(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = Tr
     return _distinct(df, keep_keys, dedupe, columns)
 
 
+def order_lines(parsed: DataFrame) -> DataFrame:
+    """The latest version of each order with its lines: product, quantity and amount of each."""
+    m = F.col("msg")
+    lines = F.transform(F.array_compact(m["line_items"]), lambda line: F.struct(
+        line["product_id"].alias("product_id"), line["quantity"].try_cast("long").alias("quantity"), money_amount(line["total_price"]["amount"]).alias("total")))
+    versions = _of_type(parsed, ORDER_TYPES).select(
+        m["shop_id"].alias("shop_id"), m["id"].alias("order_id"), m["type"].alias("type"), m["currency"].alias("currency"), lines.alias("lines"),
+        parse_iso_utc(m["created_at"]).alias("created_at"), parse_iso_utc(m["updated_at"]).alias("updated_at"), "published_at")
+    return latest_version(versions, "order_id", ["created_at", "currency", "lines"])
+
+
 def flatten_subscriptions(parsed: DataFrame, keep_keys: bool = False, dedupe: bool = True,
                           columns: Sequence[str] = ()) -> DataFrame:
     """Subscription rows: interval, price and currency lifted from nested fields."""

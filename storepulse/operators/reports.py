@@ -255,3 +255,52 @@ def shop_dashboard(orders: DataFrame, products: DataFrame, subscriptions: DataFr
             .union(of(products, active_products=F.when(active, 1))))
     totals = {"recent_revenue": "decimal(28,2)", "recurring_revenue": "decimal(38,2)"}
     return rows.groupBy("shop_id").agg(*[F.sum(c).cast(totals.get(c, "bigint")).alias(c) for c in shares])
+
+
+def product_sales(order_lines: DataFrame) -> DataFrame:
+    """Orders, units and revenue per shop, month, product and currency.
+
+    Every line of an order counts, also a repeated one; an order counts once
+    for each of its products. Unreadable quantities and amounts add nothing.
+    """
+    lines = (order_lines.where(F.col("created_at").isNotNull())
+             .select("shop_id", F.trunc("created_at", "month").alias("month"), "currency", "order_id", F.explode("lines").alias("line")))
+    return (lines.groupBy("shop_id", "month", F.col("line.product_id").alias("product_id"), "currency")
+            .agg(F.count_distinct("order_id").alias("order_count"), F.coalesce(F.sum("line.quantity"), F.lit(0)).alias("units_sold"),
+                 F.coalesce(F.sum("line.total"), F.lit(0)).cast("decimal(38,2)").alias("revenue")))
+
+
+#: Days and months in each billing interval.
+BILLING_STEPS = {"day": (1, 0), "week": (7, 0), "month": (0, 1), "year": (0, 12)}
+
+
+def upcoming_billings(subscriptions: DataFrame, as_of: str, days: int = 90) -> DataFrame:
+    """Payments that each shop can expect on each of the ``days`` days from ``as_of`` on.
+
+    ``subscriptions`` holds each one's latest version. An active subscription is
+    billed at its next billing date and then at every interval, counted from
+    that date: the 31st becomes the last day of a shorter month, but stays the
+    31st in longer ones. Without a known interval only the first date counts.
+    """
+    start = F.to_date(F.lit(as_of))
+    last = F.date_add(start, days - 1)
+    step_days, step_months = (F.coalesce(*[F.when(F.col("interval") == name, F.lit(step[i]).cast("long") * F.col("interval_count"))
+                                           for name, step in BILLING_STEPS.items()]) for i in (0, 1))
+    first = F.to_date("next_billing_date").alias("first")
+    active = (subscriptions.where((F.col("status") == "active") & F.col("next_billing_date").isNotNull())
+              .select("shop_id", "currency", "price", "quantity", first, step_days.alias("step_days"), step_months.alias("step_months")))
+    monthly = F.col("step_months") > 0
+    step = F.when(monthly, F.col("step_months")).when(F.col("step_days") > 0, F.col("step_days"))
+
+    def steps_to(day):
+        months = (F.year(day) - F.year("first")) * 12 + F.month(day) - F.month("first")
+        return F.when(monthly, months).otherwise(F.date_diff(day, F.col("first"))) / step
+
+    # The numbers of the billings that can lie in the period.
+    low = F.coalesce(F.greatest(F.ceil(steps_to(start)), F.lit(0)), F.lit(0))
+    high = F.coalesce(F.floor(steps_to(last)), F.lit(0))
+    billed = active.select("*", step.alias("step"), F.explode(F.when(low <= high, F.sequence(low, high))).alias("n"))
+    gone = F.coalesce(F.col("n") * F.col("step"), F.lit(0)).cast("int")
+    date = F.when(monthly, F.add_months("first", gone)).otherwise(F.date_add("first", gone))
+    return (billed.withColumn("date", date).where(F.col("date").between(start, last)).groupBy("shop_id", "date", "currency")
+            .agg(F.count("*").alias("billing_count"), F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0)).cast("decimal(38,2)").alias("amount")))

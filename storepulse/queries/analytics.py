@@ -45,3 +45,8 @@ def customer_cohort_retention(spark, data_dir):
 def failed_billing_recovery(spark, data_dir):
     """How the default tenant's failed subscription billings end, by month and currency."""
     return A.failed_billing_recovery(backfill(spark, data_dir, start=None, end=None).written)
+
+
+def churn_risk(spark, data_dir, as_of="2025-10-01", days: int = 60):
+    """The default tenant's live subscriptions with their risk of being cancelled soon, learned from its event log."""
+    return A.churn_risk(backfill(spark, data_dir, start=None, end=None).written, as_of, days)

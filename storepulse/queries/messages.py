@@ -16,7 +16,7 @@ from storepulse.plans.rollups import refresh_rollup, refresh_shop_dashboard
 from storepulse.plans.views import create_tenant_views
 from storepulse.queries import DEFAULT_AS_OF
 from storepulse.queries.common import busiest_shop_of, parsed_messages, raw_messages
-from storepulse.sources.schemas import ORDER_PAYLOAD, PRODUCT_PAYLOAD, SUBSCRIPTION_PAYLOAD
+from storepulse.sources.schemas import ORDER_PAYLOAD, PRODUCT_PAYLOAD, SUBSCRIPTION_PAYLOAD, payload_subset
 from storepulse.session import prepare, run_database, run_dir
 
 
@@ -72,8 +72,6 @@ def unrouted_events(spark, data_dir):
 
 def explode_batches(spark, data_dir):
     """Order lines as rows: each distinct order message's line items, one row per line."""
-    from storepulse.sources.schemas import payload_subset
-
     p = parsed_messages(spark, data_dir, payload_subset("type", "id", "shop_id", "line_items"))
     orders = (p.where(F.col("parse_ok") & F.col("msg.type").isin(*M.ORDER_TYPES))
               .dropDuplicates(["routing_key", "published_at", "payload_digest"])
@@ -153,6 +151,18 @@ def weekly_subscriptions(spark, data_dir, shop: str | None = None):
     return R.weekly_subscriptions(_subscriptions(spark, data_dir, "shop_id", "type", "created_at"), _shop(spark, data_dir, shop))
 
 
+def product_sales(spark, data_dir):
+    """Units sold and revenue per product, month and shop, from the latest version of each order."""
+    return R.product_sales(M.order_lines(parsed_messages(spark, data_dir, payload_subset("type", "id", "shop_id", "created_at", "updated_at", "currency", "line_items"))))
+
+
+def upcoming_billings(spark, data_dir, as_of=DEFAULT_AS_OF, days: int = 90):
+    """Calendar of the subscription payments that each shop can expect."""
+    columns = ["status", "next_billing_date", "interval", "interval_count", "price", "quantity", "currency"]
+    versions = _subscriptions(spark, data_dir, "shop_id", "subscription_id", "type", "updated_at", *columns)
+    return R.upcoming_billings(M.latest_version(versions, "subscription_id", columns), as_of, days)
+
+
 def latest_products(spark, data_dir, shop: str | None = None, n: int = 10):
     return R.latest_rows(_products(spark, data_dir), _shop(spark, data_dir, shop), "product_id",
                          ["product_id", "title", "product_type", "status", "updated_at", "published_at"], n)

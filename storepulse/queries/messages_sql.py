@@ -292,3 +292,29 @@ SELECT shop_id, (SELECT COUNT(*) FROM o WHERE o.shop_id = shops.shop_id AND {_RE
   (SELECT COUNT(*) FROM p WHERE p.shop_id = shops.shop_id AND status = 'active') AS active_products
 FROM shops WHERE shop_id IS NOT NULL
 """
+
+PRODUCT_SALES_SQL = f"""
+WITH {_PARSED},
+o AS (SELECT j->>'shop_id' AS shop_id, j->>'id' AS order_id, j->>'type' AS type, j->>'currency' AS currency, j->'line_items' AS lines,
+             {_ts('created_at')} AS created_at, {_ts('updated_at')} AS updated_at, published_at
+      FROM p WHERE j->>'type' IN ('order_created', 'order_updated')),
+v AS ({_LATEST.format(id="order_id", src="o", cols="*")}),
+l AS (SELECT shop_id, order_id, currency, created_at, unnest(CAST(lines AS JSON[])) AS line FROM v WHERE created_at IS NOT NULL)
+SELECT shop_id, CAST(date_trunc('month', created_at) AS DATE) AS month, line->>'product_id' AS product_id, currency,
+  COUNT(DISTINCT order_id) AS order_count, COALESCE(SUM(TRY_CAST(line->>'quantity' AS BIGINT)), 0) AS units_sold,
+  COALESCE(SUM(TRY_CAST(line->'total_price'->>'amount' AS DECIMAL(18,2))), 0) AS revenue
+FROM l WHERE line IS NOT NULL AND json_type(line) <> 'NULL' GROUP BY ALL
+"""
+
+UPCOMING_BILLINGS_SQL = f"""
+WITH {FLAT_SUBSCRIPTIONS},
+v AS ({_LATEST.format(id="subscription_id", src="subs", cols="*")}),
+a AS (SELECT *, CAST(next_billing_date AS DATE) AS first, COALESCE(interval IN ('day', 'week', 'month', 'year') AND interval_count >= 1, false) AS again
+      FROM v WHERE status = 'active' AND next_billing_date IS NOT NULL),
+n AS (SELECT *, unnest(range(0, CASE WHEN again THEN greatest(1, 90 + datediff('day', first, DATE '{DEFAULT_AS_OF}')) ELSE 1 END)) AS n FROM a),
+d AS (SELECT *, CASE WHEN n = 0 THEN first
+                     WHEN interval IN ('day', 'week') THEN first + CAST(n * interval_count * (CASE interval WHEN 'week' THEN 7 ELSE 1 END) AS INTEGER)
+                     ELSE CAST(first + to_months(CAST(n * interval_count * (CASE interval WHEN 'year' THEN 12 ELSE 1 END) AS INTEGER)) AS DATE) END AS date FROM n)
+SELECT shop_id, date, currency, COUNT(*) AS billing_count, COALESCE(SUM(price * quantity), 0) AS amount
+FROM d WHERE date >= DATE '{DEFAULT_AS_OF}' AND date < DATE '{DEFAULT_AS_OF}' + 90 GROUP BY ALL
+"""

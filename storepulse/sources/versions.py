@@ -41,7 +41,7 @@ def replace_partitions(rows: DataFrame, name: str, replaced: Iterable[dict]) ->
     """Makes the partitions ``replaced`` hold exactly ``rows``; those without rows are gone.
 
     Partitions are given by the values of all their columns. ``rows`` must lie
-    in these partitions and must not be read from the table itself.
+    in these partitions. They may be read from the current version, whose files stay.
     """
     spark = rows.sparkSession
     old, new = current_table(spark, name), _new_name(name)

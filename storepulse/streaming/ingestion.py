@@ -25,9 +25,13 @@ from storepulse.streaming.common import drop_redeliveries, ensure_table, message
 ENTITY_PARTITIONS = ["month", "stream_id", "batch_id"]
 
 
-def _without_stored(rows: DataFrame, table: str, time_column: str, stream_id: str) -> DataFrame:
-    """The rows whose message no other stream has stored; reads only the rows' months of the table."""
-    others = rows.sparkSession.table(table).where(F.col("stream_id") != stream_id)
+def _without_stored(rows: DataFrame, table: str, time_column: str, stream_id: str, repeated: bool) -> DataFrame:
+    """The rows whose message no other stream has stored; reads only the rows' months of the table.
+
+    A ``repeated`` batch may lie in a merged partition of its own stream, too.
+    """
+    elsewhere = F.col("stream_id") != stream_id
+    others = rows.sparkSession.table(table).where(elsewhere | (F.col("batch_id") < 0) if repeated else elsewhere)
     if others.isEmpty():
         return rows
     months = [r[0] for r in rows.select("month").distinct().collect()]
@@ -45,11 +49,13 @@ def _month_col(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=DEFAULT_ROUTES,
-                       dedupe: bool = True, stream_id: str = "batch") -> dict:
+                       dedupe: bool = True, stream_id: str = "batch", repeated: bool = True) -> dict:
     """Writes one batch of parsed messages to the route tables; returns row counts.
 
     ``dedupe=False`` when the batch is already free of redeliveries. Writing a
-    batch of the same stream and number again replaces it.
+    batch of the same stream and number again replaces it, or adds nothing if
+    its rows have been merged with others since; ``repeated=False`` when it
+    can't have been written before.
     """
     spark = parsed.sparkSession
     parsed = parsed.persist()
@@ -65,7 +71,7 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
                    .withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id).cast("long")))
             table = f"{database}.{name}"
             ensure_table(out, table, ENTITY_PARTITIONS)
-            new = _without_stored(out, table, "event_timestamp" if name == UNROUTED else "published_at", stream_id)
+            new = _without_stored(out, table, "event_timestamp" if name == UNROUTED else "published_at", stream_id, repeated)
             # The rows kept are written before the table's partitions are replaced, as they were found by reading it.
             out = new if new is out else stage(new, f"ingest-{name}")
             obs = Observation(f"{name}_{batch_id}_{uuid.uuid4().hex[:8]}")
@@ -100,7 +106,8 @@ def ingest_messages(spark: SparkSession, folder: str, database: str, checkpoint:
     def on_batch(df: DataFrame, batch_id: int) -> None:
         # Spark names the stream by an id that its checkpoint keeps.
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        counts = write_routed_batch(df, batch_id, database, routes, dedupe=False, stream_id=stream_id)
+        # Only the first batch after a start can be a repeated one.
+        counts = write_routed_batch(df, batch_id, database, routes, dedupe=False, stream_id=stream_id, repeated=not batch_counts)
         batch_counts.append({"batch_id": batch_id, **counts})
 
     writer = parsed.writeStream.foreachBatch(on_batch)

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from storepulse.operators import analytics as A
+from storepulse.queries.lifecycle import backfill
 
 
 def _series(spark, days=90, shops=("a", "b"), seed=5):
@@ -76,3 +77,30 @@ def test_segments_cover_every_customer_once(spark, sf001):
     seg = A.customer_segments(t.customers, t.orders, t.subscriptions)
     assert seg.count() == t.customers.count() == seg.select("customer_id").distinct().count()
     assert seg.where(F.col("segment").isNull()).count() == 0
+
+
+def _ranked_right(rows, lost):
+    """The share of pairs of a lost and a kept subscription in which the lost one has the higher risk."""
+    pairs = [(a["risk"] > b["risk"]) + (a["risk"] == b["risk"]) / 2 for a in rows if a["subscription_id"] in lost for b in rows if b["subscription_id"] not in lost]
+    return sum(pairs) / len(pairs)
+
+
+def test_churn_risk_ranks_what_it_has_not_seen(spark, data_root):
+    log = backfill(spark, f"{data_root}/sf0.1", start=None, end=None).written.cache()
+    for as_of, until in (("2025-10-01", "2025-11-30"), ("2025-07-01", "2025-08-30")):
+        rows = A.churn_risk(log, as_of).collect()
+        lost = {r[0] for r in log.where(f"event_type not like 'customer%' and status_after = 'cancelled' and event_time >= '{as_of}' and event_time < '{until}'").select("subscription_id").collect()}
+        assert len({r["subscription_id"] for r in rows}) == len(rows)
+        assert all(0 < r["risk"] < 1 for r in rows) and _ranked_right(rows, lost) > 0.75
+        known = {tuple(r) for r in A.churn_risk(log.where(f"event_time < '{as_of}'"), as_of).collect()}
+        assert known == {tuple(r) for r in rows}
+
+
+def test_churn_risk_of_a_short_log(spark):
+    # Made-up events: one subscription lives, one is cancelled, one starts only at as_of.
+    log = spark.createDataFrame([("e1", "s1", "c", "sub_created", "active", "2025-09-01"), ("e2", "s2", "c", "sub_created", "active", "2025-09-01"),
+                                 ("e3", "s2", "c", "sub_cancelled", "cancelled", "2025-09-02"), ("e4", "s3", "c", "sub_created", "active", "2025-10-01")],
+                                "event_id string, subscription_id string, customer_id string, event_type string, status_after string, event_time string")
+    rows = A.churn_risk(log.withColumn("event_time", F.col("event_time").cast("timestamp"))).collect()
+    assert [tuple(r) for r in rows] == [("s1", "c", "active", 0.5)]
+    assert A.churn_risk(log.withColumn("event_time", F.col("event_time").cast("timestamp")), "2025-01-01").collect() == []

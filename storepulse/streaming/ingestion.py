@@ -23,6 +23,8 @@ from storepulse.sources.versions import replace_partitions
 from storepulse.streaming.common import drop_redeliveries, ensure_table, message_stream, run_available
 
 ENTITY_PARTITIONS = ["month", "stream_id", "batch_id"]
+#: About how many messages one task writes: fewer make many small files, more make long tasks.
+MESSAGES_PER_TASK = 50_000
 
 
 def _without_stored(rows: DataFrame, table: str, time_column: str, stream_id: str, repeated: bool) -> DataFrame:
@@ -61,7 +63,8 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
     parsed = parsed.persist()
     counts = {}
     try:
-        if parsed.isEmpty():
+        messages = parsed.count()
+        if not messages:
             return {name: 0 for name in [r.name for r in routes] + [UNROUTED]}
         tables = route_messages(parsed, routes, keep_keys=True, dedupe=dedupe)
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -74,6 +77,8 @@ def write_routed_batch(parsed: DataFrame, batch_id: int, database: str, routes=D
             new = _without_stored(out, table, "event_timestamp" if name == UNROUTED else "published_at", stream_id, repeated)
             # The rows kept are written before the table's partitions are replaced, as they were found by reading it.
             out = new if new is out else stage(new, f"ingest-{name}")
+            # A batch may touch many months: each task writes few of them, and a large month is written by several tasks.
+            out = out.repartitionByRange(1 + messages // MESSAGES_PER_TASK, "month", "payload_digest")
             obs = Observation(f"{name}_{batch_id}_{uuid.uuid4().hex[:8]}")
             overwrite_partitions(out.observe(obs, F.count(F.lit(1)).alias("rows")), table)
             return name, obs.get.get("rows", 0)

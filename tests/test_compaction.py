@@ -51,6 +51,12 @@ def test_one_small_file_a_month_stays_and_nothing_else_changes(spark, batches, d
     assert _files(spark, database) == files
 
 
+def test_a_batch_writes_one_file_a_month_however_many_tasks_hold_its_rows(spark, batches, database):
+    I.write_routed_batch(batches[0].repartition(6), 0, database, stream_id="a")
+    for files in _files(spark, database).values():
+        assert files and len(files) == len({month for month, _ in files.values()})
+
+
 def test_a_repeated_batch_adds_nothing_and_a_new_one_all_its_rows(spark, batches, database):
     for n in (0, 1):
         I.write_routed_batch(batches[n], n, database, stream_id="a")

@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from storepulse.operators.messages import (
     CURRENT_ORDER_COLUMNS, CURRENT_PRODUCT_COLUMNS, CURRENT_SUBSCRIPTION_COLUMNS, destination,
-    flatten_orders, flatten_products, flatten_subscriptions, latest_version, parse_messages, with_digest,
+    entity_rows, flatten_orders, latest_version, parse_messages, with_digest,
 )
 from storepulse.sources.sinks import overwrite_partitions, stage
 from storepulse.streaming.common import (
@@ -134,18 +134,17 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
     """Keeps current orders, products and subscriptions up to date from the stream."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     parsed = parse_messages(message_stream(spark, folder, file_glob))
+    # A batch's rows are held for all three merges: only the columns that they store, not the messages.
+    rows = entity_rows(parsed, {"orders": ORDER_STATE, "products": PRODUCT_STATE, "subscriptions": SUBSCRIPTION_STATE})
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
             if df.isEmpty():
                 return
-            merges = [
-                (flatten_orders(df), f"{database}.current_orders", "order_id", ORDER_STATE),
-                (flatten_products(df), f"{database}.current_products", "product_id", PRODUCT_STATE),
-                (flatten_subscriptions(df), f"{database}.current_subscriptions", "subscription_id",
-                 SUBSCRIPTION_STATE),
-            ]
+            merges = [(df.where(F.col(name).isNotNull()).select(f"{name}.*"), f"{database}.current_{name}", id_col, columns)
+                      for name, id_col, columns in (("orders", "order_id", ORDER_STATE), ("products", "product_id", PRODUCT_STATE),
+                                                    ("subscriptions", "subscription_id", SUBSCRIPTION_STATE))]
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             # The three tables are independent: their merges run side by side.
             with ThreadPoolExecutor(max_workers=len(merges)) as pool:
@@ -153,4 +152,4 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
         finally:
             df.unpersist()
 
-    run_available(parsed.writeStream.foreachBatch(on_batch), checkpoint)
+    run_available(rows.writeStream.foreachBatch(on_batch), checkpoint)

@@ -1,6 +1,7 @@
 """Streams equal their batch counterparts, including across a stop and restart."""
 
 import os
+import re
 import shutil
 import uuid
 
@@ -96,6 +97,14 @@ def test_current_state_merge_is_independent_of_arrival_order(spark, landing, scr
     assert spark_rows(got) == spark_rows(want)
 
 
+def test_a_state_merge_holds_the_stored_columns_but_no_messages(spark, sf0001, scratch, monkeypatch):
+    held = []
+    monkeypatch.setattr(S, "merge_latest", lambda batch, *args: held.append(batch._jdf.queryExecution().optimizedPlan().toString()))
+    S.entity_state_stream(spark, sf0001, f"held_{uuid.uuid4().hex[:6]}", _ckpt(scratch, "held"), "shop_messages.parquet")
+    columns = [re.search(r"InMemoryRelation \[([^\]]*)\]", plan)[1] for plan in held]
+    assert len(columns) == 3 and not any("payload" in c or "msg" in c for c in columns)
+
+
 def test_revenue_and_dedupe_streams_equal_batch(spark, landing, scratch):
     base, files, msgs = landing
     folder = f"{scratch}/rev-{uuid.uuid4().hex[:6]}"

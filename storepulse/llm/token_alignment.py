@@ -124,7 +124,9 @@ class Aligner:
         self.second_sizes = np.array([len(piece) for piece in self.pieces])
         # Each id in writing, with what follows it: inside its side of a group, or at the end of the side.
         self.written = [f"{i}{mark}" for i in range(len(self.first_sizes)) for mark in ",|"] + [f"{i}{mark}" for i in range(len(self.pieces)) for mark in ",;"]
-        self.known: dict[str, tuple[bytes, ...]] = {}  # empty if the bytes aren't given back
+        # The ids of recent parts and of those before them; empty if the bytes aren't given back.
+        self.known: dict[str, tuple[bytes, ...]] = {}
+        self.older: dict[str, tuple[bytes, ...]] = {}
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
@@ -139,16 +141,12 @@ class Aligner:
 
     def encode(self, parts: list[str]) -> tuple[bytes, bytes] | None:
         """Both tokenizers' ids of consecutive parts; None if the second one's tokens don't give back the text."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
         found = list(map(self.known.get, parts))
         missing = [i for i, ids in enumerate(found) if ids is None]
         if missing:
-            new = list({parts[i] for i in missing})
-            # The second tokenizer puts the leading space before a text by itself.
-            for part, ids in zip(new, self.second.encode([part[1:] for part in new], num_threads=1), strict=True):
-                same = b"".join(map(self.pieces.__getitem__, ids)) == part.encode()
-                self.known[part] = (array("I", self.first.encode_ordinary(part)).tobytes(), array("I", ids).tobytes()) if same else ()
+            self._learn({parts[i] for i in missing})
             for i in missing:
                 found[i] = self.known[parts[i]]
         if () in found:
@@ -156,6 +154,43 @@ class Aligner:
         first, second = zip(*found, strict=True)
         return b"".join(first), b"".join(second)
 
+    def _learn(self, parts: Iterable[str]) -> None:
+        """Remembers the ids of parts: those between visible characters are encoded as one text and cut again."""
+        together, alone = [], []
+        for part in parts:
+            ids = self.older.get(part)
+            if ids is not None:
+                self.known[part] = ids
+            elif len(part) < 2 or part[1].isspace() or part[-1].isspace():
+                alone.append(part)
+            else:
+                together.append(part)
+        if together and not self._learn_together(together):
+            alone += together
+        # The second tokenizer puts the leading space before a text by itself.
+        for part, ids in zip(alone, self.second.encode([part[1:] for part in alone], num_threads=1) if alone else [], strict=True):
+            same = b"".join(map(self.pieces.__getitem__, ids)) == part.encode()
+            self.known[part] = (array("I", self.first.encode_ordinary(part)).tobytes(), array("I", ids).tobytes()) if same else ()
+
+    def _learn_together(self, parts: list[str]) -> bool:
+        """False, and nothing is learned, if the tokens don't give back all parts or don't end with them."""
+        text = "".join(parts)
+        second = self.second.encode(text[1:])
+        if b"".join(map(self.pieces.__getitem__, second)) != text.encode():
+            return False
+        ends = np.cumsum([len(part) if part.isascii() else len(part.encode()) for part in parts])
+        sides = []
+        for ids, sizes in ((self.first.encode_ordinary(text), self.first_sizes), (second, self.second_sizes)):
+            ids = np.array(ids, np.uint32)
+            covered = np.cumsum(sizes[ids])
+            last = np.searchsorted(covered, ends)
+            if (covered[last] != ends).any():
+                return False
+            cuts, written = [0, *(4 * (last + 1)).tolist()], ids.tobytes()
+            sides.append([written[i:j] for i, j in pairwise(cuts)])
+        self.known.update(zip(parts, zip(*sides, strict=True), strict=True))
+        return True
+
     def align(self, encoded: list[tuple[bytes, bytes]]) -> list[Run]:
         """The alignment of each stretch of text, from its ids; all are multiplied together."""
         a, b = (np.frombuffer(b"".join(ids), np.uint32).astype(np.int64) for ids in zip(*encoded, strict=True))

@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -65,6 +66,19 @@ def test_long_texts_are_aligned_in_stretches(monkeypatch):
     assert list(aligner.align_texts(["a", text, None, "b"]))[1] == whole == joined([whole])
 
 
+def test_new_parts_of_a_text_are_encoded_together():
+    aligner, alone = (Aligner(open(FILES[0], encoding="utf-8").read(), open(FILES[1], "rb").read()) for _ in range(2))
+    calls, encode = [], aligner.second.encode
+    aligner.second = SimpleNamespace(encode=lambda text, **options: calls.append(text) or encode(text, **options))
+    parts = aligner.parts_of("One two, thrée\nfour  five seven eight ")
+    assert aligner.encode(parts) == tuple(b"".join(side) for side in zip(*[alone.encode([part]) for part in parts], strict=True))
+    # One call takes the words together; the empty start and the end with its space are encoded by themselves.
+    assert sum(1 if isinstance(text, str) else len(text) for text in calls) == 3 < len(parts)
+    # The sign that stands for a space isn't given back, but the parts beside it are still known by themselves.
+    assert aligner.encode([" nine", " te\u2581n"]) is None
+    assert aligner.encode([" nine"]) == alone.encode([" nine"])
+
+
 def test_odd_rows_and_empty_tables(spark, frame, odd_rows):
     docs = frame(odd_rows)
     found = with_link_counts(align_tokens(docs, *FILES))

@@ -134,22 +134,20 @@ def entity_state_stream(spark: SparkSession, folder: str, database: str, checkpo
     """Keeps current orders, products and subscriptions up to date from the stream."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     parsed = parse_messages(message_stream(spark, folder, file_glob))
-    # A batch's rows are held for all three merges: only the columns that they store, not the messages.
+    # Only the columns that the three tables store, not the messages.
     rows = entity_rows(parsed, {"orders": ORDER_STATE, "products": PRODUCT_STATE, "subscriptions": SUBSCRIPTION_STATE})
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            if df.isEmpty():
-                return
-            merges = [(df.where(F.col(name).isNotNull()).select(f"{name}.*"), f"{database}.current_{name}", id_col, columns)
-                      for name, id_col, columns in (("orders", "order_id", ORDER_STATE), ("products", "product_id", PRODUCT_STATE),
-                                                    ("subscriptions", "subscription_id", SUBSCRIPTION_STATE))]
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-            # The three tables are independent: their merges run side by side.
-            with ThreadPoolExecutor(max_workers=len(merges)) as pool:
-                list(pool.map(lambda m: merge_latest(*m, buckets), merges))
-        finally:
-            df.unpersist()
+        # Each merge reads its own entity's columns of the stored batch, in tasks of bounded size however large the parts are in which the messages came.
+        df = stage(df, "state-batch")
+        if df.isEmpty():
+            return
+        merges = [(df.where(F.col(name).isNotNull()).select(f"{name}.*"), f"{database}.current_{name}", id_col, columns)
+                  for name, id_col, columns in (("orders", "order_id", ORDER_STATE), ("products", "product_id", PRODUCT_STATE),
+                                                ("subscriptions", "subscription_id", SUBSCRIPTION_STATE))]
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The three tables are independent: their merges run side by side.
+        with ThreadPoolExecutor(max_workers=len(merges)) as pool:
+            list(pool.map(lambda m: merge_latest(*m, buckets), merges))
 
     run_available(rows.writeStream.foreachBatch(on_batch), checkpoint)

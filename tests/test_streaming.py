@@ -101,10 +101,18 @@ def test_a_state_merge_holds_the_stored_columns_but_no_messages(spark, sf0001, s
     held = []
     monkeypatch.setattr(S, "merge_latest", lambda batch, *args: held.append(batch._jdf.queryExecution().optimizedPlan().toString()))
     S.entity_state_stream(spark, sf0001, f"held_{uuid.uuid4().hex[:6]}", _ckpt(scratch, "held"), "shop_messages.parquet")
-    columns = [re.search(r"InMemoryRelation \[([^\]]*)\]", plan)[1] for plan in held]
+    columns = [re.search(r"Relation \[([^\]]*)\] parquet", plan)[1] for plan in held]
     assert len(columns) == 3 and not any("payload" in c or "msg" in c for c in columns)
 
 
+def test_each_state_merge_reads_only_its_own_rows_columns(spark, sf0001, scratch, monkeypatch):
+    read = {}
+    monkeypatch.setattr(S, "merge_latest", lambda batch, table, *args: read.update({table.split(".current_")[1]: batch._jdf.queryExecution().executedPlan().toString()}))
+    S.entity_state_stream(spark, sf0001, f"own_{uuid.uuid4().hex[:6]}", _ckpt(scratch, "own"), "shop_messages.parquet")
+    # The scan takes the stored batch in splits; a batch held in memory would be read in the parts in which its messages came.
+    assert {name: re.findall(r"ReadSchema: struct<(\w+):", plan) for name, plan in read.items()} == {n: [n] for n in ("orders", "products", "subscriptions")}
+
+
 def test_revenue_and_dedupe_streams_equal_batch(spark, landing, scratch):
     base, files, msgs = landing
     folder = f"{scratch}/rev-{uuid.uuid4().hex[:6]}"

@@ -55,25 +55,25 @@ def changed_events(t: StoreTables, tenant: str, profile: str, new: DataFrame) ->
     def only(name: str, column: str, named: DataFrame) -> DataFrame:
         return t.table(name).join(named, F.col(column) == F.col("named"), "left_semi")
 
-    subscriptions = ids(new.where("table_name = 'subscriptions'"), "subscription_id")
-    orders = ids(new, "order_id").union(ids(only("subscription_orders", "subscription_id", subscriptions), "order_id"))
-    placed = ids(new.where("table_name = 'shop_orders'"), "order_id")
-    subscribed = ids(new, "subscription_id").union(ids(only("subscriptions", "origin_order_id", placed), "id"))
+    # Many rows name the same id: each is kept once, so that the joins hold no repeats.
+    subscriptions = ids(new.where("table_name = 'subscriptions'"), "subscription_id").distinct()
+    orders = ids(new, "order_id").union(ids(only("subscription_orders", "subscription_id", subscriptions), "order_id")).distinct()
+    placed = ids(new.where("table_name = 'shop_orders'"), "order_id").distinct()
+    subscribed = ids(new, "subscription_id").union(ids(only("subscriptions", "origin_order_id", placed), "id")).distinct()
 
     def with_only(**frames: DataFrame) -> StoreTables:
         return StoreTables(t.spark, t.base, {**t.frames, **frames})
 
     of_orders = with_only(shop_orders=only("shop_orders", "id", orders))
-    of_subscriptions = with_only(**{name: only(name, column, subscribed) for name, column in {
-        "subscriptions": "id", "subscription_transitions": "subscription_id", "dunning_counters": "subscription_id"}.items()})
-    parts = [L.subscription_events(of_subscriptions, tenant, profile)]
+    # Transitions, counters and lines yield events only with their subscription, so it alone is looked up among the ids.
+    of_subscriptions = with_only(subscriptions=only("subscriptions", "id", subscribed))
+    parts = [L.subscription_events(of_subscriptions, tenant, profile, happenings=L.subscription_happenings(t))]
     if profile != "net":
         parts.append(L.order_created_subtotal_events(of_orders, tenant, profile))
         if profile == "subtotal":
-            parts.append(L.addon_subscription_line_events(
-                with_only(subscription_lines=only("subscription_lines", "subscription_id", subscribed)), tenant))
+            parts.append(L.addon_subscription_line_events(of_subscriptions, tenant))
         return reduce(DataFrame.union, parts)
-    customers = ids(new, "customer_id")
+    customers = ids(new, "customer_id").distinct()
     of_customers = with_only(shop_customers=only("shop_customers", "id", customers), subscriptions=only("subscriptions", "customer_id", customers))
     return reduce(DataFrame.union, [
         *parts, L.order_created_events(of_orders, tenant),

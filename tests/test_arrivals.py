@@ -1,11 +1,13 @@
 """Loads driven by new source rows, and logs that follow changed sources."""
 
+import re
 import uuid
 
 import pytest
 
 from storepulse.plans import arrivals as A
 from storepulse.plans import event_log as J
+from storepulse.sources.sinks import stage
 from tests.builders import money, tables, ts
 
 ORDER = dict(id=1, customer_id="c", created_at=ts("2025-01-01 00:00:00"), state="paid", tags=[], total_price=money(10), subtotal_price=money(9), total_tax=money(1))
@@ -41,6 +43,14 @@ def test_late_rows_complete_events_of_long_ago(spark, log):
     assert sorted(map(tuple, spark.table(log).collect())) == sorted(map(tuple, spark.table(log + "2").collect())) and full.written.count() == 5
 
 
+def test_ids_that_many_new_rows_name_are_joined_once(spark, log):
+    t = tables(spark, shop_orders=[ORDER], subscriptions=[SUBSCRIPTION], subscription_transitions=STEPS, subscription_lines=[LINE])
+    spark.sql(f"CREATE TABLE {log}_sources ({A.LEDGER}) USING parquet")
+    new = stage(A.new_source_rows(t, "t", f"{log}_sources", "subtotal"), "named-ids")
+    plan = A.changed_events(t, "t", "subtotal", new)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftSemi") == len(re.findall(r"Aggregate \[named#", plan)) > 0
+
+
 def test_a_load_that_stops_before_its_ledger_is_written_finds_the_rows_again(spark, log, monkeypatch):
     t = tables(spark, shop_orders=[ORDER])
 
